@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     tables/<table>/load-<id>/part-*.parquet    rows of one load attempt
-    audit/load-<id>/part-*.parquet             one audit row per published load
+    audit/load-<id>.json                       one audit row per published load
 
 A load writes its rows first, into its own ``load-<id>`` folder, and appends its
 audit row last.  Readers only ever see loads that have an audit row, so a load
@@ -12,15 +12,19 @@ overwrites the unaudited folder.  Incremental tables are the union of all their
 audited loads; a full-refresh table is its newest audited load, so a failed
 refresh leaves the previous contents in place.
 
-Each load and each audit row lives in its own folder, so loads of different
-tables can run concurrently without sharing a writer's temporary folder.
-The audit table holds one small row per load; reading it is metadata work.
+Each load lives in its own folder and each audit row in its own small JSON
+file, committed by an atomic rename, so loads of different tables can run
+concurrently without sharing a writer's temporary folder and publishing a load
+costs no Spark job.  The audit holds one small row per load (a commit log);
+reading it is metadata work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,6 +64,36 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder this process wrote into its published place (a rename on the shared file system)."""
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    fs.mkdirs(hdst.getParent())
+    if fs.exists(hdst):
+        fs.delete(hdst, True)
+    if not fs.rename(hsrc, hdst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the cluster file system."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def list_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)
+            if st.isFile() and st.getPath().getName().startswith(prefix)]
+
+
 def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -88,15 +122,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
         self._next_id: int | None = None
+        self._audit_rows: list[AuditRow] | None = None
 
     # ----- paths -------------------------------------------------------
     def load_path(self, table: str, load_id: int) -> str:
         return f"{self.root}/tables/{table}/load-{load_id:010d}"
 
     def audit_path(self, load_id: int) -> str:
-        return f"{self.root}/audit/load-{load_id:010d}"
+        return f"{self.root}/audit/load-{load_id:010d}.json"
 
     def dimension_path(self, name: str) -> str:
         return f"{self.root}/dimensions/{name}"
@@ -104,9 +139,21 @@ class Warehouse:
     # ----- audit -------------------------------------------------------
     def audit(self) -> DataFrame:
         """All audit rows (empty with the audit schema when nothing was published yet)."""
-        if not list_subfolders(self.spark, f"{self.root}/audit", "load-"):
+        if not list_files(self.spark, f"{self.root}/audit", "load-"):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/audit/load-*")
+        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.root}/audit/load-*.json")
+
+    def audit_rows(self) -> list[AuditRow]:
+        """The audit rows, read once per process and then kept current with this process's appends.
+
+        The audit holds one small row per load, so this is metadata; keeping it
+        in memory saves a job per load.  It assumes one writer per table, the
+        same assumption the load ids rely on.
+        """
+        with self._lock:
+            if self._audit_rows is None:
+                self._audit_rows = [AuditRow(*r) for r in self.audit().collect()]
+            return list(self._audit_rows)
 
     def next_load_id(self) -> int:
         """Allocate the next load id: one above the highest audited id, counted per process.
@@ -115,19 +162,34 @@ class Warehouse:
         """
         with self._lock:
             if self._next_id is None:
-                top = self.audit().agg(F.max("load_id")).first()[0]
-                self._next_id = int(top or 0) + 1
+                ids = [r.load_id for r in self.audit_rows()]
+                self._next_id = max(ids, default=0) + 1
             nid = self._next_id
             self._next_id += 1
             return nid
 
     def append_audit(self, row: AuditRow) -> None:
-        """Publish a load by appending its audit row (one single-row file in its own folder)."""
-        df = self.spark.createDataFrame(
-            [(row.load_id, row.table_name, row.pickup_criteria, row.run_date, row.mode, row.row_count)],
-            AUDIT_SCHEMA,
-        )
-        df.coalesce(1).write.mode("overwrite").parquet(self.audit_path(row.load_id))
+        """Publish a load by appending its audit row: write a temporary file, then rename it into place."""
+        record = {
+            "load_id": row.load_id,
+            "table_name": row.table_name,
+            "pickup_criteria": row.pickup_criteria.isoformat() if row.pickup_criteria else None,
+            "run_date": row.run_date.isoformat() if row.run_date else None,
+            "mode": row.mode,
+            "row_count": row.row_count,
+        }
+        final = self.audit_path(row.load_id)
+        temp = f"{self.root}/audit/_tmp-{uuid.uuid4().hex}.json"
+        write_text(self.spark, temp, json.dumps(record) + "\n")
+        fs, htemp = _fs(self.spark, temp)
+        _, hfinal = _fs(self.spark, final)
+        if fs.exists(hfinal):
+            fs.delete(hfinal, False)
+        if not fs.rename(htemp, hfinal):
+            raise OSError(f"could not publish audit row {final}")
+        with self._lock:
+            if self._audit_rows is not None:
+                self._audit_rows.append(row)
 
     def current_watermarks(self) -> DataFrame:
         """Per table: newest non-null watermark by load id, last run date and load count."""
@@ -135,13 +197,12 @@ class Warehouse:
 
     def watermark(self, table: str) -> dt.date | None:
         """The stored watermark of one table, or None when the table has no audit row."""
-        a = self.audit().where(F.lower("table_name") == table.lower()).where(F.col("pickup_criteria").isNotNull())
-        got = a.agg(F.max_by("pickup_criteria", "load_id")).first()[0]
-        return got
+        rows = [r for r in self.audit_rows() if r.table_name.lower() == table.lower() and r.pickup_criteria]
+        return max(rows, key=lambda r: r.load_id).pickup_criteria if rows else None
 
     def seed_watermarks(self, tables: list[str]) -> list[str]:
         """Append a ``1900-01-01`` seed row for every table that has no audit row yet."""
-        known = {r[0] for r in self.audit().select(F.lower("table_name")).distinct().collect()}
+        known = {r.table_name.lower() for r in self.audit_rows()}
         seeded = []
         for t in tables:
             if t.lower() not in known:
@@ -151,15 +212,9 @@ class Warehouse:
 
     # ----- readers -----------------------------------------------------
     def published_loads(self, table: str) -> list[tuple[int, str]]:
-        rows = (
-            self.audit()
-            .where(F.lower("table_name") == table.lower())
-            .where(F.col("mode").isin("append", "replace"))
-            .select("load_id", "mode")
-            .orderBy("load_id")
-            .collect()
-        )
-        return [(int(r[0]), r[1]) for r in rows]
+        rows = [r for r in self.audit_rows() if r.table_name.lower() == table.lower()
+                and r.mode in ("append", "replace")]
+        return sorted((int(r.load_id), r.mode) for r in rows)
 
     def read_table(self, table: str, schema: T.StructType) -> DataFrame:
         """The table as readers see it: audited loads only."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiload.functions.dates import month_text, parse_date_lenient, parse_date_strict, week_start_sunday
 from epiload.plans.inputs import raw_nulls
+from epiload.plans.sql_text import lenient_date, nz, strict_date
 from epiload.sources.tables import read_raw
 
 CASE_COLUMNS = [
@@ -189,3 +190,80 @@ def specimen_date_anomalies(spark: SparkSession, raw_root: str) -> DataFrame:
     return tagged.where(F.col("kind").isNotNull()).groupBy("report_month", "kind").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+_CASES_TYPED_SQL = f"""typed AS (
+    SELECT {nz('current_status')} AS current_status, {nz('hosp_yn')} AS hosp_yn, {nz('icu_yn')} AS icu_yn,
+           {nz('death_yn')} AS death_yn, {nz('age_group')} AS age_group,
+           {strict_date(nz('cdc_report_dt'), 'yyyy/M/d')} AS report_date,
+           {strict_date(nz('pos_spec_dt'), 'yyyy/M/d')} AS specimen_date,
+           {lenient_date(nz('pos_spec_dt'))} AS specimen_date_lenient
+    FROM case_reports
+)"""
+
+CASE_COUNTS_BY_REPORT_DATE_SQL = f"""WITH {_CASES_TYPED_SQL}
+SELECT report_date, count(*) AS cases,
+       count(*) FILTER (WHERE current_status = 'Probable Case') AS probable,
+       count(*) FILTER (WHERE hosp_yn = 'Yes') AS hospitalized,
+       count(*) FILTER (WHERE death_yn = 'Yes') AS deaths
+FROM typed GROUP BY report_date"""
+
+CASE_REPORTS_7DAY_AVERAGE_SQL = f"""WITH {_CASES_TYPED_SQL},
+daily AS (SELECT report_date, count(*) AS cases FROM typed GROUP BY report_date),
+days AS (
+    SELECT CAST(unnest(generate_series(CAST(min(report_date) AS TIMESTAMP), CAST(max(report_date) AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS report_date
+    FROM daily
+),
+filled AS (SELECT days.report_date, COALESCE(daily.cases, 0) AS cases FROM days LEFT JOIN daily USING (report_date))
+SELECT report_date, cases,
+       sum(cases) OVER (ORDER BY report_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM filled"""
+
+CASE_OUTCOME_RATES_BY_AGE_SQL = f"""WITH {_CASES_TYPED_SQL}
+SELECT age_group, count(*) AS cases,
+  CASE WHEN count(*) FILTER (WHERE hosp_yn IN ('Yes', 'No')) > 0
+       THEN count(*) FILTER (WHERE hosp_yn = 'Yes') / count(*) FILTER (WHERE hosp_yn IN ('Yes', 'No')) END AS hosp_rate,
+  CASE WHEN count(*) FILTER (WHERE icu_yn IN ('Yes', 'No')) > 0
+       THEN count(*) FILTER (WHERE icu_yn = 'Yes') / count(*) FILTER (WHERE icu_yn IN ('Yes', 'No')) END AS icu_rate,
+  CASE WHEN count(*) FILTER (WHERE death_yn IN ('Yes', 'No')) > 0
+       THEN count(*) FILTER (WHERE death_yn = 'Yes') / count(*) FILTER (WHERE death_yn IN ('Yes', 'No')) END AS death_rate
+FROM typed GROUP BY age_group"""
+
+REPORT_LAG_QUANTILES_SQL = f"""WITH {_CASES_TYPED_SQL},
+lags AS (
+    SELECT strftime(report_date, '%Y-%m') AS report_month, report_date - specimen_date AS lag
+    FROM typed WHERE report_date IS NOT NULL AND specimen_date IS NOT NULL
+),
+ranked AS (
+    SELECT report_month, lag, row_number() OVER (PARTITION BY report_month ORDER BY lag) AS rn,
+           count(*) OVER (PARTITION BY report_month) AS n
+    FROM lags
+)
+SELECT report_month, max(n) AS rows,
+       CAST(min(lag) FILTER (WHERE rn * 100 >= 50 * n) AS INTEGER) AS p50,
+       CAST(min(lag) FILTER (WHERE rn * 100 >= 90 * n) AS INTEGER) AS p90
+FROM ranked GROUP BY report_month"""
+
+CASES_BY_WEEK_AND_AGE_SQL = f"""WITH {_CASES_TYPED_SQL}
+SELECT report_date - CAST(dayofweek(report_date) AS INTEGER) AS week_start,
+""" + ",\n".join(f"       count(*) FILTER (WHERE age_group = '{label}') AS {name}" for label, name in AGE_BANDS) + """,
+       count(*) FILTER (WHERE age_group IS NULL OR age_group NOT IN (""" + ", ".join(
+    f"'{label}'" for label, _ in AGE_BANDS) + """)) AS age_unknown,
+       count(*) AS total
+FROM typed GROUP BY 1"""
+
+CASE_ROW_MULTIPLICITY_SQL = f"""SELECT multiplicity, count(*) AS distinct_rows
+FROM (SELECT count(*) AS multiplicity FROM case_reports GROUP BY {', '.join(CASE_COLUMNS)})
+GROUP BY multiplicity"""
+
+SPECIMEN_DATE_ANOMALIES_SQL = f"""WITH {_CASES_TYPED_SQL},
+tagged AS (
+    SELECT strftime(report_date, '%Y-%m') AS report_month,
+           CASE WHEN specimen_date_lenient > report_date THEN 'after_report'
+                WHEN report_date - specimen_date_lenient > 30 THEN 'over_30_days_before' END AS kind
+    FROM typed WHERE specimen_date_lenient IS NOT NULL
+)
+SELECT report_month, kind, count(*) AS rows FROM tagged WHERE kind IS NOT NULL GROUP BY report_month, kind"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiload.plans.inputs import dimensions, feed_rows, with_calendar_date, with_state_code
+from epiload.plans.sql_text import CALENDAR_CTE, CALENDAR_SQL, CLOCK_SQL, STATES_CTE, STATES_SQL, lenient_date, nz, strict_date, to_int
 
 COUNTY_WEEK = ["fips_county", "week_end_date"]
 
@@ -194,3 +195,125 @@ def suppressed_cell_share(spark: SparkSession, raw_root: str) -> DataFrame:
         F.count_if(F.col("covid_deaths").isNull()).alias("suppressed"),
     )
     return agg.withColumn("share", F.col("suppressed") / F.col("cells"))
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+FEED_COVID_DEATHS_BY_COUNTY_SQL = f"""WITH {STATES_CTE}, {CALENDAR_CTE},
+src AS (
+    SELECT {strict_date(nz('data_as_of'), 'M/d/yyyy')} AS data_as_of,
+           {lenient_date(nz('start_week'))} AS start_day, {lenient_date(nz('end_week'))} AS end_day,
+           {nz('state')} AS state, {nz('county_name')} AS county_name,
+           {to_int(nz('fips_code'))} AS fips_county,
+           {to_int(nz('covid_19_deaths'))} AS covid, {to_int(nz('total_deaths'))} AS total
+    FROM county_deaths
+)
+SELECT c1.calendar_key AS week_start_calendar_key, c2.calendar_key AS week_end_calendar_key,
+       states.state_key, src.data_as_of, src.county_name, src.fips_county,
+       src.covid AS deaths_involving_covid_19, src.total AS deaths_from_all_causes,
+       {CLOCK_SQL} AS created_datetime
+FROM src
+JOIN states ON src.state = states.state_code
+JOIN cal c1 ON c1.calendar_date = src.start_day
+JOIN cal c2 ON c2.calendar_date = src.end_day
+WHERE src.data_as_of > DATE '1900-01-01'"""
+
+_VERSIONS_SQL = f"""versions AS (
+    SELECT f.fips_county, ce.calendar_date AS week_end_date, cs.calendar_date AS week_start_date,
+           s.state_code, f.county_name, f.data_as_of,
+           f.deaths_involving_covid_19 AS covid_deaths, f.deaths_from_all_causes AS all_deaths
+    FROM ({FEED_COVID_DEATHS_BY_COUNTY_SQL}) f
+    JOIN ({STATES_SQL}) s ON s.state_key = f.state_key
+    JOIN ({CALENDAR_SQL}) cs ON cs.calendar_key = f.week_start_calendar_key
+    JOIN ({CALENDAR_SQL}) ce ON ce.calendar_key = f.week_end_calendar_key
+)"""
+
+
+def _latest_sql(as_of: str | None = None) -> str:
+    cond = f"WHERE data_as_of <= DATE '{as_of}'" if as_of else ""
+    return f"""WITH {_VERSIONS_SQL},
+chosen AS (
+    SELECT fips_county, week_end_date, max(data_as_of) AS data_as_of FROM versions {cond}
+    GROUP BY fips_county, week_end_date
+)
+SELECT v.fips_county, v.week_end_date, max(v.week_start_date) AS week_start_date, max(v.state_code) AS state_code,
+       max(v.county_name) AS county_name, v.data_as_of,
+       max(v.covid_deaths) AS covid_deaths, max(v.all_deaths) AS all_deaths
+FROM versions v JOIN chosen c USING (fips_county, week_end_date, data_as_of)
+GROUP BY v.fips_county, v.week_end_date, v.data_as_of"""
+
+
+LATEST_COUNTY_DEATHS_SQL = _latest_sql()
+COUNTY_DEATHS_AS_OF_SQL = _latest_sql(AS_OF_DATE.isoformat())
+
+COUNTY_DEATH_REVISIONS_SQL = f"""WITH {_VERSIONS_SQL},
+per AS (
+    SELECT fips_county, week_end_date, data_as_of, max(covid_deaths) AS covid
+    FROM versions GROUP BY fips_county, week_end_date, data_as_of
+),
+span AS (
+    SELECT fips_county, week_end_date, min(data_as_of) AS first_as_of, max(data_as_of) AS last_as_of,
+           count(*) AS versions
+    FROM per GROUP BY fips_county, week_end_date
+)
+SELECT s.fips_county, s.week_end_date, s.first_as_of, s.last_as_of, s.versions,
+       f.covid AS first_covid, l.covid AS last_covid, CAST(l.covid - f.covid AS INTEGER) AS change
+FROM span s
+JOIN per f ON f.fips_county = s.fips_county AND f.week_end_date = s.week_end_date AND f.data_as_of = s.first_as_of
+JOIN per l ON l.fips_county = s.fips_county AND l.week_end_date = s.week_end_date AND l.data_as_of = s.last_as_of"""
+
+REVISION_COMPLETENESS_BY_LAG_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL}), {_VERSIONS_SQL},
+per AS (
+    SELECT fips_county, week_end_date, data_as_of, max(covid_deaths) AS value
+    FROM versions GROUP BY fips_county, week_end_date, data_as_of
+)
+SELECT CAST(p.data_as_of - p.week_end_date AS INTEGER) AS lag_days, count(*) AS versions,
+       sum(p.value) AS reported, sum(l.covid_deaths) AS final_total,
+       CASE WHEN sum(l.covid_deaths) <> 0 THEN sum(p.value) / sum(l.covid_deaths) END AS completeness
+FROM per p JOIN latest l USING (fips_county, week_end_date)
+WHERE p.value IS NOT NULL AND l.covid_deaths IS NOT NULL
+GROUP BY 1"""
+
+WEEKLY_STATE_DEATHS_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL})
+SELECT state_code, week_end_date, count(*) AS counties,
+       COALESCE(sum(covid_deaths), 0) AS covid_deaths, COALESCE(sum(all_deaths), 0) AS all_deaths,
+       count(*) FILTER (WHERE covid_deaths IS NULL) AS suppressed_counties
+FROM latest GROUP BY state_code, week_end_date"""
+
+COVID_SHARE_OF_DEATHS_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL})
+SELECT state_code, week_end_date, sum(covid_deaths) AS covid_deaths, sum(all_deaths) AS all_deaths,
+       CASE WHEN sum(all_deaths) <> 0 THEN sum(covid_deaths) / sum(all_deaths) END AS covid_share
+FROM latest WHERE covid_deaths IS NOT NULL AND all_deaths IS NOT NULL
+GROUP BY state_code, week_end_date"""
+
+COUNTY_DEATHS_ROLLING_4W_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL})
+SELECT a.fips_county, a.week_end_date, a.covid_deaths, sum(b.covid_deaths) AS covid_4w, count(*) AS weeks_4w
+FROM latest a JOIN latest b
+  ON a.fips_county = b.fips_county AND b.week_end_date BETWEEN a.week_end_date - 21 AND a.week_end_date
+GROUP BY a.fips_county, a.week_end_date, a.covid_deaths"""
+
+TOP_COUNTIES_BY_DEATHS_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL}),
+totals AS (
+    SELECT fips_county, max(state_code) AS state_code, max(county_name) AS county_name,
+           COALESCE(sum(covid_deaths), 0) AS total
+    FROM latest GROUP BY fips_county
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY state_code ORDER BY total DESC, fips_county) AS INTEGER) AS rank
+    FROM totals
+)
+SELECT state_code, rank, fips_county, county_name, total FROM ranked WHERE rank <= 5"""
+
+COUNTY_DEATH_SPIKES_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL}),
+stats AS (
+    SELECT fips_county, avg(covid_deaths) AS mean, stddev_pop(covid_deaths) AS deviation
+    FROM latest WHERE covid_deaths IS NOT NULL GROUP BY fips_county
+)
+SELECT l.fips_county, l.week_end_date, l.covid_deaths, (l.covid_deaths - s.mean) / s.deviation AS zscore
+FROM latest l JOIN stats s USING (fips_county)
+WHERE l.covid_deaths IS NOT NULL AND s.deviation > 0 AND (l.covid_deaths - s.mean) / s.deviation > 3"""
+
+SUPPRESSED_CELL_SHARE_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL})
+SELECT state_code, count(*) AS cells, count(*) FILTER (WHERE covid_deaths IS NULL) AS suppressed,
+       count(*) FILTER (WHERE covid_deaths IS NULL) / count(*) AS share
+FROM latest GROUP BY state_code"""

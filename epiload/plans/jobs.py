@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiload.functions.dates import parse_date_strict
 from epiload.operators.dimensions import calendar_dimension, state_dimension, state_dimension_conflicts
 from epiload.operators.warehouse import Warehouse
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import build_feed
 from epiload.plans.loads import (
     DEFAULT_CLOCK,
-    LoadReport,
+    load_in_slices,
     open_run,
     refresh_all,
     reports_frame,
@@ -160,22 +159,15 @@ REPLAY_SCHEMA = T.StructType(
 def replay_publications_in_order(spark: SparkSession, raw_root: str) -> DataFrame:
     """Backfill county deaths one publication at a time, oldest first, each as its own audited load.
 
-    The distinct publication dates (one per weekly release) are the only thing
-    brought to the driver; each slice is an ordinary incremental load that
-    starts from the watermark the previous slice stored.
+    Each slice loads only if its publication date is after the watermark the
+    previous slice stored; the rows are typed once and each slice is then
+    published as its own audited load (see ``plans.loads.load_in_slices``).
     """
     spec = TABLE_FEEDS["covid_deaths_by_county"]
     run = open_run(spark, raw_root)
     run.warehouse.seed_watermarks([spec.table])
-    raw = read_raw(spark, raw_root, spec.raw_table)
-    as_of = parse_date_strict(spec.watermark_source, spec.watermark_fmt)
-    raw = raw.withColumn("__slice", as_of).cache()
-    slices = [r[0] for r in raw.select("__slice").where(F.col("__slice").isNotNull()).distinct().orderBy("__slice").collect()]
-    results = []
-    for day in slices:
-        report: LoadReport = run_feed_load(run, spec, raw.where(F.col("__slice") == F.lit(day)))
-        results.append((day, int(report.rows_loaded), report.watermark))
-    raw.unpersist()
+    done = load_in_slices(run, spec, read_raw(spark, raw_root, spec.raw_table))
+    results = [(day, int(rep.rows_loaded), rep.watermark) for day, rep in done if day is not None]
     out = f"{run.warehouse.root}/reports/replay"
     spark.createDataFrame(results, REPLAY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

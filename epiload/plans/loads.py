@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiload.functions.dates import parse_date_strict
+from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
-from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, remove_own_folder
+from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, move_folder, remove_own_folder
 from epiload.plans.feeds import WM, published, stage_feed, violating_rows, violation_metrics
 from epiload.plans.specs import FeedSpec
 from epiload.session import new_work_dir
@@ -180,5 +182,45 @@ def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int
         return list(pool.map(one, specs))
 
 
+def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.date, LoadReport]]:
+    """Load an incremental feed one publication slice at a time, oldest first, each its own audited load.
+
+    Every slice is one value of the feed's watermark date.  Instead of one full
+    job per slice, the rows are staged once: a single job writes the typed rows
+    partitioned by slice, a single aggregation counts rows and limit violations
+    per slice.  Publishing a slice then only moves its staged folder into place
+    and appends its audit row.  The incremental rule still holds per slice: a
+    slice loads only if its date is after the watermark stored by the slices
+    before it, and a slice that breaks a declared limit publishes nothing.
+    """
+    wh = run.warehouse
+    start = wh.watermark(spec.table) or SEED_WATERMARK
+    staged = stage_feed(spec, raw, run.dims, start, run.now)
+    stage_dir = f"{wh.root}/staging/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
+    staged.select(*spec.target_columns(), F.col(WM).alias("__slice")).write.partitionBy("__slice").parquet(stage_dir)
+    stats = staged.groupBy(F.col(WM).alias("slice")).agg(F.count(F.lit(1)).alias("rows"), *violation_metrics(spec))
+    by_slice = {r["slice"]: r.asDict() for r in stats.collect()}
+    day_of = parse_date_strict(na_to_null(spec.watermark_source), spec.watermark_fmt)
+    for r in raw.select(day_of.alias("slice")).where(F.col("slice") > F.lit(start)).distinct().collect():
+        by_slice.setdefault(r["slice"], {"rows": 0})
+    results = []
+    for day in sorted(by_slice):
+        r = by_slice[day]
+        violations = {k[3:]: int(v) for k, v in r.items() if k.startswith("v::") and v}
+        stored = wh.watermark(spec.table) or SEED_WATERMARK
+        if violations:
+            results.append((day, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations)))
+            continue
+        if day is None or day <= stored or not r["rows"]:
+            results.append((day, LoadReport(spec.table, spec.mode, "unchanged", 0, stored)))
+            continue
+        lid = wh.next_load_id()
+        move_folder(run.spark, f"{stage_dir}/__slice={day.isoformat()}", wh.load_path(spec.table, lid))
+        wh.append_audit(AuditRow(lid, spec.table, day, run.run_date, spec.mode, int(r["rows"])))
+        results.append((day, LoadReport(spec.table, spec.mode, "loaded", int(r["rows"]), day, lid)))
+    remove_own_folder(run.spark, stage_dir)
+    return results
+
+
 def reports_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_SCHEMA)

@@ -12,24 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epiload.functions.dates import parse_date_strict
 from epiload.plans.feed_specs import TABLE_FEEDS
-from epiload.plans.loads import DEFAULT_CLOCK, LoadReport, Run, open_run, run_feed_load
+from epiload.plans.loads import DEFAULT_CLOCK, LoadReport, Run, load_in_slices, open_run
 from epiload.plans.specs import FeedSpec
 
 
 def apply_deliveries(run: Run, spec: FeedSpec, batch: DataFrame) -> list[LoadReport]:
     """Apply the deliveries of one micro-batch oldest first, one audited load each."""
-    tagged = batch.withColumn("__delivery", parse_date_strict(F.col(spec.watermark_source), spec.watermark_fmt)).cache()
-    days = [r[0] for r in tagged.select("__delivery").distinct().orderBy("__delivery").collect()]
-    reports = []
-    for day in days:
-        part = tagged.where(F.col("__delivery").eqNullSafe(F.lit(day)))
-        reports.append(run_feed_load(run, spec, part))
-    tagged.unpersist()
-    return reports
+    return [rep for _, rep in load_in_slices(run, spec, batch)]
 
 
 def load_delivery_stream(
