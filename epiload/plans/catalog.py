@@ -95,3 +95,35 @@ def landed_file_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
         "file_name", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "size_bytes", "datasets",
         status.alias("status"),
     )
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+DISCOVER_FEEDS_SQL = """SELECT identifier, title, distribution[1].downloadURL AS url,
+       regexp_replace(title, '[ \\-–,()''.:/]', '', 'g') || '.csv' AS file_name
+FROM dataset_catalog
+WHERE len(keyword) > 0 AND len(distribution) > 0 AND distribution[1].downloadURL IS NOT NULL
+  AND len(list_filter(keyword, lambda k: lower(k) IN ('covid-19', 'coronavirus'))) > 0"""
+
+PENDING_DOWNLOADS_SQL = f"""WITH m AS ({DISCOVER_FEEDS_SQL}),
+todo AS (SELECT * FROM m WHERE file_name NOT IN (SELECT file_name FROM landed_files WHERE file_name IS NOT NULL))
+SELECT file_name, identifier, title, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY identifier) AS rn FROM todo
+) WHERE rn = 1"""
+
+SLUG_COLLISIONS_SQL = f"""SELECT file_name, count(*) AS datasets, list_sort(list(identifier)) AS identifiers
+FROM ({DISCOVER_FEEDS_SQL}) GROUP BY file_name HAVING count(*) >= 2"""
+
+CATALOG_KEYWORD_STATS_SQL = f"""WITH k AS (
+    SELECT DISTINCT identifier, lower(regexp_replace(kw, '^\\s+|\\s+$', '', 'g')) AS keyword
+    FROM (SELECT identifier, unnest(keyword) AS kw FROM dataset_catalog)
+    WHERE kw IS NOT NULL
+)
+SELECT keyword, count(*) AS datasets,
+       count(*) FILTER (WHERE identifier IN (SELECT identifier FROM ({DISCOVER_FEEDS_SQL}))) AS selected
+FROM k WHERE keyword <> '' GROUP BY keyword"""
+
+LANDED_FILE_INVENTORY_SQL = f"""WITH m AS (SELECT file_name, count(*) AS n FROM ({DISCOVER_FEEDS_SQL}) GROUP BY file_name)
+SELECT l.file_name, l.landed_at, l.size_bytes, COALESCE(m.n, 0) AS datasets,
+       CASE WHEN COALESCE(m.n, 0) = 0 THEN 'orphan' WHEN l.size_bytes = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM landed_files l LEFT JOIN m USING (file_name)"""

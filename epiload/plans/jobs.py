@@ -25,6 +25,17 @@ from epiload.plans.loads import (
     reports_frame,
     run_feed_load,
 )
+from epiload.plans.sql_text import (
+    CALENDAR_CTE,
+    CALENDAR_SQL,
+    CLOCK_SQL,
+    STATES_CTE,
+    STATES_SQL,
+    lenient_date,
+    nz,
+    strict_date,
+    to_int,
+)
 from epiload.session import new_work_dir
 from epiload.sources.tables import read_raw
 
@@ -217,3 +228,95 @@ def warehouse_schema(spark: SparkSession, raw_root: str, warehouse_root: str | N
         ordinals[t] = ordinals.get(t, 0) + 1
         rows.append((t, ordinals[t], c, ty, n, False))
     return spark.createDataFrame(rows, SCHEMA_LIST)
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+def _nz_cols(cols: list[str]) -> str:
+    return ", ".join(f"{nz(c)} AS {c}" for c in cols)
+
+
+FEED_COVID_CASE_SURVEILLANCE_DATA_SQL = f"""WITH {CALENDAR_CTE},
+src AS (
+    SELECT {strict_date(nz('cdc_report_dt'), 'yyyy/M/d')} AS report_day, {lenient_date(nz('pos_spec_dt'))} AS spec_day,
+           {_nz_cols(['onset_dt', 'current_status', 'sex', 'age_group', 'race_and_ethnicity', 'hosp_yn', 'icu_yn',
+                      'death_yn', 'medcond_yn'])}
+    FROM case_reports
+)
+SELECT c1.calendar_key AS cdc_report_key, c2.calendar_key AS pos_spec_key, onset_dt, current_status, sex, age_group,
+       race_and_ethnicity, hosp_yn, icu_yn, death_yn, medcond_yn, {CLOCK_SQL} AS created_datetime
+FROM src JOIN cal c1 ON c1.calendar_date = src.report_day JOIN cal c2 ON c2.calendar_date = src.spec_day
+WHERE src.report_day > DATE '1900-01-01'"""
+
+_POLICY_TEXT = ["county", "fips_code", "policy_level", "policy_type", "start_stop", "comments", "source", "total_phases"]
+
+FEED_COVID_POLICY_ORDERS_SQL = f"""WITH {STATES_CTE}, {CALENDAR_CTE},
+src AS (SELECT {nz('state_id')} AS state_id, {strict_date(nz('date'), 'yyyy-M-d')} AS day, {_nz_cols(_POLICY_TEXT)}
+        FROM policy_orders)
+SELECT states.state_key, cal.calendar_key, {', '.join(_POLICY_TEXT)}, {CLOCK_SQL} AS created_datetime
+FROM src JOIN states ON src.state_id = states.state_code JOIN cal ON cal.calendar_date = src.day
+WHERE src.day > DATE '1900-01-01'"""
+
+_DAILY_COUNTS = ["tot_cases", "conf_cases", "prob_cases", "new_case", "pnew_case", "tot_death", "conf_death",
+                 "prob_death", "new_death", "pnew_death"]
+
+FEED_UNITEDSTATES_COVID19_CASES_DEATHS_BY_STATE_OVERTIME_SQL = f"""WITH {STATES_CTE}, {CALENDAR_CTE},
+src AS (
+    SELECT {nz('state')} AS state, {strict_date(nz('submission_date'), 'M/d/yyyy')} AS submission_date,
+           {', '.join(f"COALESCE({to_int(nz(c))}, 0) AS {c}" for c in _DAILY_COUNTS)},
+           CAST(try_strptime({nz('created_at')}, '%m/%d/%Y %I:%M:%S %p') AS TIMESTAMP) AS created_at,
+           {nz('consent_cases')} AS consent_cases, {nz('consent_deaths')} AS consent_deaths
+    FROM state_daily_cases
+)
+SELECT states.state_key, cal.calendar_key, src.submission_date, src.state, {', '.join('src.' + c for c in _DAILY_COUNTS)},
+       src.created_at, src.consent_cases, src.consent_deaths, {CLOCK_SQL} AS created_datetime
+FROM src JOIN states ON src.state = states.state_code JOIN cal ON cal.calendar_date = src.submission_date
+WHERE src.submission_date > DATE '1900-01-01'"""
+
+FEED_REIMBURSEMENT_TO_HEALTH_CARE_PROVIDERS_SQL = f"""WITH {STATES_CTE},
+src AS (SELECT {_nz_cols(['provider_name', 'state', 'city', 'claims_paid_for_testing', 'claims_paid_for_treatment',
+                          'georeferenced_column'])} FROM provider_claims)
+SELECT provider_name, states.state_key, city, claims_paid_for_testing, claims_paid_for_treatment, georeferenced_column,
+       {CLOCK_SQL} AS created_datetime
+FROM src JOIN states ON src.state = states.state_code"""
+
+_STAY_TEXT = ["county_name", "current_order_status", "issuing_jurisdiction", "stay_at_home_order_recommendation",
+              "effective_na_reason", "expiration_na_reason", "express_preemption", "origin_dataset", "county",
+              "source_of_action", "url", "citation"]
+
+FEED_US_STATEAND_TERRITORIAL_STAY_ATHOME_ORDER_SQL = f"""WITH {STATES_CTE},
+src AS (SELECT {nz('state_tribe_territory')} AS stt, {_nz_cols(_STAY_TEXT)},
+               {to_int(nz('fips_state'))} AS fips_state, {to_int(nz('fips_county'))} AS fips_county,
+               {to_int(nz('order_code'))} AS order_code, {to_int(nz('flag'))} AS flag,
+               {lenient_date(nz('date'))} AS date, {lenient_date(nz('effective_date'))} AS effective_date,
+               {lenient_date(nz('expiration_date'))} AS expiration_date, {lenient_date(nz('date_signed'))} AS date_signed
+        FROM stay_home_orders)
+SELECT states.state_key, county_name, fips_state, fips_county, date, current_order_status, order_code,
+       issuing_jurisdiction, stay_at_home_order_recommendation, effective_date, expiration_date, effective_na_reason,
+       expiration_na_reason, date_signed, express_preemption, origin_dataset, county, source_of_action, url, citation,
+       flag, {CLOCK_SQL} AS created_datetime
+FROM src JOIN states ON src.stt = states.state_code"""
+
+FEED_INDICATORS_BASED_ON_REPORTED_FREQ_SYMPTOMS_SQL = f"""WITH {STATES_CTE},
+src AS (SELECT {nz('state')} AS state, {to_int(nz('phase'))} AS phase, {nz('indicator')} AS indicator,
+               {nz('group_name')} AS "group", {nz('subgroup')} AS subgroup, {to_int(nz('time_period'))} AS time_period,
+               {nz('time_period_label')} AS time_period_label,
+               COALESCE(try_cast({nz('value')} AS DOUBLE), 0) AS value,
+               COALESCE(try_cast({nz('low_ci')} AS DOUBLE), 0) AS low_ci,
+               COALESCE(try_cast({nz('high_ci')} AS DOUBLE), 0) AS high_ci,
+               {nz('confidence_interval')} AS confidence_interval, {nz('quartile_range')} AS quartile_range
+        FROM survey_estimates)
+SELECT states.state_key, phase, indicator, "group", subgroup, time_period, time_period_label, value, low_ci, high_ci,
+       confidence_interval, quartile_range, {CLOCK_SQL} AS created_datetime
+FROM src JOIN states ON src.state = states.state_name"""
+
+BUILD_STATE_DIMENSION_SQL = f"SELECT state_key, state_code, state_name, {CLOCK_SQL} AS created_datetime FROM ({STATES_SQL})"
+
+BUILD_CALENDAR_DIMENSION_SQL = f"""SELECT calendar_key, calendar_date, CAST(month(calendar_date) AS INTEGER) AS calendar_month,
+       CAST(year(calendar_date) AS INTEGER) AS calendar_year,
+       calendar_date - CAST(dayofweek(calendar_date) AS INTEGER) AS week_start_date,
+       calendar_date - CAST(dayofweek(calendar_date) AS INTEGER) + 6 AS week_end_date,
+       {CLOCK_SQL} AS created_datetime
+FROM ({CALENDAR_SQL})"""
+
+RESUME_AFTER_FAILURE_SQL = FEED_COVID_CASE_SURVEILLANCE_DATA_SQL

@@ -14,6 +14,7 @@ from epiload.plans.feeds import published, stage_feed, violating_rows, violation
 from epiload.plans.inputs import dimensions
 from epiload.plans.loads import DEFAULT_CLOCK, open_run, refresh_all
 from epiload.operators.warehouse import SEED_WATERMARK
+from epiload.plans.sql_text import nz, strict_date
 from epiload.session import new_work_dir
 from epiload.sources.catalog import catalog_scan
 from epiload.sources.tables import read_raw
@@ -157,3 +158,31 @@ def load_reconciliation(spark: SparkSession, raw_root: str, since: dt.date = REC
         "loaded_rows",
     )
 
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences
+FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"""
+    for t, c in UNIQUE_COLUMNS
+)
+
+_STATE_LOOKUPS = [
+    ("covid_deaths_by_county", "county_deaths", "state", "state_code", "data_as_of", "M/d/yyyy"),
+    ("covid_policy_orders", "policy_orders", "state_id", "state_code", "date", "yyyy-M-d"),
+    ("unitedstates_covid19_cases_deaths_by_state_overtime", "state_daily_cases", "state", "state_code",
+     "submission_date", "M/d/yyyy"),
+    ("reimbursement_to_health_care_providers", "provider_claims", "state", "state_code", None, None),
+    ("us_stateand_territorial_stay_athome_order", "stay_home_orders", "state_tribe_territory", "state_code", None, None),
+    ("indicators_based_on_reported_freq_symptoms", "survey_estimates", "state", "state_name", None, None),
+    ("covid_deaths_by_sex_age_by_state", "sex_age_deaths", "state", "state_name", "data_as_of", "M/d/yyyy"),
+]
+
+UNMATCHED_STATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {col} AS raw_value, count(*) AS rows FROM {raw}
+WHERE ({nz(col)} IS NULL OR {nz(col)} NOT IN (SELECT {match} FROM jurisdictions))"""
+    + (f" AND {strict_date(nz(wm), fmt)} > DATE '1900-01-01'" if wm else "")
+    + f" GROUP BY {col}"
+    for t, raw, col, match, wm, fmt in _STATE_LOOKUPS
+)

@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from epiload.functions.dates import month_text
 from epiload.plans.inputs import dimensions, feed_rows, with_calendar_date, with_state_code
+from epiload.plans.sql_text import (
+    CALENDAR_CTE,
+    CALENDAR_SQL,
+    CLOCK_SQL,
+    STATES_CTE,
+    STATES_SQL,
+    lenient_date,
+    nz,
+    strict_date,
+    to_int,
+)
 
 CELL = ["state_name", "sex", "age_group", "period_start", "period_end"]
 MEASURES = ["covid_deaths", "total_deaths", "pneumonia_deaths", "influenza_deaths"]
@@ -184,3 +195,114 @@ def pneumonia_overlap_share(spark: SparkSession, raw_root: str) -> DataFrame:
     return agg.withColumn(
         "share", F.when(F.col("covid_deaths") != 0, F.col("with_pneumonia") / F.col("covid_deaths"))
     )
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+_SEX_AGE_COUNTS = [
+    ("covid19_deaths", "covid_19_deaths"),
+    ("total_deaths", "total_deaths"),
+    ("pneumonia_deaths", "pneumonia_deaths"),
+    ("pneumonia_and_covid19_deaths", "pneumonia_and_covid_19_deaths"),
+    ("influenza_deaths", "influenza_deaths"),
+    ("pneumonia_influenza_or_covid19_deaths", "pneumonia_influenza_or_covid_19_deaths"),
+]
+
+FEED_COVID_DEATHS_BY_SEX_AGE_BY_STATE_SQL = f"""WITH {STATES_CTE}, {CALENDAR_CTE},
+src AS (
+    SELECT {strict_date(nz('data_as_of'), 'M/d/yyyy')} AS data_as_of,
+           {lenient_date(nz('start_week'))} AS start_day, {lenient_date(nz('end_week'))} AS end_day,
+           {nz('state')} AS state, {nz('sex')} AS sex, {nz('age_group')} AS age_group, {nz('footnote')} AS footnote,
+           """ + ",\n           ".join(f"COALESCE({to_int(nz(src))}, 0) AS {tgt}" for tgt, src in _SEX_AGE_COUNTS) + f"""
+    FROM sex_age_deaths
+)
+SELECT c1.calendar_key AS week_start_calendar_key, c2.calendar_key AS week_end_calendar_key, states.state_key,
+       src.data_as_of, src.sex, src.age_group, """ + ", ".join(f"src.{t}" for t, _ in _SEX_AGE_COUNTS) + f""",
+       src.footnote, {CLOCK_SQL} AS created_datetime
+FROM src
+JOIN states ON src.state = states.state_name
+JOIN cal c1 ON c1.calendar_date = src.start_day
+JOIN cal c2 ON c2.calendar_date = src.end_day
+WHERE src.data_as_of > DATE '1900-01-01'"""
+
+_SEX_AGE_VERSIONS_SQL = f"""versions AS (
+    SELECT s.state_name, f.sex, f.age_group, cs.calendar_date AS period_start, ce.calendar_date AS period_end,
+           f.data_as_of, f.covid19_deaths, f.total_deaths, f.pneumonia_deaths, f.influenza_deaths,
+           f.pneumonia_and_covid19_deaths
+    FROM ({FEED_COVID_DEATHS_BY_SEX_AGE_BY_STATE_SQL}) f
+    JOIN ({STATES_SQL}) s ON s.state_key = f.state_key
+    JOIN ({CALENDAR_SQL}) cs ON cs.calendar_key = f.week_start_calendar_key
+    JOIN ({CALENDAR_SQL}) ce ON ce.calendar_key = f.week_end_calendar_key
+)"""
+
+LATEST_SEX_AGE_DEATHS_SQL = f"""WITH {_SEX_AGE_VERSIONS_SQL},
+chosen AS (
+    SELECT state_name, sex, age_group, period_start, period_end, max(data_as_of) AS data_as_of
+    FROM versions GROUP BY ALL
+)
+SELECT state_name, sex, age_group, period_start, period_end, data_as_of,
+       max(covid19_deaths) AS covid_deaths, max(total_deaths) AS total_deaths,
+       max(pneumonia_deaths) AS pneumonia_deaths, max(influenza_deaths) AS influenza_deaths
+FROM versions JOIN chosen USING (state_name, sex, age_group, period_start, period_end, data_as_of)
+GROUP BY ALL"""
+
+_WHOLE_SQL = """whole AS (
+    SELECT l.* FROM latest l
+    JOIN (SELECT state_name, max(period_end) AS pe FROM latest WHERE period_start = DATE '2020-01-01'
+          GROUP BY state_name) m
+      ON l.state_name = m.state_name AND l.period_end = m.pe AND l.period_start = DATE '2020-01-01'
+)"""
+
+AGE_DISTRIBUTION_OF_COVID_DEATHS_SQL = f"""WITH latest AS ({LATEST_SEX_AGE_DEATHS_SQL}), {_WHOLE_SQL}
+SELECT state_name, age_group, covid_deaths,
+       CASE WHEN sum(covid_deaths) OVER (PARTITION BY state_name) <> 0
+            THEN covid_deaths / sum(covid_deaths) OVER (PARTITION BY state_name) END AS share
+FROM whole WHERE sex = 'All Sexes' AND age_group <> 'All Ages'"""
+
+MONTHLY_STATE_DEATHS_TREND_SQL = f"""WITH latest AS ({LATEST_SEX_AGE_DEATHS_SQL}),
+months AS (
+    SELECT state_name, period_start, covid_deaths, total_deaths FROM latest
+    WHERE sex = 'All Sexes' AND age_group = 'All Ages'
+      AND period_start = date_trunc('month', period_start) AND period_end = last_day(period_start)
+)
+SELECT a.state_name, strftime(a.period_start, '%Y-%m') AS month, a.covid_deaths, a.total_deaths,
+       CAST(a.covid_deaths - b.covid_deaths AS INTEGER) AS change
+FROM months a LEFT JOIN months b
+  ON a.state_name = b.state_name AND b.period_start = CAST(a.period_start - INTERVAL 1 MONTH AS DATE)"""
+
+STATE_MONTH_REVISIONS_SQL = f"""WITH {_SEX_AGE_VERSIONS_SQL},
+m AS (
+    SELECT state_name, strftime(period_start, '%Y-%m') AS month, data_as_of, max(covid19_deaths) AS covid
+    FROM versions
+    WHERE sex = 'All Sexes' AND age_group = 'All Ages'
+      AND period_start = date_trunc('month', period_start) AND period_end = last_day(period_start)
+    GROUP BY ALL
+),
+span AS (SELECT state_name, month, count(*) AS versions, min(data_as_of) AS f, max(data_as_of) AS l FROM m GROUP BY ALL)
+SELECT s.state_name, s.month, s.versions, a.covid AS first_covid, b.covid AS last_covid,
+       CAST(b.covid - a.covid AS INTEGER) AS revision
+FROM span s
+JOIN m a ON a.state_name = s.state_name AND a.month = s.month AND a.data_as_of = s.f
+JOIN m b ON b.state_name = s.state_name AND b.month = s.month AND b.data_as_of = s.l"""
+
+MALE_FEMALE_DEATH_RATIO_SQL = f"""WITH latest AS ({LATEST_SEX_AGE_DEATHS_SQL}), {_WHOLE_SQL}
+SELECT m.state_name, m.age_group, m.covid_deaths AS male_deaths, f.covid_deaths AS female_deaths,
+       CASE WHEN f.covid_deaths <> 0 THEN m.covid_deaths / f.covid_deaths END AS ratio
+FROM whole m JOIN whole f ON m.state_name = f.state_name AND m.age_group = f.age_group
+WHERE m.sex = 'Male' AND f.sex = 'Female'"""
+
+PNEUMONIA_OVERLAP_SHARE_SQL = f"""WITH {_SEX_AGE_VERSIONS_SQL},
+w AS (
+    SELECT * FROM versions
+    WHERE sex = 'All Sexes' AND age_group = 'All Ages' AND period_start = DATE '2020-01-01'
+),
+pick AS (
+    SELECT w.state_name, w.period_end, max(w.data_as_of) AS data_as_of FROM w
+    JOIN (SELECT state_name, max(period_end) AS pe FROM w GROUP BY state_name) m
+      ON w.state_name = m.state_name AND w.period_end = m.pe
+    GROUP BY ALL
+)
+SELECT w.state_name, max(w.covid19_deaths) AS covid_deaths, max(w.pneumonia_and_covid19_deaths) AS with_pneumonia,
+       CASE WHEN max(w.covid19_deaths) <> 0 THEN max(w.pneumonia_and_covid19_deaths) / max(w.covid19_deaths) END AS share
+FROM w JOIN pick USING (state_name, period_end, data_as_of)
+GROUP BY w.state_name"""

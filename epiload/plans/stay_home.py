@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiload.functions.dates import parse_date_strict
 from epiload.plans.inputs import raw_nulls
+from epiload.plans.sql_text import nz, strict_date
 
 COUNTY = ["fips_state", "fips_county"]
 
@@ -62,3 +63,37 @@ def order_coverage_by_state_day(spark: SparkSession, raw_root: str) -> DataFrame
         F.count_if(F.coalesce(F.col("in_effect"), F.lit(False))).alias("in_effect"),
     )
     return agg.withColumn("share", F.col("in_effect") / F.col("counties"))
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+_DAYS_SQL = f"""d AS (
+    SELECT {nz('fips_state')} AS fips_state, {nz('fips_county')} AS fips_county, {nz('county_name')} AS county_name,
+           {strict_date(nz('date'), 'M/d/yyyy')} AS date, COALESCE({nz('order_code')} = '1', false) AS in_effect
+    FROM stay_home_orders
+)"""
+
+STAY_HOME_ORDER_DAYS_SQL = f"""WITH {_DAYS_SQL}
+SELECT fips_state, fips_county, max(county_name) AS county_name, count(*) FILTER (WHERE in_effect) AS days_in_effect,
+       min(date) FILTER (WHERE in_effect) AS first_day, max(date) FILTER (WHERE in_effect) AS last_day,
+       count(*) AS days_listed
+FROM d GROUP BY fips_state, fips_county"""
+
+STAY_HOME_ORDER_SPELLS_SQL = f"""WITH {_DAYS_SQL},
+on_days AS (SELECT DISTINCT fips_state, fips_county, date FROM d WHERE in_effect AND date IS NOT NULL),
+marked AS (
+    SELECT *, CASE WHEN lag(date) OVER (PARTITION BY fips_state, fips_county ORDER BY date) = date - 1
+                   THEN 0 ELSE 1 END AS starts
+    FROM on_days
+),
+grouped AS (
+    SELECT *, sum(starts) OVER (PARTITION BY fips_state, fips_county ORDER BY date) AS g FROM marked
+)
+SELECT fips_state, fips_county, min(date) AS spell_start, max(date) AS spell_end,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS days
+FROM grouped GROUP BY fips_state, fips_county, g"""
+
+ORDER_COVERAGE_BY_STATE_DAY_SQL = f"""WITH {_DAYS_SQL}
+SELECT fips_state, date, count(*) AS counties, count(*) FILTER (WHERE in_effect) AS in_effect,
+       count(*) FILTER (WHERE in_effect) / count(*) AS share
+FROM d GROUP BY fips_state, date"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiload.functions.missing import na_to_null
 from epiload.operators.lookups import bounded_broadcast
+from epiload.plans.sql_text import nz
 from epiload.sources.tables import read_raw
 
 
@@ -73,3 +74,44 @@ def survey_national_trend(spark: SparkSession, raw_root: str) -> DataFrame:
     )
     w = Window.partitionBy("indicator").orderBy("time_period")
     return rows.select("indicator", "time_period", "value", (F.col("value") - F.lag("value").over(w)).alias("change"))
+
+
+# ----- reference SQL (DuckDB, raw tables as views) ------------------------------
+
+SURVEY_CI_CONSISTENCY_SQL = f"""WITH s AS (
+    SELECT indicator, group_name, subgroup, time_period, confidence_interval, low_ci, high_ci,
+           try_cast({nz('value')} AS DECIMAL(20,6)) AS v, try_cast({nz('low_ci')} AS DECIMAL(20,6)) AS lo,
+           try_cast({nz('high_ci')} AS DECIMAL(20,6)) AS hi
+    FROM survey_estimates WHERE {nz('value')} IS NOT NULL
+)
+SELECT indicator, group_name, subgroup, time_period, 'outside' AS problem FROM s WHERE v < lo OR v > hi
+UNION ALL
+SELECT indicator, group_name, subgroup, time_period, 'text_mismatch' FROM s
+WHERE confidence_interval IS DISTINCT FROM (low_ci || ' - ' || high_ci)"""
+
+_STATE_ROWS_SQL = f"""rows AS (
+    SELECT state, indicator, try_cast({nz('time_period')} AS INTEGER) AS time_period,
+           CAST(try_cast({nz('value')} AS DECIMAL(20,6)) AS DOUBLE) AS value, time_period_label
+    FROM survey_estimates
+    WHERE group_name = 'By State' AND {nz('value')} IS NOT NULL
+      AND state IN (SELECT state_name FROM jurisdictions)
+)"""
+
+SURVEY_LATEST_BY_STATE_SQL = f"""WITH {_STATE_ROWS_SQL}
+SELECT state, indicator, time_period, value, time_period_label FROM (
+    SELECT *, row_number() OVER (PARTITION BY state, indicator ORDER BY time_period DESC) AS rn FROM rows
+) WHERE rn = 1"""
+
+SURVEY_STATE_QUARTILES_SQL = f"""WITH {_STATE_ROWS_SQL}
+SELECT state, indicator, time_period, value,
+       CAST(ceil(4.0 * row_number() OVER (PARTITION BY indicator, time_period ORDER BY value, state)
+                 / count(*) OVER (PARTITION BY indicator, time_period)) AS INTEGER) AS quartile
+FROM rows"""
+
+SURVEY_NATIONAL_TREND_SQL = f"""WITH n AS (
+    SELECT indicator, try_cast({nz('time_period')} AS INTEGER) AS time_period,
+           CAST(try_cast({nz('value')} AS DECIMAL(20,6)) AS DOUBLE) AS value
+    FROM survey_estimates WHERE group_name = 'National Estimate'
+)
+SELECT indicator, time_period, value, value - lag(value) OVER (PARTITION BY indicator ORDER BY time_period) AS change
+FROM n"""
