@@ -27,7 +27,6 @@ REFERENCE_SQL: dict[str, str] = {
     "case_row_multiplicity": cases.CASE_ROW_MULTIPLICITY_SQL,
     "specimen_date_anomalies": cases.SPECIMEN_DATE_ANOMALIES_SQL,
     "feed_covid_deaths_by_county": county_deaths.FEED_COVID_DEATHS_BY_COUNTY_SQL,
-    "stream_feed_deliveries": county_deaths.FEED_COVID_DEATHS_BY_COUNTY_SQL,
     "latest_county_deaths": county_deaths.LATEST_COUNTY_DEATHS_SQL,
     "county_deaths_as_of": county_deaths.COUNTY_DEATHS_AS_OF_SQL,
     "county_death_revisions": county_deaths.COUNTY_DEATH_REVISIONS_SQL,
