@@ -320,3 +320,26 @@ BUILD_CALENDAR_DIMENSION_SQL = f"""SELECT calendar_key, calendar_date, CAST(mont
 FROM ({CALENDAR_SQL})"""
 
 RESUME_AFTER_FAILURE_SQL = FEED_COVID_CASE_SURVEILLANCE_DATA_SQL
+
+
+# ----- feeds landed as CSV --------------------------------------------------------
+
+def load_landed_feed(spark: SparkSession, raw_root: str, table: str, landed_path: str,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """First load of a CSV feed from its landed file(s); returns the rows the load built.
+
+    The CSV is read as text by header name (``multiLine`` only for feeds with
+    free text), typed by its spec and published like any other load.
+    """
+    from epiload.plans.csv_feeds import CSV_FEEDS
+    from epiload.sources.csv import csv_scan
+
+    spec = CSV_FEEDS.get(table) or TABLE_FEEDS[table]
+    run = open_run(spark, raw_root, warehouse_root)
+    if spec.incremental:
+        run.warehouse.seed_watermarks([spec.table])
+    raw = csv_scan(spark, landed_path, spec.multiline)
+    report = run_feed_load(run, spec, raw)
+    if report.status == "loaded":
+        return run.warehouse.read_table(spec.table, spec.target_schema())
+    return build_feed(spec, csv_scan(spark, landed_path, spec.multiline), run.dims, run.now)
