@@ -107,6 +107,7 @@ def run_feed_load(
     what a load that stops before its last step leaves behind.
     """
     wh = run.warehouse
+    raw = spread_small_input(raw)
     if spec.incremental:
         stored = since if since is not None else wh.watermark(spec.table)
         prior = stored or SEED_WATERMARK
@@ -144,6 +145,20 @@ def run_feed_load(
     return LoadReport(spec.table, spec.mode, "loaded", rows, new_wm, lid, dropped)
 
 
+def spread_small_input(raw: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A large delivery is read in many splits and needs nothing.  A delivery of a
+    few large files (or few Parquet row groups) would otherwise run its whole
+    parse-and-lookup stage on a few cores; a round-robin repartition to the
+    default parallelism costs one shuffle of the raw rows and uses every core.
+    """
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() * 2 <= parallelism:
+        return raw.repartition(parallelism)
+    return raw
+
+
 def _lookup_drops(lookups: dict) -> dict:
     """Rows dropped by each lookup, from the row counts observed between lookups."""
     counts = [(name, int(obs.get.get("rows", 0))) for name, obs in lookups.items()]
