@@ -3,5 +3,6 @@
 from epiload.sources.tables import read_raw, RAW_TABLES
 from epiload.sources.csv import csv_scan
 from epiload.sources.catalog import catalog_scan, CATALOG_SCHEMA
+from epiload.sources.jdbc import jdbc_publish, jdbc_scan
 
-__all__ = ["read_raw", "RAW_TABLES", "csv_scan", "catalog_scan", "CATALOG_SCHEMA"]
+__all__ = ["read_raw", "RAW_TABLES", "csv_scan", "catalog_scan", "CATALOG_SCHEMA", "jdbc_publish", "jdbc_scan"]
