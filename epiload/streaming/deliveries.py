@@ -14,13 +14,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from epiload.plans.feed_specs import TABLE_FEEDS
-from epiload.plans.loads import DEFAULT_CLOCK, LoadReport, Run, load_in_slices, open_run
+from epiload.plans.loads import DEFAULT_CLOCK, LoadReport, Run, load_in_slices, open_run, run_feed_load
 from epiload.plans.specs import FeedSpec
+from epiload.sources.csv import csv_scan
 
 
 def apply_deliveries(run: Run, spec: FeedSpec, batch: DataFrame) -> list[LoadReport]:
-    """Apply the deliveries of one micro-batch oldest first, one audited load each."""
-    return [rep for _, rep in load_in_slices(run, spec, batch)]
+    """Apply the deliveries of one micro-batch: incremental feeds oldest first, one audited load
+    per publication; a full-refresh feed replaces its table with the batch's rows."""
+    if spec.incremental:
+        return [rep for _, rep in load_in_slices(run, spec, batch)]
+    return [run_feed_load(run, spec, batch)]
+
+
+def feed_spec(table: str) -> FeedSpec:
+    from epiload.plans.csv_feeds import CSV_FEEDS
+
+    return TABLE_FEEDS.get(table) or CSV_FEEDS[table]
 
 
 def load_delivery_stream(
@@ -31,18 +41,31 @@ def load_delivery_stream(
     warehouse_root: str,
     checkpoint: str,
     now: dt.datetime = DEFAULT_CLOCK,
+    fmt: str = "parquet",
 ) -> Run:
-    """Drain the landing folder of ``table``'s feed into the warehouse; returns the run."""
-    spec = TABLE_FEEDS[table]
+    """Drain the landing folder of ``table``'s feed into the warehouse; returns the run.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV deliveries are read as text with the
+    header layout of the files already landed.
+    """
+    spec = feed_spec(table)
     run = open_run(spark, raw_root, warehouse_root, now)
-    run.warehouse.seed_watermarks([spec.table])
-    schema = spark.read.parquet(landing_dir).schema
+    if spec.incremental:
+        run.warehouse.seed_watermarks([spec.table])
+    if fmt == "csv":
+        schema = csv_scan(spark, landing_dir, spec.multiline).schema
+        reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", spec.multiline)
+                  .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False).format("csv"))
+    else:
+        schema = spark.read.parquet(landing_dir).schema
+        reader = spark.readStream.schema(schema).format("parquet")
 
     def each(batch: DataFrame, _epoch: int) -> None:
         apply_deliveries(run, spec, batch)
 
     q = (
-        spark.readStream.schema(schema).parquet(landing_dir)
+        reader.load(landing_dir)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(each)
         .trigger(availableNow=True)

@@ -149,3 +149,27 @@ def test_missing_tokens_in_every_column(spark, run):
     r = _table(run).first()
     assert r.county_name is None and r.deaths_involving_covid_19 is None and r.deaths_from_all_causes is None
 
+
+
+def test_csv_delivery_stream_replaces_and_restart_adds_nothing(spark, work_dir):
+    from epiload.operators.warehouse import write_text
+    from epiload.plans.csv_feeds import CSV_FEEDS
+    from epiload.streaming.deliveries import load_delivery_stream
+
+    root = f"{work_dir}/raw"
+    jur = spark.createDataFrame([("AA", "Alpha", 1, 1, 100)],
+                                "state_code string, state_name string, fips_state int, hhs_region int, population bigint")
+    jur.write.parquet(f"{root}/jurisdictions.parquet")
+    landing = f"{work_dir}/landing"
+    # made-up survey rounds delivered as one CSV file
+    write_text(spark, f"{landing}/part-1.csv",
+               "Round,Indicator,Group,Subgroup,Sample Size,Response,Percent,Standard Error,Suppression,Significant\n"
+               '1,"Any, reduced care",By Age,18-29,120,Yes,12.5,,,1\n2,X,By Sex,Female,NA,No,,0.4,,\n')
+    spec = CSV_FEEDS["reduced_access_to_care_rands_during_covid"]
+    args = (spark, landing, root, spec.table, f"{work_dir}/wh", f"{work_dir}/ckpt")
+    run = load_delivery_stream(*args, fmt="csv")
+    rows = run.warehouse.read_table(spec.table, spec.target_schema()).orderBy("round").collect()
+    assert [(r["round"], r.indicator, r.sample_size, r.percent, r.suppression) for r in rows] == [
+        (1, "Any, reduced care", 120, 12.5, "0"), (2, "X", 0, 0.0, "0")]
+    again = load_delivery_stream(*args, fmt="csv")
+    assert again.warehouse.read_table(spec.table, spec.target_schema()).count() == 2
