@@ -45,7 +45,7 @@ def risk_pipeline() -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cols], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1e-6, maxIter=200, tol=1e-9)
+                            regParam=1e-6, maxIter=50, tol=1e-6)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
