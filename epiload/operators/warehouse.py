@@ -225,7 +225,6 @@ class Warehouse:
             paths += [self.load_path(table, lid) for lid, m in loads if m == "append" and lid > max(replaces)]
         else:
             paths = [self.load_path(table, lid) for lid, _ in loads]
-        paths = [p for p in paths if path_exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
