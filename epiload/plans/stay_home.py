@@ -43,9 +43,9 @@ def stay_home_order_days(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def stay_home_order_spells(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each county's in-effect days split into maximal runs of consecutive days."""
-    d = _days(spark, raw_root).where(F.col("in_effect") & F.col("date").isNotNull())
+    d = _days(spark, raw_root).where(F.col("in_effect") & F.col("date").isNotNull()).select(*COUNTY, "date").distinct()
     w = Window.partitionBy(*COUNTY).orderBy("date")
-    islands = d.withColumn("__grp", F.date_sub("date", F.dense_rank().over(w)))
+    islands = d.withColumn("__grp", F.date_sub("date", F.row_number().over(w)))
     spells = islands.groupBy(*COUNTY, "__grp").agg(
         F.min("date").alias("spell_start"), F.max("date").alias("spell_end")
     )
