@@ -188,11 +188,18 @@ def violations_by_rule(spec: FeedSpec, staged: DataFrame) -> DataFrame:
 
 
 def violating_rows(spec: FeedSpec, staged: DataFrame) -> DataFrame:
-    """The staged rows that break a limit, one row per (row, rule), for quarantine."""
+    """The staged rows that break a limit, one row per (row, rule), for quarantine.
+
+    Rows are filtered on "any rule broken" first, so only violating rows are
+    serialized and expanded.
+    """
     rules = violation_rules(spec)
     if not rules:
         return staged.sparkSession.createDataFrame([], "feed string, column_name string, rule string, row string")
-    tagged = staged.select(
+    any_broken = F.lit(False)
+    for _, _, p in rules:
+        any_broken = any_broken | F.coalesce(p, F.lit(False))
+    tagged = staged.where(any_broken).select(
         F.to_json(F.struct(*[F.col(c) for c in spec.target_columns()])).alias("row"),
         F.array(*[F.when(p, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
                   for col, rule, p in rules]).alias("hits"),

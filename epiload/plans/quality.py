@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
 from epiload.plans.feed_specs import TABLE_FEEDS
-from epiload.plans.feeds import published, stage_feed, violating_rows, violations_by_rule
+from epiload.plans.feeds import published, stage_feed, violating_rows
 from epiload.plans.inputs import dimensions
-from epiload.plans.loads import DEFAULT_CLOCK, open_run, refresh_all
+from epiload.plans.loads import DEFAULT_CLOCK, open_run, refresh_all, spread_small_input
 from epiload.operators.warehouse import SEED_WATERMARK
 from epiload.plans.sql_text import nz, strict_date
 from epiload.session import new_work_dir
@@ -57,17 +57,22 @@ def check_unique_keys(spark: SparkSession, raw_root: str) -> DataFrame:
 def check_column_limits(spark: SparkSession, raw_root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Not-null, length and type violations per target column in the rows each feed would publish.
 
-    The violating rows themselves are written to quarantine with their feed and rule.
+    One pass per feed writes the violating rows to quarantine, tagged with their
+    feed, column and rule; the counts are then read back from the (small)
+    quarantine table instead of staging every feed a second time.
     """
     dims = dimensions(spark, raw_root)
-    frames, bad = [], []
+    bad = []
     for spec in TABLE_FEEDS.values():
-        staged = stage_feed(spec, read_raw(spark, raw_root, spec.raw_table), dims, SEED_WATERMARK, DEFAULT_CLOCK)
-        frames.append(violations_by_rule(spec, staged))
+        raw = spread_small_input(read_raw(spark, raw_root, spec.raw_table))
+        staged = stage_feed(spec, raw, dims, SEED_WATERMARK, DEFAULT_CLOCK)
         bad.append(violating_rows(spec, staged))
     out = quarantine_dir or new_work_dir(spark, "quarantine")
     _union_all(bad).write.mode("overwrite").parquet(out)
-    return _union_all(frames)
+    quarantined = spark.read.parquet(out)
+    return quarantined.groupBy(
+        F.col("feed").alias("table_name"), "column_name", "rule"
+    ).agg(F.count(F.lit(1)).alias("violations"))
 
 
 def check_foreign_keys(spark: SparkSession, raw_root: str, warehouse_root: str | None = None) -> DataFrame:
