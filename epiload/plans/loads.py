@@ -197,6 +197,10 @@ def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int
         return list(pool.map(one, specs))
 
 
+# Above this many staged files (tasks x slices) the staged rows are range-partitioned by slice first.
+MAX_STAGED_FILES = 10_000
+
+
 def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.date, LoadReport]]:
     """Load an incremental feed one publication slice at a time, oldest first, each its own audited load.
 
@@ -212,9 +216,16 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
     start = wh.watermark(spec.table) or SEED_WATERMARK
     staged = stage_feed(spec, raw, run.dims, start, run.now)
     stage_dir = f"{wh.root}/staging/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
-    staged.select(*spec.target_columns(), F.col(WM).alias("__slice")).write.partitionBy("__slice").parquet(stage_dir)
     stats = staged.groupBy(F.col(WM).alias("slice")).agg(F.count(F.lit(1)).alias("rows"), *violation_metrics(spec))
     by_slice = {r["slice"]: r.asDict() for r in stats.collect()}
+    rows = staged.select(*spec.target_columns(), F.col(WM).alias("__slice"))
+    if rows.rdd.getNumPartitions() * max(1, len(by_slice)) > MAX_STAGED_FILES:
+        # Every task would write one file per slice it holds.  Range-partition by slice, with a row
+        # hash as second key so a large slice still spreads over several tasks: each task then
+        # writes files for only one or two slices.
+        spread = F.xxhash64(*[F.col(c) for c in spec.target_columns()])
+        rows = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, F.col("__slice"), spread)
+    rows.write.partitionBy("__slice").parquet(stage_dir)
     day_of = parse_date_strict(na_to_null(spec.watermark_source), spec.watermark_fmt)
     for r in raw.select(day_of.alias("slice")).where(F.col("slice") > F.lit(start)).distinct().collect():
         by_slice.setdefault(r["slice"], {"rows": 0})
