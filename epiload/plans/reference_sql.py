@@ -39,6 +39,7 @@ REFERENCE_SQL: dict[str, str] = {
     "suppressed_cell_share": county_deaths.SUPPRESSED_CELL_SHARE_SQL,
     "feed_covid_deaths_by_sex_age_by_state": sex_age.FEED_COVID_DEATHS_BY_SEX_AGE_BY_STATE_SQL,
     "latest_sex_age_deaths": sex_age.LATEST_SEX_AGE_DEATHS_SQL,
+    "sex_age_total_consistency": sex_age.SEX_AGE_TOTAL_CONSISTENCY_SQL,
     "age_distribution_of_covid_deaths": sex_age.AGE_DISTRIBUTION_OF_COVID_DEATHS_SQL,
     "monthly_state_deaths_trend": sex_age.MONTHLY_STATE_DEATHS_TREND_SQL,
     "state_month_revisions": sex_age.STATE_MONTH_REVISIONS_SQL,

@@ -75,7 +75,8 @@ def sex_age_total_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
                 fixed: str) -> DataFrame:
         is_total = F.col(part_col) == total_value
         is_part = F.col(part_col).isin(*parts) if parts else F.col(part_col) != total_value
-        aggs = [F.count_if(is_total).alias("n_total"), F.countDistinct(F.when(is_part, F.col(part_col))).alias("n_parts")]
+        # latest rows are one per cell, so counting part rows counts distinct parts
+        aggs = [F.count_if(is_total).alias("n_total"), F.count_if(is_part).alias("n_parts")]
         for m in MEASURES:
             aggs.append(F.sum(F.when(is_total, F.col(m))).alias(f"t_{m}"))
             aggs.append(F.sum(F.when(is_part, F.col(m))).alias(f"p_{m}"))
@@ -306,3 +307,33 @@ SELECT w.state_name, max(w.covid19_deaths) AS covid_deaths, max(w.pneumonia_and_
        CASE WHEN max(w.covid19_deaths) <> 0 THEN max(w.pneumonia_and_covid19_deaths) / max(w.covid19_deaths) END AS share
 FROM w JOIN pick USING (state_name, period_end, data_as_of)
 GROUP BY w.state_name"""
+
+SEX_AGE_TOTAL_CONSISTENCY_SQL = f"""WITH latest AS ({LATEST_SEX_AGE_DEATHS_SQL}),
+bands AS (SELECT count(DISTINCT age_group) AS n FROM latest WHERE age_group <> 'All Ages'),
+m AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT state_name, sex, age_group, period_start, period_end, '{x}' AS measure, {x} AS value FROM latest"
+    for x in MEASURES
+) + """
+),
+by_sex AS (
+    SELECT 'sex' AS kind, state_name, 'All Sexes' AS sex, age_group, period_start, period_end, measure,
+           sum(value) FILTER (WHERE sex = 'All Sexes') AS total,
+           sum(value) FILTER (WHERE sex IN ('Male', 'Female')) AS parts_sum,
+           count(*) FILTER (WHERE sex = 'All Sexes') AS nt, count(*) FILTER (WHERE sex IN ('Male', 'Female')) AS np
+    FROM m GROUP BY state_name, age_group, period_start, period_end, measure
+),
+by_age AS (
+    SELECT 'age' AS kind, state_name, sex, 'All Ages' AS age_group, period_start, period_end, measure,
+           sum(value) FILTER (WHERE age_group = 'All Ages') AS total,
+           sum(value) FILTER (WHERE age_group <> 'All Ages') AS parts_sum,
+           count(*) FILTER (WHERE age_group = 'All Ages') AS nt, count(*) FILTER (WHERE age_group <> 'All Ages') AS np
+    FROM m GROUP BY state_name, sex, period_start, period_end, measure
+)
+SELECT kind, state_name, sex, age_group, period_start, period_end, measure,
+       CAST(total AS BIGINT) AS total, CAST(parts_sum AS BIGINT) AS parts_sum
+FROM by_sex WHERE nt = 1 AND np = 2 AND total IS DISTINCT FROM parts_sum
+UNION ALL
+SELECT kind, state_name, sex, age_group, period_start, period_end, measure,
+       CAST(total AS BIGINT), CAST(parts_sum AS BIGINT)
+FROM by_age, bands WHERE nt = 1 AND np = bands.n AND total IS DISTINCT FROM parts_sum"""
