@@ -52,11 +52,6 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created during the current run."""
     fs, hpath = _fs(spark, path)
@@ -94,18 +89,6 @@ def list_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
             if st.isFile() and st.getPath().getName().startswith(prefix)]
 
 
-def list_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name)
-    return out
-
-
 @dataclass(frozen=True)
 class AuditRow:
     load_id: int

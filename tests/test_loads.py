@@ -183,3 +183,13 @@ def test_slices_range_partitioned_when_many_files(spark, run, work_dir, monkeypa
     done = load_in_slices(run, COUNTY_DEATHS, _county_rows(spark, rows))
     assert [r.rows_loaded for _, r in done] == [1] * 12
     assert _table(run).count() == 12
+
+
+def test_violation_counts_per_rule(spark, run):
+    from epiload.plans.feeds import stage_feed, violations_by_rule
+
+    raw = _county_rows(spark, [_row("04/01/2020", covid="1,234"), _row("04/01/2020", total="x"),
+                               _row("04/01/2020", covid="9")])
+    staged = stage_feed(COUNTY_DEATHS, raw, run.dims, None, run.now)
+    got = {(r.column_name, r.rule): r.violations for r in violations_by_rule(COUNTY_DEATHS, staged).collect()}
+    assert got == {("deaths_involving_covid_19", "type"): 1, ("deaths_from_all_causes", "type"): 1}
