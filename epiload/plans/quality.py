@@ -191,3 +191,36 @@ WHERE ({nz(col)} IS NULL OR {nz(col)} NOT IN (SELECT {match} FROM jurisdictions)
     + f" GROUP BY {col}"
     for t, raw, col, match, wm, fmt in _STATE_LOOKUPS
 )
+
+
+def _reconciliation_sql() -> str:
+    from epiload.plans.county_deaths import FEED_COVID_DEATHS_BY_COUNTY_SQL
+    from epiload.plans.jobs import (
+        FEED_COVID_CASE_SURVEILLANCE_DATA_SQL,
+        FEED_COVID_POLICY_ORDERS_SQL,
+        FEED_UNITEDSTATES_COVID19_CASES_DEATHS_BY_STATE_OVERTIME_SQL,
+    )
+    from epiload.plans.sex_age import FEED_COVID_DEATHS_BY_SEX_AGE_BY_STATE_SQL
+
+    since = f"DATE '{RECONCILE_WATERMARK.isoformat()}'"
+    feeds = [
+        ("covid_case_surveillance_data", "case_reports", "cdc_report_dt", "yyyy/M/d",
+         FEED_COVID_CASE_SURVEILLANCE_DATA_SQL),
+        ("covid_deaths_by_county", "county_deaths", "data_as_of", "M/d/yyyy", FEED_COVID_DEATHS_BY_COUNTY_SQL),
+        ("covid_policy_orders", "policy_orders", "date", "yyyy-M-d", FEED_COVID_POLICY_ORDERS_SQL),
+        ("unitedstates_covid19_cases_deaths_by_state_overtime", "state_daily_cases", "submission_date", "M/d/yyyy",
+         FEED_UNITEDSTATES_COVID19_CASES_DEATHS_BY_STATE_OVERTIME_SQL),
+        ("covid_deaths_by_sex_age_by_state", "sex_age_deaths", "data_as_of", "M/d/yyyy",
+         FEED_COVID_DEATHS_BY_SEX_AGE_BY_STATE_SQL),
+    ]
+    parts = []
+    for table, raw, wm, fmt, feed_sql in feeds:
+        loaded = feed_sql.replace("DATE '1900-01-01'", since)
+        parts.append(f"""SELECT '{table}' AS table_name, i.n AS input_rows, i.old AS old_rows,
+       i.n - i.old - l.n AS unmatched_rows, l.n AS loaded_rows
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {strict_date(nz(wm), fmt)} <= {since}) AS old FROM {raw}) i,
+     (SELECT count(*) AS n FROM ({loaded})) l""")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_RECONCILIATION_SQL = _reconciliation_sql()
