@@ -178,7 +178,7 @@ def load_table_feed(run: Run, spec: FeedSpec, raw_root: str) -> LoadReport:
     return run_feed_load(run, spec, raw)
 
 
-def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int = 4) -> list[LoadReport]:
+def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int = 8) -> list[LoadReport]:
     """Load every feed once, independently; one failure stops no other feed.
 
     Feeds run as concurrent Spark jobs from a small thread pool so that small
