@@ -224,3 +224,56 @@ FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {strict_date(nz(wm), fmt)} <=
 
 
 LOAD_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def _column_limits_sql() -> str:
+    from epiload.plans.sql_text import CALENDAR_SQL, STATES_SQL, lenient_date, to_int
+
+    def q(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    def converted(c, expr: str) -> str:
+        if c.kind in ("int", "bigint"):
+            return to_int(expr, "BIGINT")
+        if c.kind == "double":
+            return f"try_cast({expr} AS DOUBLE)"
+        if c.kind == "date":
+            return strict_date(expr, c.fmt) if c.fmt else lenient_date(expr)
+        if c.kind == "timestamp":
+            return f"try_strptime({expr}, '%m/%d/%Y %I:%M:%S %p')"
+        raise ValueError(c.kind)
+
+    feeds = []
+    for spec in TABLE_FEEDS.values():
+        sources = sorted({c.source for c in spec.columns if c.source} | ({spec.watermark_source} - {None}))
+        src = ", ".join(f"{nz(q(s))} AS {q(s)}" for s in sources)
+        joins, where = [], []
+        for c in spec.columns:
+            if c.kind == "state_key":
+                match = "state_code" if c.by == "code" else "state_name"
+                joins.append(f"JOIN ({STATES_SQL}) s ON src.{q(c.source)} = s.{match}")
+            elif c.kind == "calendar_key":
+                day = strict_date(f"src.{q(c.source)}", c.fmt) if c.fmt else lenient_date(f"src.{q(c.source)}")
+                alias = q("cal_" + c.target)
+                joins.append(f"JOIN ({CALENDAR_SQL}) {alias} ON {alias}.calendar_date = {day}")
+        if spec.incremental:
+            where.append(f"{strict_date(f'src.{q(spec.watermark_source)}', spec.watermark_fmt)} > DATE '1900-01-01'")
+        built = f"SELECT src.* FROM (SELECT {src} FROM {spec.raw_table}) src {' '.join(joins)}" + (
+            f" WHERE {' AND '.join(where)}" if where else "")
+        checks = []
+        for c in spec.columns:
+            if c.kind in ("state_key", "calendar_key", "null"):
+                continue
+            col = q(c.source)
+            if c.not_null:
+                checks.append(f"SELECT '{c.target}' AS column_name, 'not_null' AS rule FROM b WHERE {col} IS NULL")
+            if c.kind == "text" and c.limit is not None:
+                checks.append(f"SELECT '{c.target}' AS column_name, 'max_length' AS rule FROM b WHERE length({col}) > {c.limit}")
+            if c.kind in ("int", "bigint", "double", "date", "timestamp"):
+                checks.append(f"SELECT '{c.target}' AS column_name, 'type' AS rule FROM b WHERE {col} IS NOT NULL AND {converted(c, col)} IS NULL")
+        feeds.append(f"""SELECT '{spec.table}' AS table_name, column_name, rule, count(*) AS violations
+FROM (WITH b AS ({built}) {' UNION ALL '.join(checks)}) GROUP BY column_name, rule""")
+    return "\nUNION ALL\n".join(feeds)
+
+
+CHECK_COLUMN_LIMITS_SQL = _column_limits_sql()

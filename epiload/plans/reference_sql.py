@@ -77,6 +77,7 @@ REFERENCE_SQL: dict[str, str] = {
     "check_unique_keys": quality.CHECK_UNIQUE_KEYS_SQL,
     "unmatched_state_report": quality.UNMATCHED_STATE_REPORT_SQL,
     "load_reconciliation": quality.LOAD_RECONCILIATION_SQL,
+    "check_column_limits": quality.CHECK_COLUMN_LIMITS_SQL,
     "feed_covid_case_surveillance_data": jobs.FEED_COVID_CASE_SURVEILLANCE_DATA_SQL,
     "resume_after_failure": jobs.RESUME_AFTER_FAILURE_SQL,
     "feed_covid_policy_orders": jobs.FEED_COVID_POLICY_ORDERS_SQL,
