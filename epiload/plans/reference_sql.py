@@ -50,6 +50,7 @@ REFERENCE_SQL: dict[str, str] = {
     "state_cases_7day_average": state_cases.STATE_CASES_7DAY_AVERAGE_SQL,
     "state_case_fatality": state_cases.STATE_CASE_FATALITY_SQL,
     "state_monthly_incidence": state_cases.STATE_MONTHLY_INCIDENCE_SQL,
+    "state_mortality_per_100k": state_cases.STATE_MORTALITY_PER_100K_SQL,
     "survey_ci_consistency": surveys.SURVEY_CI_CONSISTENCY_SQL,
     "survey_latest_by_state": surveys.SURVEY_LATEST_BY_STATE_SQL,
     "survey_state_quartiles": surveys.SURVEY_STATE_QUARTILES_SQL,

@@ -63,6 +63,7 @@ QUERIES = {
     "state_cases_7day_average": state_cases.state_cases_7day_average,
     "state_case_fatality": state_cases.state_case_fatality,
     "state_monthly_incidence": state_cases.state_monthly_incidence,
+    "state_mortality_per_100k": state_cases.state_mortality_per_100k,
     "survey_ci_consistency": surveys.survey_ci_consistency,
     "survey_latest_by_state": surveys.survey_latest_by_state,
     "survey_state_quartiles": surveys.survey_state_quartiles,
