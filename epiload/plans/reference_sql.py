@@ -51,6 +51,7 @@ REFERENCE_SQL: dict[str, str] = {
     "state_case_fatality": state_cases.STATE_CASE_FATALITY_SQL,
     "state_monthly_incidence": state_cases.STATE_MONTHLY_INCIDENCE_SQL,
     "state_mortality_per_100k": state_cases.STATE_MORTALITY_PER_100K_SQL,
+    "weekly_new_cases_by_state": state_cases.WEEKLY_NEW_CASES_BY_STATE_SQL,
     "survey_ci_consistency": surveys.SURVEY_CI_CONSISTENCY_SQL,
     "survey_latest_by_state": surveys.SURVEY_LATEST_BY_STATE_SQL,
     "survey_state_quartiles": surveys.SURVEY_STATE_QUARTILES_SQL,

@@ -64,6 +64,7 @@ QUERIES = {
     "state_case_fatality": state_cases.state_case_fatality,
     "state_monthly_incidence": state_cases.state_monthly_incidence,
     "state_mortality_per_100k": state_cases.state_mortality_per_100k,
+    "weekly_new_cases_by_state": state_cases.weekly_new_cases_by_state,
     "survey_ci_consistency": surveys.survey_ci_consistency,
     "survey_latest_by_state": surveys.survey_latest_by_state,
     "survey_state_quartiles": surveys.survey_state_quartiles,
