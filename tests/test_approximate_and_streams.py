@@ -69,3 +69,16 @@ def test_stream_dedup_equals_batch_and_restart_writes_nothing(spark, data_root,
     batch = policies.policy_orders_dedup(spark, root).drop("copies")
     assert first == again.count() == batch.count()
     assert again.exceptAll(batch).count() == 0
+
+
+def test_stream_counts_over_many_micro_batches(spark, data_root, work_dir):
+    from epiload.streaming.case_counts import running_case_counts
+
+    root = f"{data_root}/sf0.001"
+    raw = read_raw(spark, root, "case_reports")
+    raw.repartition(4).write.parquet(f"{work_dir}/arrivals")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{work_dir}/arrivals")
+    running_case_counts(stream, f"{work_dir}/counts", f"{work_dir}/checkpoint")
+    got = sorted(map(tuple, spark.read.parquet(f"{work_dir}/counts").collect()))
+    batch = sorted(map(tuple, cases.case_counts_by_report_date(spark, root).collect()))
+    assert got == batch
