@@ -41,3 +41,21 @@ def test_pending_files_skip_landed_and_keep_smallest_identifier(spark):
     landed = spark.createDataFrame([("L.csv", 10), ("E.csv", 0), ("orphan.csv", 5)], "file_name string, size_bytes long")
     got = [tuple(r) for r in pending_files(manifest, landed).collect()]
     assert got == [("T.csv", "a1", "T", "u1")]
+
+
+def test_age_shares_of_a_state_sum_to_one(spark, data_root):
+    from epiload.plans.sex_age import age_distribution_of_covid_deaths
+
+    df = age_distribution_of_covid_deaths(spark, f"{data_root}/sf0.001").where(F.col("share").isNotNull())
+    sums = df.groupBy("state_name").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_replayed_slices_add_up_to_one_load(spark, data_root):
+    from epiload.plans.jobs import feed_covid_deaths_by_county, replay_publications_in_order
+
+    root = f"{data_root}/sf0.001"
+    replay = replay_publications_in_order(spark, root).orderBy("data_as_of").collect()
+    assert sum(r.rows_loaded for r in replay) == feed_covid_deaths_by_county(spark, root).count()
+    marks = [r.watermark for r in replay]
+    assert marks == sorted(marks)
