@@ -69,6 +69,6 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents with their own columns, boilerplate lines removed from ``text``."""
-    cleaned = drop_boilerplate(documents)
-    return cleaned.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
+    """The documents with their own columns, boilerplate lines removed from ``text`` and ``n_chars`` counted anew."""
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return drop_boilerplate(documents).select(*(changed.get(c, F.col("row")[c].alias(c)) for c in documents.columns))
