@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epiload.llm.components import connected_components
 from epiload.llm.passages import words
-from epiload.llm.tables import stored
+from epiload.llm.tables import possible_matches, stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -201,11 +201,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     bands = classes.select("key", F.explode("bands").alias("band"))
     shared = stored(bands.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1"), "near")
+    bands = possible_matches(bands, "band", shared, "band")
     clusters = stored(connected_components(bands.join(shared, "band").select(F.col("key").alias("a"), F.col("hub").alias("b"))), "near")
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.count("*").alias("size"))
     members = stored(clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")).join(sizes, "cluster").join(classes, "key")
                      .select("cluster", "size", "key", "copies", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "near")
-    texts = members.join(docs, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+    texts = members.join(possible_matches(docs, "text_hash", members, "first_hash"), F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
     blocks = F.ceil(F.col("size") / BLOCK)
     placed = (_with_shingles(texts.select("cluster", "size", "key", "copies", "text"))
               .withColumn("block", F.pmod(F.xxhash64("key"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epiload.session import new_work_dir
 
@@ -16,3 +17,23 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, purpose)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+#: Rows of a filter's bit table, 64 bits each; this bounds what is broadcast to a few MB.
+FILTER_WORDS = 1 << 17
+
+
+def possible_matches(rows: DataFrame, column: str, keys: DataFrame, key_column: str) -> DataFrame:
+    """``rows`` without most of those whose hash in ``column`` is none of ``keys``; no match is lost.
+
+    A table of bits, as large at any number of keys, marks the keys.  It spares
+    an exact join on large rows the shuffle of rows that cannot match.
+    """
+    def place(name: str) -> tuple:
+        slot = F.pmod(F.col(name), F.lit(64 * FILTER_WORDS))
+        return F.floor(slot / 64), F.expr(f"shiftleft(1L, cast(pmod(`{name}`, 64) as int))")
+
+    word, bit = place(key_column)
+    bits = stored(keys.select(word.alias("filter_word"), bit.alias("bit")).groupBy("filter_word").agg(F.bit_or("bit").alias("filter_bits")), "filter")
+    word, bit = place(column)
+    return rows.join(F.broadcast(bits), (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0), "left_semi")
