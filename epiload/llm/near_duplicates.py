@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epiload.llm.components import connected_components
 from epiload.llm.passages import words
-from epiload.llm.tables import possible_matches, stored
+from epiload.llm.tables import split_by_filter, stored, without
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -201,12 +201,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     bands = classes.select("key", F.explode("bands").alias("band"))
     shared = stored(bands.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1"), "near")
-    bands = possible_matches(bands, "band", shared, "band")
+    bands = split_by_filter(bands, "band", shared, "band")[0]
     clusters = stored(connected_components(bands.join(shared, "band").select(F.col("key").alias("a"), F.col("hub").alias("b"))), "near")
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.count("*").alias("size"))
     members = stored(clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")).join(sizes, "cluster").join(classes, "key")
                      .select("cluster", "size", "key", "copies", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "near")
-    texts = members.join(possible_matches(docs, "text_hash", members, "first_hash"), F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+    texts = members.join(split_by_filter(docs, "text_hash", members, "first_hash")[0], F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
     blocks = F.ceil(F.col("size") / BLOCK)
     placed = (_with_shingles(texts.select("cluster", "size", "key", "copies", "text"))
               .withColumn("block", F.pmod(F.xxhash64("key"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -239,7 +239,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> Da
     is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
     later = stored(found.where(~is_first).select("id", "text_hash").distinct(), "near")
     repeated = stored(found.where(is_first).groupBy("id", "text_hash").agg(F.count("*").alias("n")).where("n > 1"), "near")
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    rows = documents.select(F.struct("*").alias("row")).join(later, same, "left_anti")
-    once = rows.join(repeated, same, "left_semi").groupBy("row.doc_id", F.xxhash64("row.text")).agg(F.min("row").alias("row"))
-    return rows.join(repeated, same, "left_anti").select("row.*").unionByName(once.select("row.*"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
+    once = (split_by_filter(rows, "own_hash", repeated, "text_hash")[0].join(repeated, same, "left_semi")
+            .groupBy("row.doc_id", "own_hash").agg(F.min("row").alias("row")))
+    return without(without(documents, later), repeated.select("id", "text_hash")).unionByName(once.select("row.*"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiload.llm.tables import stored
+from epiload.llm.tables import stored, without
 
 WINDOW = 10
 #: Characters of benchmark text searched at once, and of documents in a segment.
@@ -209,6 +209,4 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
     _, found = find_passages(documents, spark.read.parquet(f"{root}/benchmark.parquet"))
-    rows = documents.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    return rows.join(found.select("id", "text_hash"), same, "left_anti").select("row.*")
+    return without(documents, found.select("id", "text_hash"))
