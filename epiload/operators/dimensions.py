@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from epiload.functions.dates import week_start_sunday
 
-# The span the calendar covers by default: the feeds report 2020 and 2021.
-CALENDAR_START = dt.date(2020, 1, 1)
-CALENDAR_END = dt.date(2021, 12, 31)
+# The calendar starts here by default: some feeds compare with the years from 2015 on.
+CALENDAR_START = dt.date(2015, 1, 1)
 
 STATE_COLUMNS = ["state_key", "state_code", "state_name", "created_datetime"]
 
@@ -65,9 +64,13 @@ def calendar_dimension(
     spark: SparkSession,
     now: dt.datetime,
     start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """One row per day with its ``yyyyMMdd`` key, month, year and Sunday-to-Saturday week."""
+    """One row per day with its ``yyyyMMdd`` key, month, year and Sunday-to-Saturday week.
+
+    ``end`` is the last day of the run clock's year unless it is given.
+    """
+    end = end or dt.date(now.year, 12, 31)
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("calendar_date")
     )

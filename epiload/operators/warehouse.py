@@ -2,13 +2,16 @@
 
 Layout under one root folder::
 
-    tables/<table>/load-<id>/part-*.parquet    rows of one load attempt
-    audit/load-<id>.json                       one audit row per published load
-
-A load writes its rows first, into its own ``load-<id>`` folder, and appends its
-audit row last.  Readers only ever see loads that have an audit row, so a load
-that stops between the two writes is invisible; a retry takes the same id and
-overwrites the unaudited folder.  Incremental tables are the union of all their
+    tables/<table>/load-<id>-<attempt>/part-*.parquet    rows of one load attempt
+    audit/load-<table>-<id>.json                         one audit row per published load
+    outcomes/<table>-<attempt>.json                      what became of each load attempt
+
+A load writes its rows first, into a folder of its own, and appends its audit
+row, which names that folder, last.  Readers only ever see loads that have an
+audit row, so a load that stops between the two writes is invisible, and its
+retry takes the same id.  Ids count the loads of one table, and an audit file is
+never replaced: of two processes that publish the same id, the later one fails
+and leaves the other's load as it is.  Incremental tables are the union of all their
 audited loads; a full-refresh table is its newest audited load, so a failed
 refresh leaves the previous contents in place.
 
@@ -41,9 +44,12 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("run_date", T.DateType(), True),
         T.StructField("mode", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
+        T.StructField("path", T.StringType(), True),
     ]
 )
 
+OUTCOME_SCHEMA = "table_name string, status string, load_id bigint, rows_loaded bigint, dropped map<string,bigint>, violations map<string,bigint>, error string"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -59,15 +65,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def move_folder(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a folder this process wrote into its published place (a rename on the shared file system)."""
-    fs, hsrc = _fs(spark, src)
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def rename_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a file of this process to ``dst``; fails if ``dst`` exists."""
+    jvm = spark.sparkContext._jvm
+    _, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
-    fs.mkdirs(hdst.getParent())
-    if fs.exists(hdst):
-        fs.delete(hdst, True)
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not move {src} to {dst}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hdst.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(hsrc, hdst, no_overwrite)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -97,6 +112,7 @@ class AuditRow:
     run_date: dt.date | None
     mode: str
     row_count: int
+    path: str | None = None
 
 
 class Warehouse:
@@ -106,15 +122,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.RLock()
-        self._next_id: int | None = None
+        self._next_ids: dict[str, int] = {}
         self._audit_rows: list[AuditRow] | None = None
 
     # ----- paths -------------------------------------------------------
-    def load_path(self, table: str, load_id: int) -> str:
-        return f"{self.root}/tables/{table}/load-{load_id:010d}"
+    def new_load_path(self, table: str, load_id: int) -> str:
+        """A folder for one attempt of a load, different each time."""
+        return f"{self.root}/tables/{table}/load-{load_id:010d}-{uuid.uuid4().hex[:12]}"
 
-    def audit_path(self, load_id: int) -> str:
-        return f"{self.root}/audit/load-{load_id:010d}.json"
+    def audit_path(self, table: str, load_id: int) -> str:
+        return f"{self.root}/audit/load-{table.lower()}-{load_id:010d}.json"
 
     def dimension_path(self, name: str) -> str:
         return f"{self.root}/dimensions/{name}"
@@ -130,26 +147,24 @@ class Warehouse:
         """The audit rows, read once per process and then kept current with this process's appends.
 
         The audit holds one small row per load, so this is metadata; keeping it
-        in memory saves a job per load.  It assumes one writer per table, the
-        same assumption the load ids rely on.
+        in memory saves a job per load.
         """
         with self._lock:
             if self._audit_rows is None:
                 self._audit_rows = [AuditRow(*r) for r in self.audit().collect()]
             return list(self._audit_rows)
 
-    def next_load_id(self) -> int:
-        """Allocate the next load id: one above the highest audited id, counted per process.
+    def next_load_id(self, table: str) -> int:
+        """Allocate the table's next load id: one above its highest audited id, counted per process.
 
         A retry after a stopped load therefore gets the stopped load's id back.
         """
         with self._lock:
-            if self._next_id is None:
-                ids = [r.load_id for r in self.audit_rows()]
-                self._next_id = max(ids, default=0) + 1
-            nid = self._next_id
-            self._next_id += 1
-            return nid
+            key = table.lower()
+            if key not in self._next_ids:
+                self._next_ids[key] = max((r.load_id for r in self.audit_rows() if r.table_name.lower() == key), default=0) + 1
+            self._next_ids[key] += 1
+            return self._next_ids[key] - 1
 
     def append_audit(self, row: AuditRow) -> None:
         """Publish a load by appending its audit row: write a temporary file, then rename it into place."""
@@ -160,16 +175,12 @@ class Warehouse:
             "run_date": row.run_date.isoformat() if row.run_date else None,
             "mode": row.mode,
             "row_count": row.row_count,
+            "path": row.path,
         }
-        final = self.audit_path(row.load_id)
+        final = self.audit_path(row.table_name, row.load_id)
         temp = f"{self.root}/audit/_tmp-{uuid.uuid4().hex}.json"
         write_text(self.spark, temp, json.dumps(record) + "\n")
-        fs, htemp = _fs(self.spark, temp)
-        _, hfinal = _fs(self.spark, final)
-        if fs.exists(hfinal):
-            fs.delete(hfinal, False)
-        if not fs.rename(htemp, hfinal):
-            raise OSError(f"could not publish audit row {final}")
+        rename_new(self.spark, temp, final)
         with self._lock:
             if self._audit_rows is not None:
                 self._audit_rows.append(row)
@@ -189,25 +200,30 @@ class Warehouse:
         seeded = []
         for t in tables:
             if t.lower() not in known:
-                self.append_audit(AuditRow(self.next_load_id(), t, SEED_WATERMARK, None, "seed", 0))
+                self.append_audit(AuditRow(self.next_load_id(t), t, SEED_WATERMARK, None, "seed", 0))
                 seeded.append(t)
         return seeded
 
     # ----- readers -----------------------------------------------------
-    def published_loads(self, table: str) -> list[tuple[int, str]]:
+    def record_outcome(self, table: str, outcome: dict) -> None:
+        """Keep what became of a load attempt: rows loaded and dropped, limit violations, the whole error text."""
+        write_text(self.spark, f"{self.root}/outcomes/{table}-{uuid.uuid4().hex}.json", json.dumps({"table_name": table} | outcome) + "\n")
+
+    def outcomes(self) -> DataFrame:
+        if not exists(self.spark, f"{self.root}/outcomes"):
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        return self.spark.read.schema(OUTCOME_SCHEMA).json(f"{self.root}/outcomes")
+
+    def published_loads(self, table: str) -> list[tuple[int, str, str]]:
         rows = [r for r in self.audit_rows() if r.table_name.lower() == table.lower()
                 and r.mode in ("append", "replace")]
-        return sorted((int(r.load_id), r.mode) for r in rows)
+        return sorted((int(r.load_id), r.mode, r.path) for r in rows)
 
     def read_table(self, table: str, schema: T.StructType) -> DataFrame:
         """The table as readers see it: audited loads only."""
         loads = self.published_loads(table)
-        replaces = [lid for lid, m in loads if m == "replace"]
-        if replaces:
-            paths = [self.load_path(table, max(replaces))]
-            paths += [self.load_path(table, lid) for lid, m in loads if m == "append" and lid > max(replaces)]
-        else:
-            paths = [self.load_path(table, lid) for lid, _ in loads]
+        newest = max((lid for lid, mode, _ in loads if mode == "replace"), default=0)
+        paths = [path for lid, _, path in loads if lid >= newest]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

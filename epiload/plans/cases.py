@@ -152,7 +152,7 @@ def approx_distinct_case_profiles(spark: SparkSession, raw_root: str) -> DataFra
     month = month_text(parse_date_strict("cdc_report_dt", "yyyy/M/d"))
     return cases.groupBy(month.alias("report_month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct(*CASE_COLUMNS), 0.01).cast("bigint").alias("profiles"),
+        F.approx_count_distinct(F.to_json(F.struct(*CASE_COLUMNS)), 0.01).cast("bigint").alias("profiles"),
     )
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epiload.operators.dimensions import calendar_dimension, state_dimension, state_dimension_conflicts
-from epiload.operators.warehouse import Warehouse
+from epiload.operators.warehouse import Warehouse, exists
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import build_feed
 from epiload.plans.loads import (
     DEFAULT_CLOCK,
+    grow_dimension,
     load_in_slices,
     open_run,
     refresh_all,
@@ -43,21 +44,21 @@ from epiload.sources.tables import read_raw
 
 def build_state_dimension(spark: SparkSession, raw_root: str, out_dir: str | None = None,
                           now: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Build and write the state dimension; the build is rejected if a code or name would repeat."""
-    dim = state_dimension(read_raw(spark, raw_root, "jurisdictions"), now)
+    """Build the state dimension, or add new states to the one at ``out_dir``; the build is rejected if a code or name would repeat."""
+    out = out_dir or new_work_dir(spark, "states")
+    existing = spark.read.parquet(out) if exists(spark, out) else None
+    dim = state_dimension(read_raw(spark, raw_root, "jurisdictions"), now, existing)
     conflicts = state_dimension_conflicts(dim).limit(1).collect()
     if conflicts:
         raise ValueError(f"state dimension rejected: repeated {conflicts[0]['column_name']} {conflicts[0]['value']!r}")
-    out = out_dir or new_work_dir(spark, "states")
-    dim.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return grow_dimension(spark, out, "state_key", lambda _: dim)
 
 
 def build_calendar_dimension(spark: SparkSession, raw_root: str, out_dir: str | None = None,
                              now: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """Build and write the calendar dimension: one row per day of 2020-2021 with its week."""
     out = out_dir or new_work_dir(spark, "calendar")
-    calendar_dimension(spark, now).write.mode("overwrite").parquet(out)
+    calendar_dimension(spark, now, dt.date(2020, 1, 1), dt.date(2021, 12, 31)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

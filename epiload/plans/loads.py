@@ -11,6 +11,7 @@ nothing; an incremental load that finds no new row publishes nothing either.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -20,9 +21,9 @@ from pyspark.sql import types as T
 
 from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
-from epiload.operators.dimensions import calendar_dimension, state_dimension
+from epiload.operators.dimensions import CALENDAR_START, calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
-from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, move_folder, remove_own_folder
+from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, exists, remove_own_folder
 from epiload.plans.feeds import WM, published, stage_feed, violating_rows, violation_metrics
 from epiload.plans.specs import FeedSpec
 from epiload.session import new_work_dir
@@ -78,20 +79,46 @@ def open_run(
     warehouse_root: str | None = None,
     now: dt.datetime = DEFAULT_CLOCK,
     write_dimensions: bool = True,
+    calendar_start: dt.date = CALENDAR_START,
+    calendar_end: dt.date | None = None,
 ) -> Run:
-    """Open a warehouse (a fresh one under the shared folder by default) and build its dimensions."""
+    """Open a warehouse (a fresh one under the shared folder by default) and bring its dimensions up to date.
+
+    Stored dimensions only grow: states and days keep the keys that published
+    facts refer to.
+    """
     root = warehouse_root or new_work_dir(spark, "warehouse")
     wh = Warehouse(spark, root)
-    states = state_dimension(read_raw(spark, raw_root, "jurisdictions"), now)
-    calendar = calendar_dimension(spark, now)
+    jurisdictions = read_raw(spark, raw_root, "jurisdictions")
+    calendar = calendar_dimension(spark, now, calendar_start, calendar_end)
     if write_dimensions:
-        states.write.mode("overwrite").parquet(wh.dimension_path("states"))
-        calendar.write.mode("overwrite").parquet(wh.dimension_path("calendar"))
-        states = spark.read.parquet(wh.dimension_path("states"))
-        calendar = spark.read.parquet(wh.dimension_path("calendar"))
+        states = grow_dimension(spark, wh.dimension_path("states"), "state_key", lambda old: state_dimension(jurisdictions, now, old))
+        calendar = grow_dimension(spark, wh.dimension_path("calendar"), "calendar_key", lambda _: calendar)
+    else:
+        states = state_dimension(jurisdictions, now)
     return Run(spark, wh, Dimensions(states, calendar), now)
 
 
+def grow_dimension(spark: SparkSession, path: str, key: str, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Add the rows of ``build(stored rows)`` whose key is new to the dimension stored at ``path``."""
+    if not exists(spark, path):
+        build(None).write.parquet(path)
+    else:
+        stored = spark.read.parquet(path)
+        new = build(stored).join(stored.select(key), key, "left_anti").select(*stored.columns)
+        if not new.isEmpty():
+            new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def record(run: Run, report: LoadReport) -> LoadReport:
+    """Keep the report with the warehouse and return it."""
+    run.warehouse.record_outcome(report.table_name, {
+        "status": report.status, "load_id": report.load_id, "rows_loaded": report.rows_loaded,
+        "dropped": report.dropped, "violations": report.violations, "error": report.error})
+    return report
+
+
 def run_feed_load(
     run: Run,
     spec: FeedSpec,
@@ -122,9 +149,9 @@ def run_feed_load(
     obs = Observation(f"load_{spec.table}_{id(staged)}")
     observed = staged.observe(obs, *metrics)
 
-    lid = load_id if load_id is not None else wh.next_load_id()
-    path = wh.load_path(spec.table, lid)
-    published(spec, observed).write.mode("overwrite").parquet(path)
+    lid = load_id if load_id is not None else wh.next_load_id(spec.table)
+    path = wh.new_load_path(spec.table, lid)
+    published(spec, observed).write.parquet(path)
     m = obs.get
     dropped = _lookup_drops(lookups)
     violations = {k[3:]: int(v) for k, v in m.items() if k.startswith("v::") and v}
@@ -133,16 +160,16 @@ def run_feed_load(
             f"{wh.root}/quarantine/{spec.table}/load-{lid:010d}"
         )
         remove_own_folder(run.spark, path)
-        return LoadReport(spec.table, spec.mode, "failed", 0, prior, lid, dropped, violations)
+        return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, lid, dropped, violations))
     rows = int(m["rows"])
     if spec.incremental and rows == 0:
         remove_own_folder(run.spark, path)
-        return LoadReport(spec.table, spec.mode, "unchanged", 0, prior, None, dropped)
+        return record(run, LoadReport(spec.table, spec.mode, "unchanged", 0, prior, None, dropped))
     new_wm = m.get("wm") if spec.incremental else None
     if not publish:
         return LoadReport(spec.table, spec.mode, "written", rows, prior, lid, dropped)
-    wh.append_audit(AuditRow(lid, spec.table, new_wm, run.run_date, spec.mode, rows))
-    return LoadReport(spec.table, spec.mode, "loaded", rows, new_wm, lid, dropped)
+    wh.append_audit(AuditRow(lid, spec.table, new_wm, run.run_date, spec.mode, rows, path))
+    return record(run, LoadReport(spec.table, spec.mode, "loaded", rows, new_wm, lid, dropped))
 
 
 def spread_small_input(raw: DataFrame) -> DataFrame:
@@ -170,12 +197,7 @@ def _lookup_drops(lookups: dict) -> dict:
 
 def load_table_feed(run: Run, spec: FeedSpec, raw_root: str) -> LoadReport:
     """Load a feed whose raw rows are a raw table under ``raw_root``."""
-    try:
-        raw = read_raw(run.spark, raw_root, spec.raw_table)
-    except Exception as exc:  # a missing delivery leaves the table unchanged
-        prior = (run.warehouse.watermark(spec.table) or SEED_WATERMARK) if spec.incremental else None
-        return LoadReport(spec.table, spec.mode, "missing", 0, prior, error=str(exc)[:500])
-    return run_feed_load(run, spec, raw)
+    return run_feed_load(run, spec, read_raw(run.spark, raw_root, spec.raw_table))
 
 
 def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int = 8) -> list[LoadReport]:
@@ -191,60 +213,63 @@ def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int
             return load_table_feed(run, spec, raw_root)
         except Exception as exc:
             prior = (run.warehouse.watermark(spec.table) or SEED_WATERMARK) if spec.incremental else None
-            return LoadReport(spec.table, spec.mode, "failed", 0, prior, error=str(exc)[:500])
+            return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, error=str(exc)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, specs))
 
 
-# Above this many staged files (tasks x slices) the staged rows are range-partitioned by slice first.
-MAX_STAGED_FILES = 10_000
-
-
 def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.date, LoadReport]]:
     """Load an incremental feed one publication slice at a time, oldest first, each its own audited load.
 
     Every slice is one value of the feed's watermark date.  Instead of one full
     job per slice, the rows are staged once: a single job writes the typed rows
     partitioned by slice, a single aggregation counts rows and limit violations
-    per slice.  Publishing a slice then only moves its staged folder into place
-    and appends its audit row.  The incremental rule still holds per slice: a
-    slice loads only if its date is after the watermark stored by the slices
-    before it, and a slice that breaks a declared limit publishes nothing.
+    per slice.  Publishing a slice then only appends the audit row that names its
+    staged folder.  The incremental rule still holds per slice: a slice loads
+    only if its date is after the watermark stored by the slices before it.  A
+    slice that breaks a declared limit publishes nothing, its bad rows go to
+    quarantine, and the later slices wait: they load, in order, by a call that
+    brings the corrected slice.
     """
     wh = run.warehouse
     start = wh.watermark(spec.table) or SEED_WATERMARK
     staged = stage_feed(spec, raw, run.dims, start, run.now)
-    stage_dir = f"{wh.root}/staging/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
+    stage_dir = f"{wh.root}/tables/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
     stats = staged.groupBy(F.col(WM).alias("slice")).agg(F.count(F.lit(1)).alias("rows"), *violation_metrics(spec))
     by_slice = {r["slice"]: r.asDict() for r in stats.collect()}
     rows = staged.select(*spec.target_columns(), F.col(WM).alias("__slice"))
-    if rows.rdd.getNumPartitions() * max(1, len(by_slice)) > MAX_STAGED_FILES:
-        # Every task would write one file per slice it holds.  Range-partition by slice, with a row
-        # hash as second key so a large slice still spreads over several tasks: each task then
-        # writes files for only one or two slices.
-        spread = F.xxhash64(*[F.col(c) for c in spec.target_columns()])
-        rows = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, F.col("__slice"), spread)
+    # Range-partitioned by slice, each task writes files for few slices; a row hash as second key
+    # spreads a large slice over several tasks.
+    spread = F.xxhash64(*[F.col(c) for c in spec.target_columns()])
+    rows = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, F.col("__slice"), spread)
     rows.write.partitionBy("__slice").parquet(stage_dir)
     day_of = parse_date_strict(na_to_null(spec.watermark_source), spec.watermark_fmt)
     for r in raw.select(day_of.alias("slice")).where(F.col("slice") > F.lit(start)).distinct().collect():
         by_slice.setdefault(r["slice"], {"rows": 0})
-    results = []
+    results: list[tuple[dt.date, LoadReport]] = []
+    stopped = False
     for day in sorted(by_slice):
         r = by_slice[day]
         violations = {k[3:]: int(v) for k, v in r.items() if k.startswith("v::") and v}
         stored = wh.watermark(spec.table) or SEED_WATERMARK
-        if violations:
-            results.append((day, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations)))
+        if stopped:
+            results.append((day, LoadReport(spec.table, spec.mode, "waiting", 0, stored)))
+            continue
+        if violations and day > stored:
+            stopped = True
+            violating_rows(spec, staged.where(F.col(WM) == F.lit(day))).write.parquet(
+                f"{wh.root}/quarantine/{spec.table}/{stage_dir.rsplit('/', 1)[-1]}")
+            results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations))))
             continue
         if day is None or day <= stored or not r["rows"]:
             results.append((day, LoadReport(spec.table, spec.mode, "unchanged", 0, stored)))
             continue
-        lid = wh.next_load_id()
-        move_folder(run.spark, f"{stage_dir}/__slice={day.isoformat()}", wh.load_path(spec.table, lid))
-        wh.append_audit(AuditRow(lid, spec.table, day, run.run_date, spec.mode, int(r["rows"])))
+        lid = wh.next_load_id(spec.table)
+        wh.append_audit(AuditRow(lid, spec.table, day, run.run_date, spec.mode, int(r["rows"]), f"{stage_dir}/__slice={day.isoformat()}"))
         results.append((day, LoadReport(spec.table, spec.mode, "loaded", int(r["rows"]), day, lid)))
-    remove_own_folder(run.spark, stage_dir)
+    if not any(rep.status == "loaded" for _, rep in results):
+        remove_own_folder(run.spark, stage_dir)
     return results
 
 

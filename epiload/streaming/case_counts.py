@@ -10,18 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiload.plans.cases import counts_by_report_date
 from epiload.functions.missing import nulls_for_missing
+from epiload.operators.warehouse import is_folder
+from epiload.plans.cases import counts_by_report_date
 from epiload.session import new_work_dir
 
 
 def table_stream(spark: SparkSession, raw_root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read raw table ``table`` (``<table>.parquet`` under ``raw_root``) as a file stream."""
-    schema = spark.read.parquet(f"{raw_root.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Read raw table ``table`` (``<table>.parquet`` under ``raw_root``, a file or a folder of files) as a file stream."""
+    path = f"{raw_root.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    folder = is_folder(spark, path)
+    if not folder:  # a file stream watches folders
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(raw_root)
+    return reader.parquet(path if folder else raw_root)
 
 
 def running_case_counts(records: DataFrame, out_dir: str, checkpoint: str) -> None:

@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.loads import DEFAULT_CLOCK, LoadReport, Run, load_in_slices, open_run, run_feed_load
 from epiload.plans.specs import FeedSpec
-from epiload.sources.csv import csv_scan
+from epiload.sources.csv import csv_files, csv_scan
 
 
 def apply_deliveries(run: Run, spec: FeedSpec, batch: DataFrame) -> list[LoadReport]:
     """Apply the deliveries of one micro-batch: incremental feeds oldest first, one audited load
-    per publication; a full-refresh feed replaces its table with the batch's rows."""
-    if spec.incremental:
-        return [rep for _, rep in load_in_slices(run, spec, batch)]
-    return [run_feed_load(run, spec, batch)]
+    per publication; a full-refresh feed replaces its table with the batch's rows.
+
+    A delivery that breaks a limit raises an error, so the stream does not count
+    its files as done; they load when the delivery is corrected in place.
+    """
+    reports = [rep for _, rep in load_in_slices(run, spec, batch)] if spec.incremental else [run_feed_load(run, spec, batch)]
+    failed = [rep for rep in reports if rep.status == "failed"]
+    if failed:
+        raise ValueError(f"{spec.table}: a delivery breaks declared limits: {failed[0].violations}")
+    return reports
 
 
 def feed_spec(table: str) -> FeedSpec:
@@ -53,6 +59,9 @@ def load_delivery_stream(
     if spec.incremental:
         run.warehouse.seed_watermarks([spec.table])
     if fmt == "csv":
+        headers = csv_files(spark, landing_dir)
+        if len(headers) > 1:  # the stream reads columns by position
+            raise ValueError(f"{landing_dir}: files with different headers: {sorted(headers)}")
         schema = csv_scan(spark, landing_dir, spec.multiline).schema
         reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", spec.multiline)
                   .option("escape", '"').option("ignoreLeadingWhiteSpace", False)

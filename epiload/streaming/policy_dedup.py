@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiload.plans.policies import ORDER_COLUMNS
-from epiload.session import new_work_dir
+from epiload.session import RECOMMENDED_CONF, new_work_dir
 from epiload.streaming.case_counts import table_stream
 
 
 def dedup_orders(orders: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Append every order not seen before to ``out_dir`` until the input is drained."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = orders.sparkSession.conf.get(provider)
+    orders.sparkSession.conf.set(provider, RECOMMENDED_CONF[provider])  # keeps the orders seen on disk
     q = (
         orders.select(ORDER_COLUMNS).dropDuplicates(ORDER_COLUMNS)
         .writeStream.outputMode("append")
@@ -27,6 +30,7 @@ def dedup_orders(orders: DataFrame, out_dir: str, checkpoint: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
+    orders.sparkSession.conf.set(provider, before)  # a stream keeps the settings it started with
     q.awaitTermination()
 
 

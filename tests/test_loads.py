@@ -175,10 +175,7 @@ def test_csv_delivery_stream_replaces_and_restart_adds_nothing(spark, work_dir):
     assert again.warehouse.read_table(spec.table, spec.target_schema()).count() == 2
 
 
-def test_slices_range_partitioned_when_many_files(spark, run, work_dir, monkeypatch):
-    import epiload.plans.loads as loads
-
-    monkeypatch.setattr(loads, "MAX_STAGED_FILES", 1)
+def test_many_slices(spark, run):
     rows = [_row(f"{m}/{d}/2020", fips=str(1000 + d)) for m in (4, 5, 6) for d in (1, 8, 15, 22)]
     done = load_in_slices(run, COUNTY_DEATHS, _county_rows(spark, rows))
     assert [r.rows_loaded for _, r in done] == [1] * 12
