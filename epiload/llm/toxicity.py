@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +31,9 @@ REMEMBERED = 500_000
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
-def _prefixes(word: bytes) -> list[tuple[bytes]]:
-    return [(word[:n],) for n in PREFIXES if n < len(word)]
+def _prefixes(word: bytes) -> list[bytes]:
+    """Beginnings of a word, marked by a star, which no word contains."""
+    return [word[:n] + b"*" for n in PREFIXES if n < len(word)]
 
 
 class Weights(dict):
@@ -45,40 +46,53 @@ class Weights(dict):
         return weight
 
 
-def _features(sentence: str) -> set:
-    own = set(words(sentence))
-    return own.union(*map(_prefixes, own))
+def _features(sentence: str) -> dict[bytes, None]:
+    own = dict.fromkeys(words(sentence))
+    return own | dict.fromkeys(p for w in own for p in _prefixes(w))
 
 
 def fit(texts: list[str], toxic: list[int], iterations: int = 200) -> tuple[Weights, float]:
     """Weights of words and of the empty sentence, by gradient descent on the noisy-or likelihood."""
     labels = np.array(toxic, float)
-    bags = [[_features(s) for s in _SENTENCE_END.split(t.lower())] for t in texts]
-    seen = [Counter(), Counter()]
-    for bag, label in zip(bags, toxic):
-        seen[int(label)].update(set().union(*bag))
-    positives, negatives = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
-    total = seen[0] + seen[1]
-    spread = {f: abs(seen[1][f] / positives - seen[0][f] / negatives) / math.sqrt(n / len(texts)) for f, n in total.items() if n > 2}
-    number = {f: i for i, f in enumerate(sorted(spread, key=lambda f: (-spread[f], repr(f)))[:FEATURES])}
-
-    document = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    pairs = [(s, number[f]) for s, sentence in enumerate(s for b in bags for s in b) for f in sentence if f in number]
-    at, feature = np.array(pairs, np.int64).reshape(-1, 2).T
+    ids: dict[bytes, int] = {}
+    flat, sizes, sentences = array("i"), array("i"), []
+    for text in texts:  # numbers instead of words keep the training rows small
+        before = len(sizes)
+        for sentence in _SENTENCE_END.split(text.lower()):
+            own = _features(sentence)
+            flat.extend([ids.setdefault(f, len(ids)) for f in own])
+            sizes.append(len(own))
+        sentences.append(len(sizes) - before)
+    feature, size = np.array(flat, np.int32), np.array(sizes, np.int64)
+    document = np.repeat(np.arange(len(texts)), sentences)
+    seen = np.zeros((2, len(ids)))
+    bounds = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(sentences)]).astype(int)].astype(int)
+    for label, start, end in zip(toxic, bounds, bounds[1:]):
+        seen[int(label), np.unique(feature[start:end])] += 1
+    total = seen.sum(0)
+    spread = np.abs(seen[1] / max(1.0, labels.sum()) - seen[0] / max(1.0, (1 - labels).sum())) / np.sqrt(np.maximum(total, 1))
+    chosen = np.argsort(np.where(total > 2, -spread, 1), kind="stable")[:min(FEATURES, int((total > 2).sum()))]
+    place = np.full(len(ids), -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    at, feature = np.repeat(np.arange(len(size), dtype=np.int32), size), place[feature]
+    at, feature = at[feature >= 0], feature[feature >= 0]
+    number = {f: int(place[i]) for f, i in ids.items() if place[i] >= 0}
+    del ids, flat
+
     prior = min(max(labels.mean() if len(labels) else 0.0, 1e-3), 1 - 1e-3)
-    w, bias = np.zeros(len(number)), math.log(prior / (1 - prior)) - math.log(max(1.0, len(document) / max(1, len(bags))))
+    w, bias = np.zeros(len(number)), math.log(prior / (1 - prior)) - math.log(max(1.0, len(document) / max(1, len(texts))))
     step, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for i in range(1, iterations + 1 if number else 0):
         z = np.bincount(at, w[feature], len(document)) + bias
         p = 1 / (1 + np.exp(-z))
-        clean = np.exp(-np.bincount(document, np.logaddexp(0, z), len(bags)))  # probability that no sentence offends
+        clean = np.exp(-np.bincount(document, np.logaddexp(0, z), len(texts)))  # probability that no sentence offends
         error = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)[document] * p
-        slope = np.append(np.bincount(feature, error[at], len(w)) + 0.05 * w, error.sum()) / len(bags)
+        slope = np.append(np.bincount(feature, error[at], len(w)) + 0.05 * w, error.sum()) / len(texts)
         step, square = 0.9 * step + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (step / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
     weights = Weights({f: float(w[i]) for f, i in number.items()})
-    for f in [f for f in number if isinstance(f, bytes)]:  # a known word carries its prefix's weight
+    for f in [f for f in number if f[-1:] != b"*"]:  # a known word carries its prefix's weight
         weights[f] += sum(weights.get(p, 0.0) for p in _prefixes(f))
     return weights, float(bias)
 
