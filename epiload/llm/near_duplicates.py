@@ -237,10 +237,11 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> Da
     """The documents with their own columns, without all but the first of each group of near duplicates."""
     found = near_duplicates(documents).where("n_links > 0")
     is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    later = stored(found.where(~is_first).select("id", "text_hash").distinct(), "near")
-    repeated = stored(found.where(is_first).groupBy("id", "text_hash").agg(F.count("*").alias("n")).where("n > 1"), "near")
+    copied = stored(found.groupBy("id", "text_hash").agg(F.count("*").alias("n"), F.bool_or(is_first).alias("is_first")), "near")
+    gone = copied.where("not is_first or n > 1").select("id", "text_hash")
+    repeated = copied.where("is_first and n > 1").select("id", "text_hash")
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own_hash"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
     once = (split_by_filter(rows, "own_hash", repeated, "text_hash")[0].join(repeated, same, "left_semi")
             .groupBy("row.doc_id", "own_hash").agg(F.min("row").alias("row")))
-    return without(without(documents, later), repeated.select("id", "text_hash")).unionByName(once.select("row.*"))
+    return without(documents, gone).unionByName(once.select("row.*"))
