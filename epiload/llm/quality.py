@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiload.llm.tables import stored
+from epiload.llm.tables import split_by_filter, stored
 
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
@@ -66,8 +66,8 @@ def measured(documents: DataFrame, text_column: str = "text", stratum_column: st
     split = (documents.select(F.struct("*").alias("row"))
              .select("row", text.alias("text"), F.array_remove(F.split(text, SPACE), "").alias("words"),
                      F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines")))
-    counted = split.select(
-        "row",
+    # Filters stay above a generator; moved below, they would repeat the measures.
+    counted = split.select("row", F.inline(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -75,7 +75,7 @@ def measured(documents: DataFrame, text_column: str = "text", stratum_column: st
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
-        F.size(F.array_distinct("words")).alias("n_distinct"))
+        F.size(F.array_distinct("words")).alias("n_distinct")))))
     per = lambda n, of: F.coalesce(F.try_divide(F.col(n), F.col(of)), F.lit(0.0))
     shares = {
         "symbol_share": per("n_symbols", "word_chars"),
@@ -129,13 +129,19 @@ def judge(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     with too few good labels loses only what fails the base rule.  Documents
     whose labels disagree count as not good.  Repeated rows are judged each, and
     columns of any name survive inside ``row``.
+
+    Labelled documents are measured first, for the cutoffs, then all documents
+    in one pass that stores and shuffles no text.
     """
-    rows = stored(measured(documents, text_column, stratum_column), "quality")
     good = labels.groupBy(F.col(id_column).alias("label_id")).agg(F.min("quality").alias("quality")).where("quality = 1")
-    sample = rows.where("not base_failed").select(F.col(f"row.{id_column}").alias("label_id"), "stratum", "severity").join(good, "label_id", "left_semi")
-    steps = stored(certified_steps(sample), "quality")
+    good = stored(good.select("label_id", F.xxhash64("label_id").alias("label_hash")), "quality")
+    texts = documents.select(F.col(id_column).alias("label_id"), F.col(text_column).alias("text"), F.col(stratum_column).alias("stratum"))
+    labelled = split_by_filter(texts.withColumn("own_hash", F.xxhash64("label_id")), "own_hash", good, "label_hash")[0]
+    sample = stored(measured(labelled, "text", "stratum").select("row.label_id", "stratum", "severity", "base_failed"), "quality")
+    steps = stored(certified_steps(sample.where("not base_failed").join(good, "label_id", "left_semi")), "quality")
     kept = ~F.col("base_failed") & (F.col("severity") < F.coalesce("reject_from", F.lit(STEPS + 1)))
-    return rows.join(steps, "stratum", "left").select("row", *MEASURES, "base_failed", kept.alias("kept"))
+    return (measured(documents, text_column, stratum_column).join(steps, "stratum", "left")
+            .select("row", *MEASURES, "base_failed", kept.alias("kept")))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
