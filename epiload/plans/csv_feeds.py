@@ -3,8 +3,8 @@
 Source names are the CSV headers exactly as delivered (spaces, dots and commas
 included; headers are addressed by name, never by position).  Target names,
 types and declared lengths are those of the warehouse tables, misspellings kept.
-The eight feeds that also have raw tables are in ``feed_specs``; their CSV
-layouts are the same specs read through ``csv_scan``.
+The eight feeds in ``feed_specs`` are named by the columns of their raw tables.
+``sources.deliveries`` reads the delivered rows of both.
 """
 
 from __future__ import annotations
@@ -221,6 +221,7 @@ CSV_FEEDS: dict[str, FeedSpec] = {s.table: s for s in (
     ),
     FeedSpec(
         table="covid_deaths_by_condition_by_agegroup_by_state",
+        raw_table="condition_deaths",
         file_name="Conditionscontributingtodeathsinvolvingcoronavirusdisease2019COVID19byagegroupandstateUnitedStates.csv",
         mode="append", watermark_source="Data as of", watermark_fmt="M/d/yyyy",
         description="COVID-19 deaths by contributing condition, age group and state.",
@@ -323,6 +324,7 @@ CSV_FEEDS: dict[str, FeedSpec] = {s.table: s for s in (
     ),
     FeedSpec(
         table="excess_deaths_associated_with_covid",
+        raw_table="excess_deaths",
         file_name="ExcessDeathsAssociatedwithCOVID19.csv",
         mode="append", watermark_source="Week Ending Date", watermark_fmt="yyyy-M-d",
         description="Weekly observed, expected and excess deaths by state.",

@@ -31,6 +31,7 @@ from epiload.plans.specs import Col, FeedSpec
 
 WM = "__wm"
 RAW_PREFIX = "__raw__"
+UNREADABLE = "unreadable_watermark"
 CONVERTED_KINDS = ("int", "bigint", "double", "date", "timestamp")
 
 
@@ -79,14 +80,13 @@ def stage_feed(
     ``since`` is the stored watermark (seed date when None) for incremental
     feeds and ignored for full refreshes.  ``observe_lookups`` (optional) is
     filled with one Observation per lookup so a caller can report how many
-    rows each lookup dropped.
+    rows each lookup dropped, and one of the watermark texts that are no date.
     """
-    sources = sorted({c.source for c in spec.columns if c.source is not None}
-                     | ({spec.watermark_source} if spec.watermark_source else set()))
-    df = raw.select([na_to_null(_src(s)).alias(s) for s in sources])
+    df = raw.select([na_to_null(_src(s)).alias(s) for s in spec.sources()])
 
     if spec.incremental and spec.watermark_source:
         df = df.withColumn(WM, parse_date_strict(_src(spec.watermark_source), spec.watermark_fmt))
+        df = _observe(df, observe_lookups, UNREADABLE, _src(spec.watermark_source).isNotNull() & F.col(WM).isNull())
         df = df.where(F.col(WM) > F.lit(since or SEED_WATERMARK))
     df = _observe(df, observe_lookups, "after_watermark")
 
@@ -114,14 +114,14 @@ def stage_feed(
     return df.select(out)
 
 
-def _observe(df: DataFrame, sink: dict | None, name: str) -> DataFrame:
+def _observe(df: DataFrame, sink: dict | None, name: str, counted: Column | None = None) -> DataFrame:
     if sink is None:
         return df
     from pyspark.sql import Observation
 
     obs = Observation(f"{name}_{id(sink)}_{len(sink)}")
     sink[name] = obs
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    return df.observe(obs, F.count_if(F.lit(True) if counted is None else counted).alias("rows"))
 
 
 def published(spec: FeedSpec, staged: DataFrame) -> DataFrame:
@@ -187,6 +187,14 @@ def violations_by_rule(spec: FeedSpec, staged: DataFrame) -> DataFrame:
     )
 
 
+def breaks_a_limit(spec: FeedSpec) -> Column:
+    """Whether a staged row breaks any declared limit."""
+    broken = F.lit(False)
+    for _, _, p in violation_rules(spec):
+        broken = broken | F.coalesce(p, F.lit(False))
+    return broken
+
+
 def violating_rows(spec: FeedSpec, staged: DataFrame) -> DataFrame:
     """The staged rows that break a limit, one row per (row, rule), for quarantine.
 
@@ -196,10 +204,7 @@ def violating_rows(spec: FeedSpec, staged: DataFrame) -> DataFrame:
     rules = violation_rules(spec)
     if not rules:
         return staged.sparkSession.createDataFrame([], "feed string, column_name string, rule string, row string")
-    any_broken = F.lit(False)
-    for _, _, p in rules:
-        any_broken = any_broken | F.coalesce(p, F.lit(False))
-    tagged = staged.where(any_broken).select(
+    tagged = staged.where(breaks_a_limit(spec)).select(
         F.to_json(F.struct(*[F.col(c) for c in spec.target_columns()])).alias("row"),
         F.array(*[F.when(p, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
                   for col, rule, p in rules]).alias("hits"),

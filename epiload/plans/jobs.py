@@ -8,16 +8,21 @@ and watermark are always published together.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiload.operators.dimensions import calendar_dimension, state_dimension, state_dimension_conflicts
 from epiload.operators.warehouse import Warehouse, exists
+from epiload.plans.csv_feeds import CSV_FEEDS
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import build_feed
 from epiload.plans.loads import (
     DEFAULT_CLOCK,
+    LoadReport,
+    Run,
     grow_dimension,
     load_in_slices,
     open_run,
@@ -25,6 +30,7 @@ from epiload.plans.loads import (
     reports_frame,
     run_feed_load,
 )
+from epiload.plans.specs import FeedSpec
 from epiload.plans.sql_text import (
     CALENDAR_CTE,
     CALENDAR_SQL,
@@ -37,9 +43,15 @@ from epiload.plans.sql_text import (
     to_int,
 )
 from epiload.session import new_work_dir
+from epiload.sources.csv import csv_scan
+from epiload.sources.deliveries import delivered_rows, partitioned_deliveries
 from epiload.sources.tables import read_raw
 
 
+#: Every feed of the warehouse, by target table.
+FEEDS = TABLE_FEEDS | CSV_FEEDS
+
+
 # ----- dimensions ---------------------------------------------------------------
 
 def build_state_dimension(spark: SparkSession, raw_root: str, out_dir: str | None = None,
@@ -65,20 +77,23 @@ def build_calendar_dimension(spark: SparkSession, raw_root: str, out_dir: str |
 # ----- single feed loads ---------------------------------------------------------
 
 def load_feed(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """First load of one feed into a fresh warehouse; returns the rows the load built.
+    """First load of one feed's delivered rows into a fresh warehouse; returns the rows the load built.
 
     The load publishes the rows with their audit row, or - when a row breaks a
     declared limit - quarantines the violations and publishes nothing.  Either
     way the built rows are returned.
     """
-    spec = TABLE_FEEDS[table]
     run = open_run(spark, raw_root)
+    return first_load(run, FEEDS[table], delivered_rows(spark, raw_root, FEEDS[table]))
+
+
+def first_load(run: Run, spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """Load ``raw`` and return the feed's table, or the rows that were built if they could not be published."""
     if spec.incremental:
         run.warehouse.seed_watermarks([spec.table])
-    report = run_feed_load(run, spec, read_raw(spark, raw_root, spec.raw_table))
-    if report.status == "loaded":
+    if run_feed_load(run, spec, raw).status == "loaded":
         return run.warehouse.read_table(spec.table, spec.target_schema())
-    return build_feed(spec, read_raw(spark, raw_root, spec.raw_table), run.dims, run.now)
+    return build_feed(spec, raw, run.dims, run.now)
 
 
 def feed_covid_case_surveillance_data(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -126,10 +141,44 @@ def feed_covid_deaths_by_sex_age_by_state(spark: SparkSession, raw_root: str) ->
 def daily_refresh(spark: SparkSession, raw_root: str, warehouse_root: str | None = None) -> DataFrame:
     """Run every feed load once, independently, and write and return the run report."""
     run = open_run(spark, raw_root, warehouse_root)
-    reports = refresh_all(run, list(TABLE_FEEDS.values()), raw_root)
-    out = f"{run.warehouse.root}/reports/run-{run.now:%Y%m%d%H%M%S}"
-    reports_frame(spark, reports).coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_report(run, refresh_all(run, list(TABLE_FEEDS.values()), raw_root)).drop("rows_dropped")
+
+
+def refresh_all_feeds(spark: SparkSession, raw_root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the loads of all feeds once, independently, and write and return the run report.
+
+    ``rows_dropped`` counts new rows whose state or dates are unknown.  A failed
+    feed keeps its table and watermark; ``Warehouse.outcomes()`` has the reason.
+    """
+    run = open_run(spark, raw_root, warehouse_root)
+    return write_report(run, refresh_all(run, list(FEEDS.values()), raw_root, deliveries=partitioned_deliveries(spark, raw_root)))
+
+
+def write_report(run: Run, reports: list[LoadReport]) -> DataFrame:
+    """Write one row per feed beside the warehouse's earlier run reports and return the rows."""
+    out = new_work_dir(run.spark, "report").rsplit("/", 1)[-1]
+    out = f"{run.warehouse.root}/reports/{out}"
+    reports_frame(run.spark, reports).coalesce(1).write.parquet(out)
+    return run.spark.read.parquet(out)
+
+
+def load_history_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Reconcile the audit log of a daily run with its report and with the rows that readers find.
+
+    ``agrees`` is false where a feed's audited, stored and reported row counts differ.
+    """
+    root = new_work_dir(spark, "warehouse")
+    report = daily_refresh(spark, raw_root, root)
+    warehouse = Warehouse(spark, root)
+    stored = reduce(DataFrame.unionByName, [
+        warehouse.read_table(s.table, s.target_schema()).agg(F.count("*").alias("rows_stored")).withColumn("table_name", F.lit(s.table))
+        for s in TABLE_FEEDS.values()])
+    loads = (warehouse.audit().where("mode <> 'seed'").groupBy("table_name")
+             .agg(F.count("*").alias("loads"), F.sum("row_count").alias("rows_loaded")))
+    joined = report.withColumnRenamed("rows_loaded", "rows_reported").join(stored, "table_name").join(loads, "table_name", "left")
+    summary = joined.select("table_name", F.coalesce("loads", F.lit(0)).cast("long").alias("loads"),
+                            F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"), "rows_stored", "status", "rows_reported")
+    return summary.withColumn("agrees", (F.col("rows_loaded") == F.col("rows_stored")) & (F.col("rows_loaded") == F.col("rows_reported")))
 
 
 def resume_after_failure(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -200,15 +249,9 @@ SCHEMA_LIST = T.StructType(
 
 def warehouse_schema(spark: SparkSession, raw_root: str, warehouse_root: str | None = None) -> DataFrame:
     """Create (or reset) the typed, empty warehouse tables and list every declared column."""
-    try:
-        from epiload.plans.csv_feeds import CSV_FEEDS
-    except ImportError:
-        CSV_FEEDS = {}
-
     wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "warehouse"))
     rows = []
-    specs = list(TABLE_FEEDS.values()) + [s for s in CSV_FEEDS.values() if s.table not in TABLE_FEEDS]
-    for spec in specs:
+    for spec in FEEDS.values():
         schema = spec.target_schema()
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{wh.root}/schema/{spec.table}")
         for i, c in enumerate(spec.columns, start=1):
@@ -331,15 +374,5 @@ def load_landed_feed(spark: SparkSession, raw_root: str, table: str, landed_path
     The CSV is read as text by header name (``multiLine`` only for feeds with
     free text), typed by its spec and published like any other load.
     """
-    from epiload.plans.csv_feeds import CSV_FEEDS
-    from epiload.sources.csv import csv_scan
-
-    spec = CSV_FEEDS.get(table) or TABLE_FEEDS[table]
-    run = open_run(spark, raw_root, warehouse_root)
-    if spec.incremental:
-        run.warehouse.seed_watermarks([spec.table])
-    raw = csv_scan(spark, landed_path, spec.multiline)
-    report = run_feed_load(run, spec, raw)
-    if report.status == "loaded":
-        return run.warehouse.read_table(spec.table, spec.target_schema())
-    return build_feed(spec, csv_scan(spark, landed_path, spec.multiline), run.dims, run.now)
+    spec = FEEDS[table]
+    return first_load(open_run(spark, raw_root, warehouse_root), spec, csv_scan(spark, landed_path, spec.multiline))

@@ -24,9 +24,10 @@ from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import CALENDAR_START, calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
 from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, exists, remove_own_folder
-from epiload.plans.feeds import WM, published, stage_feed, violating_rows, violation_metrics
+from epiload.plans.feeds import UNREADABLE, WM, breaks_a_limit, published, stage_feed, violating_rows, violation_metrics
 from epiload.plans.specs import FeedSpec
 from epiload.session import new_work_dir
+from epiload.sources.deliveries import delivered_rows
 from epiload.sources.tables import read_raw
 
 # The fixed run clock used when a caller does not pass one.
@@ -38,6 +39,7 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_dropped", T.LongType()),
         T.StructField("watermark", T.DateType()),
     ]
 )
@@ -54,9 +56,10 @@ class LoadReport:
     dropped: dict = field(default_factory=dict)
     violations: dict = field(default_factory=dict)
     error: str | None = None
+    quarantined: int = 0
 
     def as_row(self) -> tuple:
-        return (self.table_name, self.mode, self.status, int(self.rows_loaded), self.watermark)
+        return (self.table_name, self.mode, self.status, int(self.rows_loaded), sum(self.dropped.values()), self.watermark)
 
 
 @dataclass
@@ -153,8 +156,11 @@ def run_feed_load(
     path = wh.new_load_path(spec.table, lid)
     published(spec, observed).write.parquet(path)
     m = obs.get
+    unreadable = int(lookups.pop(UNREADABLE).get["rows"]) if UNREADABLE in lookups else 0
     dropped = _lookup_drops(lookups)
     violations = {k[3:]: int(v) for k, v in m.items() if k.startswith("v::") and v}
+    if unreadable:
+        violations[f"{spec.watermark_source}::date"] = unreadable
     if violations:
         violating_rows(spec, staged).write.mode("overwrite").parquet(
             f"{wh.root}/quarantine/{spec.table}/load-{lid:010d}"
@@ -195,13 +201,9 @@ def _lookup_drops(lookups: dict) -> dict:
     return drops
 
 
-def load_table_feed(run: Run, spec: FeedSpec, raw_root: str) -> LoadReport:
-    """Load a feed whose raw rows are a raw table under ``raw_root``."""
-    return run_feed_load(run, spec, read_raw(run.spark, raw_root, spec.raw_table))
-
-
-def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int = 8) -> list[LoadReport]:
-    """Load every feed once, independently; one failure stops no other feed.
+def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int = 8,
+                deliveries: DataFrame | None = None) -> list[LoadReport]:
+    """Load every feed once from the rows delivered under ``raw_root``; one failure stops no other feed.
 
     Feeds run as concurrent Spark jobs from a small thread pool so that small
     feeds do not wait behind large ones.
@@ -210,7 +212,7 @@ def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int
 
     def one(spec: FeedSpec) -> LoadReport:
         try:
-            return load_table_feed(run, spec, raw_root)
+            return run_feed_load(run, spec, delivered_rows(run.spark, raw_root, spec, deliveries))
         except Exception as exc:
             prior = (run.warehouse.watermark(spec.table) or SEED_WATERMARK) if spec.incremental else None
             return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, error=str(exc)))
@@ -236,7 +238,8 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
     start = wh.watermark(spec.table) or SEED_WATERMARK
     staged = stage_feed(spec, raw, run.dims, start, run.now)
     stage_dir = f"{wh.root}/tables/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
-    stats = staged.groupBy(F.col(WM).alias("slice")).agg(F.count(F.lit(1)).alias("rows"), *violation_metrics(spec))
+    stats = staged.groupBy(F.col(WM).alias("slice")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(breaks_a_limit(spec)).alias("broken"), *violation_metrics(spec))
     by_slice = {r["slice"]: r.asDict() for r in stats.collect()}
     rows = staged.select(*spec.target_columns(), F.col(WM).alias("__slice"))
     # Range-partitioned by slice, each task writes files for few slices; a row hash as second key
@@ -260,7 +263,8 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
             stopped = True
             violating_rows(spec, staged.where(F.col(WM) == F.lit(day))).write.parquet(
                 f"{wh.root}/quarantine/{spec.table}/{stage_dir.rsplit('/', 1)[-1]}")
-            results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations))))
+            results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations,
+                                                        quarantined=int(r["broken"])))))
             continue
         if day is None or day <= stored or not r["rows"]:
             results.append((day, LoadReport(spec.table, spec.mode, "unchanged", 0, stored)))

@@ -59,6 +59,11 @@ class FeedSpec:
     def incremental(self) -> bool:
         return self.mode == "append"
 
+    def sources(self) -> list[str]:
+        """The source columns that the feed reads."""
+        return sorted({c.source for c in self.columns if c.source is not None}
+                      | ({self.watermark_source} if self.watermark_source else set()))
+
     def target_schema(self) -> T.StructType:
         fields = [T.StructField(c.target, _spark_type(c), True) for c in self.columns]
         fields.append(T.StructField(self.stamp_column, T.TimestampNTZType(), True))

@@ -23,6 +23,9 @@ RAW_TABLES: tuple[str, ...] = (
     "state_daily_cases",
     "survey_estimates",
     "sex_age_deaths",
+    "condition_deaths",
+    "excess_deaths",
+    "feed_deliveries",
 )
 
 
