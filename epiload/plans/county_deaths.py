@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiload.operators.lookups import Dimensions
 from epiload.plans.inputs import dimensions, feed_rows, with_calendar_date, with_state_code
 from epiload.plans.sql_text import CALENDAR_CTE, CALENDAR_SQL, CLOCK_SQL, STATES_CTE, STATES_SQL, lenient_date, nz, strict_date, to_int
 
@@ -28,8 +29,11 @@ COUNTY_WEEK = ["fips_county", "week_end_date"]
 def county_versions(spark: SparkSession, raw_root: str) -> DataFrame:
     """Loaded county death rows with state code and week dates resolved from the dimensions."""
     dims = dimensions(spark, raw_root)
-    rows = feed_rows(spark, raw_root, "covid_deaths_by_county", dims)
-    rows = with_state_code(rows, dims)
+    return resolve_versions(with_state_code(feed_rows(spark, raw_root, "covid_deaths_by_county", dims), dims), dims)
+
+
+def resolve_versions(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """County death rows that have their state code, with the dates of their week."""
     rows = with_calendar_date(rows, dims, "week_start_calendar_key", "week_start_date")
     rows = with_calendar_date(rows, dims, "week_end_calendar_key", "week_end_date")
     return rows.select(
@@ -119,7 +123,11 @@ def revision_completeness_by_lag(spark: SparkSession, raw_root: str) -> DataFram
 
 def weekly_state_deaths(spark: SparkSession, raw_root: str) -> DataFrame:
     """Latest county counts summed to state and week, with the number of suppressed counties."""
-    latest = latest_county_deaths(spark, raw_root)
+    return state_totals(latest_county_deaths(spark, raw_root))
+
+
+def state_totals(latest: DataFrame) -> DataFrame:
+    """One version per county-week summed to state and week."""
     return latest.groupBy("state_code", "week_end_date").agg(
         F.count(F.lit(1)).alias("counties"),
         F.coalesce(F.sum("covid_deaths"), F.lit(0)).cast("bigint").alias("covid_deaths"),

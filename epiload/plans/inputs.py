@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
+from epiload.plans.csv_feeds import CSV_FEEDS
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import build_feed
 from epiload.plans.loads import DEFAULT_CLOCK
+from epiload.sources.deliveries import delivered_rows
 from epiload.sources.tables import read_raw
 
 
@@ -31,10 +33,10 @@ def dimensions(spark: SparkSession, raw_root: str, now: dt.datetime = DEFAULT_CL
 
 def feed_rows(spark: SparkSession, raw_root: str, table: str, dims: Dimensions | None = None,
               since: dt.date | None = None) -> DataFrame:
-    """The rows a first load of feed ``table`` builds from its raw table."""
-    spec = TABLE_FEEDS[table]
+    """The rows a first load of feed ``table`` builds from what was delivered."""
+    spec = (TABLE_FEEDS | CSV_FEEDS)[table]
     dims = dims or dimensions(spark, raw_root)
-    return build_feed(spec, read_raw(spark, raw_root, spec.raw_table), dims, DEFAULT_CLOCK, since)
+    return build_feed(spec, delivered_rows(spark, raw_root, spec), dims, DEFAULT_CLOCK, since)
 
 
 def with_state_code(df: DataFrame, dims: Dimensions, key: str = "state_key") -> DataFrame:

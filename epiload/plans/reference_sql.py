@@ -6,6 +6,7 @@ from epiload.plans import (
     audit,
     cases,
     catalog,
+    combined,
     county_deaths,
     jobs,
     policies,
@@ -18,6 +19,10 @@ from epiload.plans import (
 )
 
 REFERENCE_SQL: dict[str, str] = {
+    "case_to_death_lag": combined.CASE_TO_DEATH_LAG_SQL,
+    "cases_around_stay_home_orders": combined.CASES_AROUND_STAY_HOME_ORDERS_SQL,
+    "condition_share_by_age": combined.CONDITION_SHARE_BY_AGE_SQL,
+    "state_week_summary": combined.STATE_WEEK_SUMMARY_SQL,
     "case_counts_by_report_date": cases.CASE_COUNTS_BY_REPORT_DATE_SQL,
     "stream_case_counts": cases.CASE_COUNTS_BY_REPORT_DATE_SQL,
     "case_reports_7day_average": cases.CASE_REPORTS_7DAY_AVERAGE_SQL,

@@ -16,6 +16,7 @@ from epiload.plans import (
     audit,
     cases,
     catalog,
+    combined,
     county_deaths,
     jobs,
     policies,
@@ -31,6 +32,10 @@ from epiload.streaming.case_counts import stream_case_counts
 from epiload.streaming.policy_dedup import stream_policy_orders_dedup
 
 QUERIES = {
+    "case_to_death_lag": combined.case_to_death_lag,
+    "cases_around_stay_home_orders": combined.cases_around_stay_home_orders,
+    "condition_share_by_age": combined.condition_share_by_age,
+    "state_week_summary": combined.state_week_summary,
     "case_counts_by_report_date": cases.case_counts_by_report_date,
     "stream_case_counts": stream_case_counts,
     "case_reports_7day_average": cases.case_reports_7day_average,
