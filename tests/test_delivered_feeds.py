@@ -79,17 +79,17 @@ def test_report_of_all_feeds_accounts_for_every_new_row(spark, data_root, work_d
     assert set(report) == {r.table_name for r in registry}
     for r in registry:
         raw = spark.read.parquet(f"{root}/{r.delivered_table}.parquet")
+        needed = sorted({*r.date_columns, r.state_column, r.watermark_column} - {"-"})
         if r.delivered_table == "feed_deliveries":
-            rows = [{c.header: c.value for c in x.cells} for x in raw.where(F.col("table_name") == r.table_name).collect()]
-        else:
-            needed = {*r.date_columns, r.state_column, r.watermark_column} - {"-"}
-            rows = [x.asDict() for x in raw.select(*needed).collect()]
+            cells = F.map_from_entries("cells")
+            raw = raw.where(F.col("table_name") == r.table_name).select(*(cells[c].alias(c) for c in needed))
+        rows = [x.asDict() for x in raw.groupBy(*needed).agg(F.count("*").alias("copies")).collect()]
         if r.mode == "append":
             rows = [x for x in rows if is_day(x.get(r.watermark_column), r.watermark_format)]
-        fits = [(r.state_column == "-" or x.get(r.state_column) in known[r.state_match])
-                and all(is_day(x.get(c), layout) for c, layout in zip(r.date_columns, r.date_formats)) for x in rows]
+        fits = [x["copies"] * ((r.state_column == "-" or x.get(r.state_column) in known[r.state_match])
+                and all(is_day(x.get(c), layout) for c, layout in zip(r.date_columns, r.date_formats))) for x in rows]
         got = report[r.table_name]
-        assert (got.mode, got.rows_dropped) == (r.mode, len(fits) - sum(fits)), r.table_name
+        assert (got.mode, got.rows_dropped) == (r.mode, sum(x["copies"] for x in rows) - sum(fits)), r.table_name
         assert got.rows_loaded == (0 if got.status == "failed" else sum(fits)), r.table_name
     again = refresh_all_feeds(spark, root, f"{work_dir}/wh").collect()
     assert all(r.status == "unchanged" for r in again if r.mode == "append" and report[r.table_name].status == "loaded")
