@@ -1,10 +1,13 @@
-"""Removal of lines that most pages of a site repeat.
+"""Removal of lines that many pages of a site repeat.
 
-A line's frequency is the share of a host's pages that contain it.  Menus,
-notices and slogans recur over a site, prose does not, so lines above a ratio
-are dropped from all pages of that host.  Lines are counted by hash, once for
-each page, and summed before they are shuffled, so neither a large host nor a
-line that every page has is a hot key.
+A line's frequency is the share of a host's different texts that contain it.
+Menus, notices and slogans recur over a site, prose does not, so lines above a
+ratio are dropped from all pages of that host.  Prose does recur in copies of a
+page.  So equal texts count once, and a text counts for a line only if most of
+it is its own: near copies share most of their lines, and those stay.
+
+Lines are counted by hash and summed before they are shuffled, so neither a
+large host nor a line that every page has is a hot key.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ from epiload.llm.tables import stored
 BOILERPLATE_RATIO = 0.05
 #: On fewer pages than this a high share may be chance.
 MIN_PAGES = 5
+#: A text counts for its lines if no more of it than this is repeated elsewhere on the host.
+MOSTLY = 0.5
+#: The least share of a page that has to be left for its lines to be dropped.
+LEAST_LEFT = 0.1
 
 
 def _line_hash(line: Column) -> Column:
@@ -27,17 +34,34 @@ def _has_text(line: Column) -> Column:
     return F.trim(line) != ""
 
 
+def _amount(lines: Column) -> Column:
+    """Characters of the lines, without blanks."""
+    return F.length(F.replace(F.array_join(lines, ""), F.lit(" ")))
+
+
+def _is_frequent(ratio: float, min_pages: int) -> Column:
+    return (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
+
+
 def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host`` and ``boilerplate``, the hashes of its frequent lines, from ``host`` and ``text``.
 
-    A host has at most (its mean number of lines a page) / ``ratio`` of them.
+    Lines that are frequent with all copies counted come first; only these are
+    then counted over different texts.
     """
-    pages = pages.where("host is not null")
-    hashes = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_text), _line_hash))
-    counts = pages.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = counts.where(F.col("n") >= min_pages).join(totals, "host").where(F.col("n") > ratio * F.col("pages"))
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    pages = pages.where("host is not null").withColumn("text_hash", F.xxhash64("text"))
+    lines = F.split("text", "\n")
+    hashes = lambda of: F.array_distinct(F.transform(of, _line_hash))
+    totals = pages.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counts = pages.select("host", F.explode(hashes(F.filter(lines, _has_text))).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    repeated = stored(counts.join(totals, "host").where(_is_frequent(ratio, min_pages))
+                      .groupBy("host", "pages").agg(F.collect_list("line").alias("repeated")), "lines")
+
+    shared = F.filter(lines, lambda line: _has_text(line) & F.array_contains("repeated", _line_hash(line)))
+    own = pages.join(repeated, "host").where(_amount(shared) <= MOSTLY * _amount(lines))
+    counts = (own.select("host", "pages", "text_hash", F.explode(hashes(shared)).alias("line")).distinct()
+              .groupBy("host", "pages", "line").agg(F.count("*").alias("n")))
+    return counts.where(_is_frequent(ratio, min_pages)).groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
 
 
 def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_column: str = "text",
@@ -45,9 +69,10 @@ def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_col
     """``row`` (the whole input row), ``text`` without boilerplate lines, ``n_lines`` and ``n_dropped_lines``.
 
     Lines are compared without surrounding blanks; blank lines stay.  Rows
-    without a host keep their text, a null text stays null with no lines, and a
-    page made of boilerplate alone becomes empty.  Repeated rows count as pages
-    each.  Columns of any name survive inside ``row``.
+    without a host keep their text, and a null text stays null with no lines.  A
+    page of which less than ``LEAST_LEFT`` would be left stays whole, so that
+    removing near duplicates can keep one of its kind.  Columns of any name
+    survive inside ``row``.
     """
     rows = documents.select(F.struct("*").alias("row"))
     pages = rows.select(F.col(f"row.{host_column}").alias("host"), F.col(f"row.{text_column}").alias("text"))
@@ -56,10 +81,10 @@ def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_col
     kept = F.filter(lines, lambda line: ~_has_text(line) | ~F.array_contains("boilerplate", _line_hash(line)))
     return (rows.withColumn("host", F.col(f"row.{host_column}")).withColumn("text", F.col(f"row.{text_column}"))
             .join(frequent, "host", "left")
-            .select("row", "text", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                    F.when(F.col("boilerplate").isNull(), lines).otherwise(kept).alias("kept"))
-            .select("row", F.array_join("kept", "\n").alias("text"), F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-                    F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped_lines")))
+            .select("row", lines.alias("lines"), F.when(F.col("boilerplate").isNull(), lines).otherwise(kept).alias("kept"))
+            .select("row", "lines", F.when(_amount("kept") < LEAST_LEFT * _amount("lines"), F.col("lines")).otherwise(F.col("kept")).alias("kept"))
+            .select("row", F.array_join("kept", "\n").alias("text"), F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+                    F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long").alias("n_dropped_lines")))
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Boilerplate removal equals a plain Python count over each host's pages."""
+"""Boilerplate removal equals a plain Python count over each host's texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from epiload.llm.lines import drop_boilerplate, strip_boilerplate
+from epiload.llm.near_duplicates import keep_one_of_each
 
 
 def test_equals_a_plain_count(spark):
@@ -16,14 +17,33 @@ def test_equals_a_plain_count(spark):
         lines = [f"own {i} {j}" for j in range(rnd.randint(0, 3))] + [x for x in ("menu", "  menu ", "rare", "") if rnd.random() < (0.04 if x == "rare" else 0.4)]
         rnd.shuffle(lines)
         pages.append((i, host, "\n".join(lines) if rnd.random() < 0.95 else None))
-    total = Counter(h for _, h, _ in pages)
-    seen = Counter((h, x) for _, h, t in pages for x in {x.strip() for x in (t or "").split("\n")} if x)
-    drop = {k for k, n in seen.items() if k[0] and n >= 5 and n > 0.05 * total[k[0]]}
+    split = lambda t: [x.strip() for x in (t or "").split("\n")]
+    size = lambda lines: sum(len(x.replace(" ", "")) for x in lines)
+    total = Counter(h for h, _ in {p[1:] for p in pages})
+    frequent = lambda seen: {k for k, n in seen.items() if k[0] and n >= 5 and n > 0.05 * total[k[0]]}
+    repeated = frequent(Counter((h, x) for _, h, t in pages for x in set(split(t)) if x))
+    drop = frequent(Counter((h, x) for h, t in {p[1:] for p in pages} for x in set(split(t))
+                            if x and size(y for y in split(t) if (h, y) in repeated) <= 0.5 * size(split(t))))
     assert drop
-    want = {i: None if t is None else "\n".join(x for x in t.split("\n") if (h, x.strip()) not in drop) for i, h, t in pages}
-    rows = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()
+
+    def clean(h, t):
+        kept = [x for x in t.split("\n") if (h, x.strip()) not in drop]
+        return t if size(kept) < 0.1 * size(split(t)) else "\n".join(kept)
+
+    want = {i: None if t is None else clean(h, t) for i, h, t in pages}
+    assert "menu" in want.values()
+    rows = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string"), ratio=0.05).collect()
     assert {r.row.doc_id: r.text for r in rows} == want
-    assert sum(r.n_dropped_lines for r in rows) == sum((h, x.strip()) in drop for _, h, t in pages for x in (t or "").split("\n"))
+    assert sum(r.n_dropped_lines for r in rows) == sum((t or "").count("\n") - (want[i] or "").count("\n") for i, _, t in pages)
+
+
+def test_copies_keep_their_text(spark):
+    prose = [f"sentence {k} of a page that has many copies" for k in range(8)]
+    near = [[*prose[:i % 8], f"{prose[i % 8]} {i}", *prose[i % 8 + 1:]] for i in range(20)]
+    own = [[f"line {k} of page {i}" for k in range(4)] for i in range(80)]
+    pages = [*[prose] * 20, *near, *own]
+    rows = spark.createDataFrame([(i, "h", "\n".join(["menu", *p])) for i, p in enumerate(pages)], "doc_id long, source string, text string")
+    assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == {i: "\n".join(p) for i, p in enumerate(pages)}
 
 
 def test_own_columns_survive(spark):
