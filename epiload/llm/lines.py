@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from epiload.llm.tables import stored
 
-BOILERPLATE_RATIO = 0.05
+#: Prose lines of different texts hardly ever agree, and on a host of several languages a notice reaches few pages.
+BOILERPLATE_RATIO = 0.005
 #: On fewer pages than this a high share may be chance.
 MIN_PAGES = 5
 #: A text counts for its lines if no more of it than this is repeated elsewhere on the host.

@@ -53,3 +53,9 @@ def test_own_columns_survive(spark):
     assert out.columns == rows.columns
     assert {r.doc_id: r.text for r in out.collect()} == {i: f"own {i}" for i in range(9)} | {10: None}
     assert strip_boilerplate(spark, rows.limit(0), "").count() == 0
+
+
+def test_lines_of_few_pages_are_boilerplate(spark):
+    text = lambda i: f"own {i}\nand more {i}" + "\nnotice" * (i % 50 == 0) + "\nchance" * (i % 100 == 1)
+    rows = spark.createDataFrame([(i, "h", text(i)) for i in range(400)], "doc_id long, source string, text string")
+    assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == {i: text(i).replace("\nnotice", "") for i in range(400)}
