@@ -19,8 +19,10 @@ from epiload.llm.tables import stored
 
 #: Prose lines of different texts hardly ever agree, and on a host of several languages a notice reaches few pages.
 BOILERPLATE_RATIO = 0.005
-#: On fewer pages than this a high share may be chance.
+#: On fewer pages than this a share above the ratio may be chance.
 MIN_PAGES = 5
+#: On this many pages a line is no chance if most of the host's pages have it.
+MIN_OF_MOST = 3
 #: A text counts for its lines if no more of it than this is repeated elsewhere on the host.
 MOSTLY = 0.5
 #: The least share of a page that has to be left for its lines to be dropped.
@@ -41,7 +43,8 @@ def _amount(lines: Column) -> Column:
 
 
 def _is_frequent(ratio: float, min_pages: int) -> Column:
-    return (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
+    by_ratio = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
+    return by_ratio | ((F.col("n") >= MIN_OF_MOST) & (2 * F.col("n") > F.col("pages")))
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -20,7 +20,7 @@ def test_equals_a_plain_count(spark):
     split = lambda t: [x.strip() for x in (t or "").split("\n")]
     size = lambda lines: sum(len(x.replace(" ", "")) for x in lines)
     total = Counter(h for h, _ in {p[1:] for p in pages})
-    frequent = lambda seen: {k for k, n in seen.items() if k[0] and n >= 5 and n > 0.05 * total[k[0]]}
+    frequent = lambda seen: {k for k, n in seen.items() if k[0] and (n >= 5 and n > 0.05 * total[k[0]] or n >= 3 and n > total[k[0]] / 2)}
     repeated = frequent(Counter((h, x) for _, h, t in pages for x in set(split(t)) if x))
     drop = frequent(Counter((h, x) for h, t in {p[1:] for p in pages} for x in set(split(t))
                             if x and size(y for y in split(t) if (h, y) in repeated) <= 0.5 * size(split(t))))
@@ -59,3 +59,11 @@ def test_lines_of_few_pages_are_boilerplate(spark):
     text = lambda i: f"own {i}\nand more {i}" + "\nnotice" * (i % 50 == 0) + "\nchance" * (i % 100 == 1)
     rows = spark.createDataFrame([(i, "h", text(i)) for i in range(400)], "doc_id long, source string, text string")
     assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == {i: text(i).replace("\nnotice", "") for i in range(400)}
+
+
+def test_small_hosts_lose_what_most_pages_have(spark):
+    text = lambda host, i: f"own {host} {i}\nand more {i}" + "\nmenu" * (i < 3)
+    pages = [(host, i) for host in (2, 3, 4, 5, 6) for i in range(host)]
+    rows = spark.createDataFrame([(10 * h + i, str(h), text(h, i)) for h, i in pages], "doc_id long, source string, text string")
+    want = {10 * h + i: text(h, i).replace("\nmenu", "" if h in (3, 4, 5) else "\nmenu") for h, i in pages}
+    assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == want
