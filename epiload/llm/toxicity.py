@@ -12,6 +12,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ TRAINING_ROWS = 8_000
 FEATURES = 20_000
 #: Lengths in bytes of the beginnings of words that are weighed too: inflected words share them.
 PREFIXES = (4, 6, 8)
-#: Words whose weight a task remembers.
+#: Words whose features a task remembers.
 REMEMBERED = 500_000
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
@@ -37,13 +38,22 @@ def _prefixes(word: bytes) -> list[bytes]:
 
 
 class Weights(dict):
-    """A word's weight; a word that was not learned has its prefixes' alone."""
+    """The features that a word brings: itself and its prefixes, as far as they have a weight in ``learned``."""
 
-    def __missing__(self, word: bytes) -> float:
-        weight = sum([self.get(p, 0.0) for p in _prefixes(word)])
+    def __init__(self, learned: dict[bytes, float]) -> None:
+        super().__init__()
+        self.learned = learned
+
+    def __missing__(self, word: bytes) -> tuple[bytes, ...]:
+        found = tuple([f for f in (word, *_prefixes(word)) if f in self.learned])
         if len(self) < REMEMBERED:
-            self[word] = weight
-        return weight
+            self[word] = found
+        return found
+
+    def total(self, sentence: str) -> float:
+        """The weight of a sentence, each feature counted once as in training."""
+        own = dict.fromkeys(chain.from_iterable(map(self.__getitem__, words(sentence))))
+        return sum(map(self.learned.__getitem__, own))
 
 
 def _features(sentence: str) -> dict[bytes, None]:
@@ -91,15 +101,12 @@ def fit(texts: list[str], toxic: list[int], iterations: int = 200) -> tuple[Weig
         step, square = 0.9 * step + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (step / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    weights = Weights({f: float(w[i]) for f, i in number.items()})
-    for f in [f for f in number if f[-1:] != b"*"]:  # a known word carries its prefix's weight
-        weights[f] += sum(weights.get(p, 0.0) for p in _prefixes(f))
-    return weights, float(bias)
+    return Weights({f: float(w[i]) for f, i in number.items()}), float(bias)
 
 
 def score_text(text: str, weights: Weights, bias: float, offending: float = 0.5) -> tuple[float, list[tuple[str, float]]]:
     """The document's probability, and its sentences of at least ``offending`` with theirs."""
-    scores = [bias + sum(map(weights.__getitem__, words(s))) for s in _SENTENCE_END.split(text.lower())]
+    scores = [bias + weights.total(s) for s in _SENTENCE_END.split(text.lower())]
     clean = sum(math.log1p(math.exp(z)) if z < 30 else z for z in scores)
     limit, found = math.log(offending / (1 - offending)), []
     if max(scores) >= limit:

@@ -25,6 +25,9 @@ def test_offending_sentence_is_found():
     score, found = score_text("More plain words. Such a grump! and more", weights, bias)
     assert score > 0.5 and [s for s, _ in found] == ["Such a grump"]
     assert score_text(clean[0], weights, bias)[0] < 0.5 and score_text("", weights, bias)[0] < 0.5
+    # repeated words, and words of one beginning, weigh as much as in training: once
+    assert score_text("such a grump grump grump", weights, bias)[0] == score_text("such a grump", weights, bias)[0]
+    assert score_text("grumpy grumpier", weights, bias)[0] == score_text("grumpy", weights, bias)[0] > score_text("", weights, bias)[0]
 
 
 def test_held_out_languages(spark, data_root):
