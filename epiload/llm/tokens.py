@@ -30,8 +30,8 @@ _SAFE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
 def tokenizer_file(path: str | None) -> str:
-    """``path``, or the default vocabulary in the folder that TOKENIZER_DIR names on this machine."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    """The default vocabulary or ``path``, which starts from the folder that TOKENIZER_DIR names on this machine."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), path or DEFAULT_TOKENIZER)
 
 
 def safe_parts(text: str, limit: int = PART_CHARS) -> list[str]:
@@ -60,6 +60,13 @@ def balanced_batches(parts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator
         yield batch
 
 
+def byte_characters() -> dict[str, int]:
+    """The characters that byte-level vocabularies write for bytes: printable ones as themselves, the others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def byte_level_encoder(spec: dict) -> Callable[[str], np.ndarray] | None:
     """A fast encoder for a byte-level BPE vocabulary, or None if ``spec`` is of another kind.
 
@@ -74,10 +81,7 @@ def byte_level_encoder(spec: dict) -> Callable[[str], np.ndarray] | None:
     merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged) or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])):
         return None
-    # such vocabularies write printable bytes as themselves and the others as the characters from 256 on
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = byte_characters()
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
