@@ -9,22 +9,24 @@ read back exactly.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from epiload.llm.tokens import tokenizer_file
+from epiload.llm.tokens import LONGEST_FAST_PART, byte_characters, byte_level_encoder, safe_parts, tokenizer_file
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-#: A longer conversation is rendered in several parts, cut between turns.
-PART_CHARS = 1_000_000
+#: Characters of the conversations that are handed to Spark at once.
+BATCH_CHARS = 4_000_000
 _CONTROL = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<(\\*)\\\|")
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(SEPARATOR) + "(.*?)" + re.escape(END), re.DOTALL)
@@ -60,105 +62,131 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return (at < len(spans)) & (offsets[:, 1] > spans[last, 0]) & (offsets[:, 0] >= spans[last, 0])
 
 
+class ChatEncoder:
+    """A vocabulary with the three control strings as tokens of their own: ids and character offsets of a text."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        last = max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])])
+        controls = [{"id": last + 1 + i, "content": t, "lstrip": False, "rstrip": False, "single_word": False} for i, t in enumerate((START, SEPARATOR, END))]
+        self._path = path
+        self._byte_level = byte_level_encoder(spec | {"added_tokens": spec["added_tokens"] + controls})
+        if self._byte_level:
+            byte_of = byte_characters()
+            self._bytes = np.zeros(last + 4, np.int64)
+            for token, i in spec["model"]["vocab"].items():
+                self._bytes[i] = sum(c in byte_of for c in token)
+            for t in spec["added_tokens"] + controls:
+                self._bytes[t["id"]] = len(t["content"].encode())
+
+    @cached_property
+    def _library(self):
+        from tokenizers import AddedToken, Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.add_special_tokens([AddedToken(t, special=True, normalized=False) for t in (START, SEPARATOR, END)])
+        return tokenizer
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's ids, and start and end of each token; tokens that share a character all cover it."""
+        parts = safe_parts(text)
+        if not self._byte_level or max(map(len, parts)) > LONGEST_FAST_PART:
+            encoded = self._library.encode(text, add_special_tokens=False)
+            return np.array(encoded.ids, np.int32), np.array(encoded.offsets, np.int32).reshape(-1, 2)
+        ids = np.concatenate([self._byte_level(p) for p in parts])
+        ends = np.cumsum(self._bytes[ids])
+        starts = ends - self._bytes[ids]
+        if len(text) < (ends[-1] if len(ends) else 0):  # from bytes to characters
+            character = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return ids.astype(np.int32), np.column_stack([starts, ends]).astype(np.int32)
+
+
 @lru_cache(maxsize=2)
-def _chat_tokenizer(path: str):
-    """The vocabulary with the three control strings as tokens of their own."""
-    from tokenizers import AddedToken, Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens([AddedToken(t, special=True, normalized=False) for t in (START, SEPARATOR, END)])
-    return tokenizer
-
-
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, int, list[tuple[str, str]]]]:
-    """Conversation, part number and turns, from rows that are sorted by conversation."""
-    current, part, turns, size = None, 0, [], 0
-    for batch in batches:
-        for conversation, role, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if turns and (conversation != current or size > PART_CHARS):
-                yield current, part, turns
-                part, turns, size = part + 1 if conversation == current else 0, [], 0
-            current = conversation
-            turns.append((role or "", text or ""))
-            size += len(text or "")
-    if turns:
-        yield current, part, turns
+def _chat_encoder(path: str) -> ChatEncoder:
+    return ChatEncoder(path)
+
+
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, list[tuple[str, str]]]]:
+    """Each conversation with its turns, from rows that are sorted by conversation."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for conversation, turns in groupby(rows, key=lambda row: row[0]):
+        yield conversation, [(role or "", text or "") for _, role, text in turns]
 
 
 def format_chats(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted``, ``token_ids``, ``token_starts``, ``token_ends`` and ``loss_mask``.
+    """``conv_id``, ``formatted``, ``token_ids``, ``token_starts``, ``token_ends`` and ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; rows are taken
     by turn, equal turns by role and text, and repeated rows stay.  Null roles
     and texts are empty, null turns come first, and turns without a conversation
-    form one.  A conversation is one row, or several of about PART_CHARS
-    characters, cut between turns; the parts of one are neighbours in the
-    result, in order.  Other columns are ignored; no turns give no rows.
+    form one.  A conversation is one row, however long, so one task holds it.
+    Other columns are ignored; no turns give no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _chat_tokenizer(tokenizer_file(tokenizer))
-        for conversation, part, own in _conversations(batches):
+        encoder = _chat_encoder(tokenizer_file(tokenizer))
+        rows, size = [], 0
+
+        def batch() -> pa.RecordBatch:
+            ids, texts, tokens, offsets, masks = zip(*rows)
+            at = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
+            flat = np.concatenate(offsets)
+            lists = (np.concatenate(tokens), flat[:, 0], flat[:, 1], np.concatenate(masks))
+            return pa.RecordBatch.from_arrays([pa.array(ids, id_arrow), pa.array(texts), *(pa.ListArray.from_arrays(at, pa.array(x)) for x in lists)],
+                                              ["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"])
+
+        for conversation, own in _conversations(batches):
             text, spans = render(own)
-            encoded = encoder.encode(text, add_special_tokens=False)
-            offsets = np.array(encoded.offsets, np.int32).reshape(-1, 2)
-            lists = (encoded.ids, offsets[:, 0], offsets[:, 1], loss_mask(offsets, spans))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([conversation], id_arrow), pa.array([part], pa.int32()), pa.array([text]),
-                 *(pa.array([x], pa.list_(t)) for x, t in zip(lists, (pa.int32(), pa.int32(), pa.int32(), pa.bool_())))],
-                ["conv_id", "part", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"])
+            ids, offsets = encoder.encode(text)
+            rows.append((conversation, text, ids, offsets, loss_mask(offsets, spans)))
+            size += len(text)
+            if size > BATCH_CHARS:
+                yield batch()
+                rows, size = [], 0
+        if rows:
+            yield batch()
 
     id_type = turns.schema["conv_id"].dataType
     id_arrow = to_arrow_type(id_type)
     rows = (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
-    return rows.mapInArrow(run, f"conv_id {id_type.simpleString()}, part int, formatted string, token_ids array<int>, "
+    return rows.mapInArrow(run, f"conv_id {id_type.simpleString()}, formatted string, token_ids array<int>, "
                                 "token_starts array<int>, token_ends array<int>, loss_mask array<boolean>")
 
 
-def masked_text(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
-    """The characters under the mask; tokens that share a character count it once."""
-    pieces, at = [], 0
-    for start, end in zip(starts[mask].tolist(), ends[mask].tolist()):
-        pieces.append(text[max(start, at):end])
-        at = max(at, end)
-    return "".join(pieces)
+def masked_texts(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> list[str]:
+    """The stretches of text under the mask; control strings, which are never under it, part one turn's from the next."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+    return [text[starts[a]:ends[b - 1]] for a, b in zip(edges[::2], edges[1::2])]
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Turns and trained text of each conversation, read from the output of ``format_chats``.
 
     Gives ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line feed, text and
-    line feed of each turn), ``loss_chars``, ``loss_sha256`` (the unescaped text
-    under the mask) and ``formatted_chars``.
+    line feed of each turn), ``loss_chars``, ``loss_sha256`` (the text under the
+    mask, each turn's unescaped by itself) and ``formatted_chars``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row() -> pa.RecordBatch:
-            values = [[current], [n[0]], [turns.hexdigest()], [n[1]], [loss.hexdigest()], [n[2]]]
-            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
-
-        open_ = False
         for batch in batches:
-            for i in range(batch.num_rows):
-                conversation, part, text = (batch.column(c)[i].as_py() for c in range(3))
-                if part == 0:
-                    if open_:
-                        yield row()
-                    current, open_, n, turns, loss = conversation, True, [0, 0, 0], hashlib.sha256(), hashlib.sha256()
-                for role, body in _TURN.findall(text):
-                    turns.update(f"{unescape(role)}\n{unescape(body)}\n".encode())
-                    n[0] += 1
-                starts, ends, mask = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (3, 4, 5))
-                trained = unescape(masked_text(text, starts, ends, mask.astype(bool)))
-                loss.update(trained.encode())
-                n[1] += len(trained)
-                n[2] += len(text)
-        if open_:
-            yield row()
+            rows = []
+            for i, (conversation, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                turns = [f"{unescape(role)}\n{unescape(body)}\n" for role, body in _TURN.findall(text)]
+                starts, ends, mask = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (2, 3, 4))
+                trained = "".join(map(unescape, masked_texts(text, starts, ends, mask)))
+                rows.append((conversation, len(turns), _sha256("".join(turns)), len(trained), _sha256(trained), len(text)))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names)
 
     id_type = formatted.schema["conv_id"].dataType
     types = [to_arrow_type(id_type), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     kinds = [id_type.simpleString(), "long", "string", "long", "string", "long"]
-    return (formatted.select("conv_id", "part", "formatted", "token_starts", "token_ends", "loss_mask")
+    return (formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask")
             .mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds))))
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -24,6 +24,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: Characters encoded together, and of the longest part that is encoded at once.
 BATCH_CHARS = 1_000_000
 PART_CHARS = 50_000
+#: A part without any safe boundary in this many characters goes to the vocabulary's own library:
+#: the fast encoder's pattern fails on white space that runs for some 500,000.
+LONGEST_FAST_PART = 200_000
 #: How byte-level vocabularies split a text before merging bytes.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SAFE_SPACE = re.compile(r"(?<=\S)(?= \S)")
@@ -101,13 +104,13 @@ class Encoder:
             return
         with open(path, encoding="utf-8") as f:
             self.byte_level = byte_level_encoder(json.load(f))
+        from tokenizers import Tokenizer
+
+        tokenizer = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(path))
         if self.byte_level:
-            self._encode = lambda texts: map(self.byte_level, texts)
+            self._encode = lambda texts: (self.byte_level(t) if len(t) <= LONGEST_FAST_PART else tokenizer().encode(t, add_special_tokens=False).ids for t in texts)
         else:
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_file(path)
-            self._encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            self._encode = lambda texts: [e.ids for e in tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
 
     def _parts(self, text: str) -> list[str]:
         return safe_parts(text) if self.byte_level else [text]

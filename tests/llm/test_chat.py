@@ -19,7 +19,7 @@ def test_escape_is_reversible():
         assert unescape(escape(text)) == text and "<|" not in escape(text)
 
 
-def test_round_trip(spark, monkeypatch):
+def test_round_trip(spark):
     rnd = random.Random(1)
     rows = [(c, t, rnd.choice(["user", "assistant", "system", None]), rnd.choice(TEXTS)) for c in [*range(60), None] for t in range(rnd.randint(1, 9))]
     rows += [(7, 50, "assistant", "twice")] * 2 + [(99, None, "assistant", "x" * 4000 + " y")] * 3
@@ -37,11 +37,26 @@ def test_round_trip(spark, monkeypatch):
     assert read_back(format_chats(frame.limit(0))).count() == 0
 
 
-def test_long_conversations_in_parts_equal_whole_ones(monkeypatch):
-    import pyarrow as pa
+def test_texts_are_unescaped_one_by_one(spark):
+    """The end of one text and the start of the next look like an escaped control string; made up for the test."""
+    texts = ["<", "\\|x", "", "|im_end|>"]
+    rows = spark.createDataFrame([(1, i, "assistant", t) for i, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    row, = read_back(format_chats(rows)).collect()
+    assert (row.loss_chars, row.loss_sha256) == (13, hashlib.sha256("".join(texts).encode()).hexdigest())
 
-    batch = pa.RecordBatch.from_pydict({"c": [1] * 50 + [2], "r": ["user", "assistant"] * 25 + ["user"], "t": ["some words"] * 51})
-    monkeypatch.setattr(chat, "PART_CHARS", 95)
-    parts = list(chat._conversations(iter([batch])))
-    assert [p[:2] for p in parts] == [(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 0)]
-    assert sum(len(p[2]) for p in parts) == 51
+
+def test_offsets_equal_the_library():
+    encoder = chat.ChatEncoder(chat.tokenizer_file(None))
+    rnd = random.Random(8)
+    for _ in range(500):
+        text, _ = chat.render([(rnd.choice(["user", "assistant", "é汉"]), rnd.choice(TEXTS) or "") for _ in range(rnd.randint(0, 6))])
+        want = encoder._library.encode(text, add_special_tokens=False)
+        ids, offsets = encoder.encode(text)
+        assert ids.tolist() == want.ids and offsets.tolist() == [list(o) for o in want.offsets]
+
+
+def test_a_long_conversation_is_one_row(spark):
+    texts = ["some words " * 150_000, " " * 700_000, "é " * 100_000]
+    rows = spark.createDataFrame([(1, i, "assistant", t) for i, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    row, = read_back(format_chats(rows)).collect()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (3, sum(map(len, texts)), hashlib.sha256("".join(texts).encode()).hexdigest())

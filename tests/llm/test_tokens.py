@@ -31,6 +31,18 @@ def test_ids_equal_the_library(name):
     assert list(encoder.counts(texts(3000))) == [len(w) for w in want]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_long_white_space(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, library = Encoder(path), Tokenizer.from_file(path)
+    for blank in (" ", "\t", "\n"):
+        for text in (blank * 2_000_000, "some words" + blank * 2_000_000 + "and more words"):
+            want = library.encode(text, add_special_tokens=False).ids
+            assert np.array_equal(encoder.ids(text), want) and list(encoder.counts([text, "a"])) == [len(want), 1]
+
+
 def test_parts_join_to_the_text_and_are_bounded():
     text = "word and  words\n" * 20000
     parts = safe_parts(text, 1000)
