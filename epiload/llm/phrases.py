@@ -32,7 +32,7 @@ ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 #: Bytes of text that a task counts at once; one text is never divided.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 #: Bits of the filter for frequent pairs: 16 for each pair, between these bounds (128 KB to 32 MB).
 FILTER_BITS = (1 << 20, 1 << 28)
 
@@ -58,8 +58,8 @@ class Words:
         first[offsets - offsets[0]] = True  # a text's first byte begins a word and a piece
         first = first[:-1]
         starts = np.flatnonzero(in_word & (first | ~np.concatenate([[False], in_word[:-1]])))
-        self.piece = np.cumsum((kind == _BREAK) | first, dtype=np.int64)[starts]
-        ends = np.append(np.cumsum(in_word, dtype=np.int64)[starts] - 1, in_word.sum())
+        self.piece = np.cumsum((kind == _BREAK) | first, dtype=np.int32)[starts]
+        ends = np.append(np.cumsum(in_word, dtype=np.int32)[starts] - 1, in_word.sum())
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[in_word]))
         coded = words.dictionary_encode()
         self.names = coded.dictionary
