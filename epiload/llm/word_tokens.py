@@ -23,7 +23,7 @@ from epiload.llm.tokens import byte_characters, worker_encoder
 #: How such vocabularies find words, after lower-casing.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Stretches that a worker remembers (up to twice as many, of about 200 bytes), and characters of the longest of them.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 700_000, 64
 #: Characters of a text that are looked up at once.
 PART_CHARS = 1_000_000
 _LETTER, _NUMBER = "a-zªµºß-öø-ÿœ", "0-9²³¹¼-¾"
