@@ -40,6 +40,7 @@ _BLANK, _BREAK = 1, 2
 _BYTE_KIND = np.zeros(256, np.uint8)
 _BYTE_KIND[[0x20, 0x09]] = _BLANK
 _BYTE_KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Stands for any word in the counts.
 ALL_WORDS = ""
 _KEY = "lang string, phrase string, n long"
@@ -49,9 +50,9 @@ class Words:
     """The words of many texts as numbers, with the piece and the language that each stands in."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
-        texts = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+        texts = texts.cast(pa.large_string())  # a null has no bytes, like an empty text
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        data = _LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]]
         kind = _BYTE_KIND[data]
         in_word = kind == 0
         first = np.zeros(len(data) + 1, bool)
