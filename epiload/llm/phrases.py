@@ -1,9 +1,9 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Occurrences are counted in two reads of the texts.  The first counts words and
-pairs.  The second counts longer phrases, and only where every pair inside them
-is frequent, because a phrase is never more frequent than its parts.  Each task
-counts its own texts in numpy, so Spark shuffles sums instead of occurrences.
+Occurrences are counted in three reads of the texts: words, then pairs of
+frequent words, then longer phrases of frequent pairs, because a phrase is never
+more frequent than its parts.  Each task counts its own texts in numpy, so Spark
+shuffles sums instead of occurrences.
 
 The frequent phrases are then streams of (phrase, count).  Sorted by a phrase's
 first words, a merge join with the stream of counts finds the count of each left
@@ -32,8 +32,8 @@ ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 #: Bytes of text that a task counts at once; one text is never divided.
-SLICE_BYTES = 8 << 20
-#: Bits of the filter for frequent pairs: 16 for each pair, between these bounds (128 KB to 32 MB).
+SLICE_BYTES = 2 << 20
+#: Bits of the filters for frequent words and pairs: 16 for each, between these bounds (128 KB to 32 MB).
 FILTER_BITS = (1 << 20, 1 << 28)
 
 _BLANK, _BREAK = 1, 2
@@ -78,10 +78,6 @@ class Words:
         phrase = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
         return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[one])), phrase.cast(pa.string()), pa.array(n)], ["lang", "phrase", "n"]), inverse
 
-    def together(self, size: int) -> np.ndarray:
-        """Where a phrase of ``size`` words begins: its last word is in the same piece."""
-        return np.flatnonzero(self.piece[size - 1:] == self.piece[:len(self.piece) - size + 1])
-
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
@@ -94,14 +90,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                 yield words
 
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for w in _slices(batches):
-        code = w.lang * len(w.names) + w.word
-        yield w.counted(code, np.arange(len(code)), 1)[0]
+        yield w.counted(w.lang * len(w.names) + w.word, np.arange(len(w.word)), 1)[0]
         total = np.bincount(w.lang)
         yield pa.RecordBatch.from_arrays([w.langs.cast(pa.string()), pa.array([ALL_WORDS] * len(total)), pa.array(total)], ["lang", "phrase", "n"])
-        at = w.together(2)
-        yield w.counted(code[at] * len(w.names) + w.word[at + 1], at, 2)[0]
 
 
 def _rotated(number: np.ndarray, by: int) -> np.ndarray:
@@ -112,36 +105,42 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in names.to_pylist()), np.uint64, len(names))
 
 
-def _pair_place(bits: int) -> Column:
-    """A pair's bit in the filter, as ``_frequent_pairs`` computes it; ``xxhash64`` has the seed 42."""
-    def rotated(c: Column, by: int) -> Column:
-        return F.shiftleft(c, by).bitwiseOR(F.shiftrightunsigned(c, 64 - by))
-
-    words = F.split("phrase", " ")
-    mixed = rotated(F.xxhash64("lang"), 42).bitwiseXOR(rotated(F.xxhash64(words[0]), 21)).bitwiseXOR(F.xxhash64(words[1]))
-    return mixed.bitwiseAND(F.lit(bits - 1).cast("long"))
-
-
-def _frequent_pairs(w: Words, bits: np.ndarray) -> np.ndarray:
-    """For each word, whether it and the next may be a frequent pair of one piece."""
-    lang, name = _hashes(w.langs), _hashes(w.names)
-    first, second = name[w.word[:-1]], name[w.word[1:]]
-    place = (_rotated(lang, 42)[w.lang[:-1]] ^ _rotated(first, 21) ^ second) & np.uint64(64 * len(bits) - 1)
-    marked = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)
-    return np.append((marked == 1) & (w.piece[:-1] == w.piece[1:]), False)
+class FrequentParts:
+    """A table of bits, of bounded size, in which all frequent words or pairs are marked.
 
+    Others may be marked by chance, the more the fuller the table is; their
+    phrases are then counted and found too rare, so the result is the same.
+    """
 
-def _pair_filter(pairs: DataFrame) -> np.ndarray:
-    """A table of bits, of bounded size, in which all ``pairs`` are marked."""
-    low, high = FILTER_BITS
-    bits = min(high, max(low, 1 << (16 * pairs.count()).bit_length()))
-    place = _pair_place(bits)
-    words = (pairs.select(place.alias("place"))
-             .select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())  # at most FILTER_BITS / 64 rows
-    table = np.zeros(bits // 64, np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return table.view(np.uint64)
+    def __init__(self, frequent: DataFrame, size: int):
+        low, high = FILTER_BITS
+        bits = min(high, max(low, 1 << (16 * frequent.count()).bit_length()))
+        place = self._column(size).bitwiseAND(F.lit(bits - 1).cast("long")).alias("place")
+        words = (frequent.select(place).select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
+                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())  # at most FILTER_BITS / 64 rows
+        table = np.zeros(bits // 64, np.int64)
+        table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+        self.size, self.table = size, table.view(np.uint64)
+
+    @staticmethod
+    def _column(size: int) -> Column:
+        """The hash that ``begin`` computes in numpy; ``xxhash64`` has the seed 42."""
+        def rotated(c: Column, by: int) -> Column:
+            return F.shiftleft(c, by).bitwiseOR(F.shiftrightunsigned(c, 64 - by))
+
+        words = F.split("phrase", " ")
+        last = rotated(F.xxhash64("lang"), 42).bitwiseXOR(F.xxhash64(words[size - 1]))
+        return last if size == 1 else last.bitwiseXOR(rotated(F.xxhash64(words[0]), 21))
+
+    def begin(self, w: Words) -> np.ndarray:
+        """For each word, whether a frequent part within one piece may begin there."""
+        name = _hashes(w.names)[w.word]
+        place = _rotated(_hashes(w.langs), 42)[w.lang] ^ name
+        if self.size == 2:
+            place = place[1:] ^ _rotated(name, 21)[:-1]
+        place &= np.uint64(64 * len(self.table) - 1)
+        marked = (self.table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        return marked if self.size == 1 else np.append(marked & (w.piece[:-1] == w.piece[1:]), False)
 
 
 def _has_blank(phrase: str) -> Column:
@@ -151,33 +150,36 @@ def _has_blank(phrase: str) -> Column:
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """(``lang``, ``phrase``, ``n``) of all phrases with ``min_count`` occurrences, and (``lang``, ``n``) of all words.
 
-    ``texts`` has ``lang`` and ``text``.  Phrases have up to ``max_words`` words.
+    ``texts`` has ``lang`` and ``text``.  Phrases have two to ``max_words`` words, or one.
     """
-    spark = texts.sparkSession
-    summed = lambda counts: counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    short = texts.mapInArrow(_count_words_and_pairs, _KEY)
-    frequent = stored(summed(short).where((F.col("n") >= min_count) | (F.col("phrase") == ALL_WORDS)), "phrases")
-    totals = frequent.where(F.col("phrase") == ALL_WORDS).select("lang", "n")
-    frequent = frequent.where(F.col("phrase") != ALL_WORDS)
-    if max_words <= 2:
-        return frequent, totals
-    table = spark.sparkContext.broadcast(_pair_filter(frequent.where(_has_blank("phrase"))))
+    def summed(count) -> DataFrame:
+        counts = texts.mapInArrow(count, _KEY).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        return stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == ALL_WORDS)), "phrases")
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for w in _slices(batches):
+            frequent = known_words.value.begin(w)
+            at = np.flatnonzero(frequent[:-1] & frequent[1:] & (w.piece[:-1] == w.piece[1:]))
+            yield w.counted((w.lang[at] * len(w.names) + w.word[at]) * len(w.names) + w.word[at + 1], at, 2)[0]
 
     def count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in _slices(batches):
-            going = _frequent_pairs(w, table.value)
-            at = np.flatnonzero(going)
+            frequent = known_pairs.value.begin(w)
+            at = np.flatnonzero(frequent)
             code = np.unique((w.lang[at] * len(w.names) + w.word[at]) * len(w.names) + w.word[at + 1], return_inverse=True)[1]
             for size in range(3, max_words + 1):
-                longer = going[at + size - 2]
+                longer = frequent[at + size - 2]
                 at, code = at[longer], code[longer]
-                if not len(at):
-                    break
                 counts, code = w.counted(code * len(w.names) + w.word[at + size - 1], at, size)
                 yield counts
 
-    longer = summed(texts.mapInArrow(count_longer, _KEY)).where(F.col("n") >= min_count)
-    return stored(frequent.unionByName(longer), "phrases"), totals
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    words = summed(_count_words)
+    totals, words = words.where(F.col("phrase") == ALL_WORDS).select("lang", "n"), words.where(F.col("phrase") != ALL_WORDS)
+    known_words = broadcast(FrequentParts(words, 1))
+    pairs = summed(count_pairs)
+    known_pairs = broadcast(FrequentParts(pairs, 2))
+    return words.unionByName(pairs).unionByName(summed(count_longer)), totals
 
 
 def collocations(documents: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,

@@ -57,11 +57,10 @@ def test_equals_a_plain_count(spark, texts, top):
     assert got == sorted(plain(texts, top, 30)) and len({g[0] for g in got}) == 3
 
 
-def test_small_slices_and_a_full_filter_change_nothing(spark, texts, monkeypatch):
+def test_a_full_filter_changes_nothing(spark, texts, monkeypatch):
     frame = spark.createDataFrame(texts, "lang string, text string")
     want = sorted(plain(texts, 50, 5))
-    monkeypatch.setattr(phrases, "_pair_filter", lambda pairs: phrases.np.full(1 << 14, -1, "int64").view("uint64"))
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 1000)
+    monkeypatch.setattr(phrases, "FILTER_BITS", (64, 64))
     assert sorted(tuple(r) for r in collocations(frame, top=50, min_count=5).collect()) == want
 
 
@@ -73,7 +72,7 @@ def test_slices_cut_between_texts(size, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["a", "a", "b", "a"], "text": ["x y", None, "", "Y. zz"]})
     words = list(phrases._slices(iter([batch, batch[1:3], batch[3:]])))
     assert [w.names[i].as_py() for w in words for i in w.word.tolist()] == ["x", "y", "y", "zz", "y", "zz"]
-    assert [len(w.together(2)) for w in words] == {1: [1, 0, 0], 4: [1, 0, 0], 1 << 20: [1, 0]}[size]
+    assert [w.piece.tolist() for w in words] == {1: [[1, 1], [1, 2], [1, 2]], 4: [[1, 1], [1, 2], [1, 2]], 1 << 20: [[1, 1, 2, 3], [1, 2]]}[size]
 
 
 def test_empty_tables_and_long_texts(spark):
