@@ -4,7 +4,9 @@ A line's frequency is the share of a host's different texts that contain it.
 Menus, notices and slogans recur over a site, prose does not, so lines above a
 ratio are dropped from all pages of that host.  Prose does recur in copies of a
 page.  So equal texts count once, and a text counts for a line only if most of
-it is its own: near copies share most of their lines, and those stay.
+it is its own: near copies share most of their lines, and those stay.  On sites
+whose pages are mostly menu no such text may be left, but there most pages have
+the menu, and each has something else besides.
 
 Lines are counted by hash and summed before they are shuffled, so neither a
 large host nor a line that every page has is a hot key.
@@ -23,7 +25,8 @@ BOILERPLATE_RATIO = 0.005
 MIN_PAGES = 5
 #: On this many pages a line is no chance if most of the host's pages have it.
 MIN_OF_MOST = 3
-#: A text counts for its lines if no more of it than this is repeated elsewhere on the host.
+#: A text counts for its lines if no more of it than this is repeated elsewhere on the host,
+#: and for a line that most of the host's texts have if anything else is left of it.
 MOSTLY = 0.5
 #: The least share of a page that has to be left for its lines to be dropped.
 LEAST_LEFT = 0.1
@@ -43,8 +46,11 @@ def _amount(lines: Column) -> Column:
 
 
 def _is_frequent(ratio: float, min_pages: int) -> Column:
-    by_ratio = (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
-    return by_ratio | ((F.col("n") >= MIN_OF_MOST) & (2 * F.col("n") > F.col("pages")))
+    return (F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages")) | _most_have_it("n")
+
+
+def _most_have_it(n: str) -> Column:
+    return (F.col(n) >= MIN_OF_MOST) & (2 * F.col(n) > F.col("pages"))
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -62,10 +68,11 @@ def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pa
                       .groupBy("host", "pages").agg(F.collect_list("line").alias("repeated")), "lines")
 
     shared = F.filter(lines, lambda line: _has_text(line) & F.array_contains("repeated", _line_hash(line)))
-    own = pages.join(repeated, "host").where(_amount(shared) <= MOSTLY * _amount(lines))
-    counts = (own.select("host", "pages", "text_hash", F.explode(hashes(shared)).alias("line")).distinct()
-              .groupBy("host", "pages", "line").agg(F.count("*").alias("n")))
-    return counts.where(_is_frequent(ratio, min_pages)).groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    own = pages.join(repeated, "host").where(_amount(shared) < _amount(lines))
+    counts = (own.select("host", "pages", "text_hash", (_amount(shared) <= MOSTLY * _amount(lines)).alias("is_own"), F.explode(hashes(shared)).alias("line"))
+              .distinct().groupBy("host", "pages", "line").agg(F.count_if("is_own").alias("n"), F.count("*").alias("n_with_more")))
+    return (counts.where(_is_frequent(ratio, min_pages) | _most_have_it("n_with_more"))
+            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_column: str = "text",
@@ -76,7 +83,7 @@ def drop_boilerplate(documents: DataFrame, host_column: str = "source", text_col
     without a host keep their text, and a null text stays null with no lines.  A
     page of which less than ``LEAST_LEFT`` would be left stays whole, so that
     removing near duplicates can keep one of its kind.  Columns of any name
-    survive inside ``row``.
+    survive inside ``row``; an empty table gives an empty result.
     """
     rows = documents.select(F.struct("*").alias("row"))
     pages = rows.select(F.col(f"row.{host_column}").alias("host"), F.col(f"row.{text_column}").alias("text"))

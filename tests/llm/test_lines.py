@@ -22,8 +22,9 @@ def test_equals_a_plain_count(spark):
     total = Counter(h for h, _ in {p[1:] for p in pages})
     frequent = lambda seen: {k for k, n in seen.items() if k[0] and (n >= 5 and n > 0.05 * total[k[0]] or n >= 3 and n > total[k[0]] / 2)}
     repeated = frequent(Counter((h, x) for _, h, t in pages for x in set(split(t)) if x))
-    drop = frequent(Counter((h, x) for h, t in {p[1:] for p in pages} for x in set(split(t))
-                            if x and size(y for y in split(t) if (h, y) in repeated) <= 0.5 * size(split(t))))
+    share = lambda h, t: size(y for y in split(t) if (h, y) in repeated) / max(1, size(split(t)))
+    counted = lambda most: Counter((h, x) for h, t in {p[1:] for p in pages} if t and share(h, t) <= most for x in set(split(t)) if (h, x) in repeated)
+    drop = frequent(counted(0.5)) | {k for k, n in counted(0.9999).items() if n >= 3 and n > total[k[0]] / 2}
     assert drop
 
     def clean(h, t):
@@ -67,3 +68,10 @@ def test_small_hosts_lose_what_most_pages_have(spark):
     rows = spark.createDataFrame([(10 * h + i, str(h), text(h, i)) for h, i in pages], "doc_id long, source string, text string")
     want = {10 * h + i: text(h, i).replace("\nmenu", "" if h in (3, 4, 5) else "\nmenu") for h, i in pages}
     assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == want
+
+
+def test_sites_that_are_mostly_menu(spark):
+    menu = [f"menu entry {k}" for k in range(12)]
+    own = lambda i: [f"the first line of page {i}, as long as three entries", f"and the second line of page {i}"]
+    rows = spark.createDataFrame([(i, "h", "\n".join([*menu, *own(i)])) for i in range(500)], "doc_id long, source string, text string")
+    assert {r.row.doc_id: r.text for r in drop_boilerplate(rows).collect()} == {i: "\n".join(own(i)) for i in range(500)}
