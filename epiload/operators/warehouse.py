@@ -9,11 +9,15 @@ Layout under one root folder::
 A load writes its rows first, into a folder of its own, and appends its audit
 row, which names that folder, last.  Readers only ever see loads that have an
 audit row, so a load that stops between the two writes is invisible, and its
-retry takes the same id.  Ids count the loads of one table, and an audit file is
-never replaced: of two processes that publish the same id, the later one fails
-and leaves the other's load as it is.  Incremental tables are the union of all their
-audited loads; a full-refresh table is its newest audited load, so a failed
-refresh leaves the previous contents in place.
+retry takes the same id.  Ids count the loads of one table.  A load starts from
+the table's newest audit row and publishes the next id; an audit file is never
+replaced, so of two loads that started from the same row the later one gets a
+``PublishConflict`` and can look at the table again.  Incremental tables are the
+union of all their audited loads; a full-refresh table is its newest audited load,
+so a failed refresh leaves the previous contents in place.
+
+Small loads can be merged: the audit row of a merge names the loads whose rows it
+holds, and from then on readers take it in their place.
 
 Each load lives in its own folder and each audit row in its own small JSON
 file, committed by an atomic rename, so loads of different tables can run
@@ -28,14 +32,19 @@ import datetime as dt
 import json
 import threading
 import uuid
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEED_WATERMARK = dt.date(1900, 1, 1)
 
+#: Shared file systems rename atomically; a local one checks first, so writers of one process take turns.
+_RENAMES = threading.Lock()
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType(), False),
@@ -45,9 +54,14 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
         T.StructField("path", T.StringType(), True),
+        T.StructField("merged", T.ArrayType(T.LongType()), True),
+        T.StructField("fingerprint", T.StringType(), True),
     ]
 )
 
+#: New audit files up to this number are read one by one, more of them by a Spark job.
+READ_SINGLY = 200
+
 OUTCOME_SCHEMA = "table_name string, status string, load_id bigint, rows_loaded bigint, dropped map<string,bigint>, violations map<string,bigint>, error string"
 
 
@@ -96,6 +110,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file through the cluster file system."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -113,6 +137,21 @@ class AuditRow:
     mode: str
     row_count: int
     path: str | None = None
+    merged: list[int] | None = None
+    fingerprint: str | None = None
+
+
+class PublishConflict(Exception):
+    """Another writer has published the load id first."""
+
+
+@dataclass(frozen=True)
+class Head:
+    """What a load starts from: the table's newest load id (0 without any), its watermark and the contents' fingerprint."""
+
+    load_id: int
+    watermark: dt.date | None
+    fingerprint: str | None
 
 
 class Warehouse:
@@ -122,8 +161,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._lock = threading.RLock()
-        self._next_ids: dict[str, int] = {}
-        self._audit_rows: list[AuditRow] | None = None
+        self._audit_rows: dict[str, AuditRow] = {}
 
     # ----- paths -------------------------------------------------------
     def new_load_path(self, table: str, load_id: int) -> str:
@@ -144,46 +182,55 @@ class Warehouse:
         return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.root}/audit/load-*.json")
 
     def audit_rows(self) -> list[AuditRow]:
-        """The audit rows, read once per process and then kept current with this process's appends.
+        """The audit rows of this moment, other writers' included.
 
-        The audit holds one small row per load, so this is metadata; keeping it
-        in memory saves a job per load.
+        Audit files never change, so each is read once; the folder is listed anew
+        each time.  The audit holds one small row per load, so this is metadata.
         """
         with self._lock:
-            if self._audit_rows is None:
-                self._audit_rows = [AuditRow(*r) for r in self.audit().collect()]
-            return list(self._audit_rows)
+            folder = f"{self.root}/audit"
+            new = [name for name in list_files(self.spark, folder, "load-") if name not in self._audit_rows]
+            if len(new) <= READ_SINGLY:
+                found = {name: json.loads(read_text(self.spark, f"{folder}/{name}")) for name in new}
+                day = lambda text: dt.date.fromisoformat(text) if text else None
+                self._audit_rows |= {name: AuditRow(**r | {"pickup_criteria": day(r["pickup_criteria"]), "run_date": day(r["run_date"])})
+                                     for name, r in found.items()}
+            else:
+                rows = self.spark.read.schema(AUDIT_SCHEMA).json([f"{folder}/{name}" for name in new]).collect()
+                self._audit_rows |= {self.audit_path(r.table_name, r.load_id).rsplit("/", 1)[-1]: AuditRow(**r.asDict()) for r in rows}
+            return list(self._audit_rows.values())
+
+    def rows_of(self, table: str) -> list[AuditRow]:
+        """The table's audit rows, oldest first."""
+        return sorted((r for r in self.audit_rows() if r.table_name.lower() == table.lower()), key=lambda r: r.load_id)
+
+    def head(self, table: str) -> Head:
+        """The table's newest load id, watermark and fingerprint, all of one moment."""
+        rows = self.rows_of(table)
+        return Head(rows[-1].load_id if rows else 0, next((r.pickup_criteria for r in reversed(rows) if r.pickup_criteria), None),
+                    next((r.fingerprint for r in reversed(rows) if r.mode != "seed"), None))
 
     def next_load_id(self, table: str) -> int:
-        """Allocate the table's next load id: one above its highest audited id, counted per process.
-
-        A retry after a stopped load therefore gets the stopped load's id back.
-        """
-        with self._lock:
-            key = table.lower()
-            if key not in self._next_ids:
-                self._next_ids[key] = max((r.load_id for r in self.audit_rows() if r.table_name.lower() == key), default=0) + 1
-            self._next_ids[key] += 1
-            return self._next_ids[key] - 1
+        """One above the table's highest audited id; the retry of a stopped load therefore gets its id back."""
+        return self.head(table).load_id + 1
 
     def append_audit(self, row: AuditRow) -> None:
-        """Publish a load by appending its audit row: write a temporary file, then rename it into place."""
-        record = {
-            "load_id": row.load_id,
-            "table_name": row.table_name,
-            "pickup_criteria": row.pickup_criteria.isoformat() if row.pickup_criteria else None,
-            "run_date": row.run_date.isoformat() if row.run_date else None,
-            "mode": row.mode,
-            "row_count": row.row_count,
-            "path": row.path,
-        }
-        final = self.audit_path(row.table_name, row.load_id)
+        """Publish a load by appending its audit row: write a temporary file, then rename it into place.
+
+        Raises ``PublishConflict`` if the table already has an audit row with this id.
+        """
+        day = lambda d: d.isoformat() if d else None
+        record = asdict(row) | {"pickup_criteria": day(row.pickup_criteria), "run_date": day(row.run_date)}
         temp = f"{self.root}/audit/_tmp-{uuid.uuid4().hex}.json"
         write_text(self.spark, temp, json.dumps(record) + "\n")
-        rename_new(self.spark, temp, final)
-        with self._lock:
-            if self._audit_rows is not None:
-                self._audit_rows.append(row)
+        try:
+            with _RENAMES:
+                rename_new(self.spark, temp, self.audit_path(row.table_name, row.load_id))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+            remove_own_folder(self.spark, temp)
+            raise PublishConflict(f"{row.table_name}: load {row.load_id} was published by another writer") from None
 
     def current_watermarks(self) -> DataFrame:
         """Per table: newest non-null watermark by load id, last run date and load count."""
@@ -191,8 +238,7 @@ class Warehouse:
 
     def watermark(self, table: str) -> dt.date | None:
         """The stored watermark of one table, or None when the table has no audit row."""
-        rows = [r for r in self.audit_rows() if r.table_name.lower() == table.lower() and r.pickup_criteria]
-        return max(rows, key=lambda r: r.load_id).pickup_criteria if rows else None
+        return self.head(table).watermark
 
     def seed_watermarks(self, tables: list[str]) -> list[str]:
         """Append a ``1900-01-01`` seed row for every table that has no audit row yet."""
@@ -200,8 +246,9 @@ class Warehouse:
         seeded = []
         for t in tables:
             if t.lower() not in known:
-                self.append_audit(AuditRow(self.next_load_id(t), t, SEED_WATERMARK, None, "seed", 0))
-                seeded.append(t)
+                with suppress(PublishConflict):  # another writer has just seeded it
+                    self.append_audit(AuditRow(1, t, SEED_WATERMARK, None, "seed", 0))
+                    seeded.append(t)
         return seeded
 
     # ----- readers -----------------------------------------------------
@@ -214,19 +261,21 @@ class Warehouse:
             return self.spark.createDataFrame([], OUTCOME_SCHEMA)
         return self.spark.read.schema(OUTCOME_SCHEMA).json(f"{self.root}/outcomes")
 
-    def published_loads(self, table: str) -> list[tuple[int, str, str]]:
-        rows = [r for r in self.audit_rows() if r.table_name.lower() == table.lower()
-                and r.mode in ("append", "replace")]
-        return sorted((int(r.load_id), r.mode, r.path) for r in rows)
+    def published_loads(self, table: str) -> list[AuditRow]:
+        """The loads that make up the table now, oldest first: the newest full refresh, or all that no merge replaces."""
+        rows = [r for r in self.rows_of(table) if r.mode != "seed"]
+        newest = max((r.load_id for r in rows if r.mode == "replace"), default=0)
+        merged = {load for r in rows for load in r.merged or []}
+        return [r for r in rows if r.load_id >= newest and r.load_id not in merged]
 
     def read_table(self, table: str, schema: T.StructType) -> DataFrame:
         """The table as readers see it: audited loads only."""
-        loads = self.published_loads(table)
-        newest = max((lid for lid, mode, _ in loads if mode == "replace"), default=0)
-        paths = [path for lid, _, path in loads if lid >= newest]
-        if not paths:
+        return self.read_loads(self.published_loads(table), schema)
+
+    def read_loads(self, loads: list[AuditRow], schema: T.StructType) -> DataFrame:
+        if not loads:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(r.path for r in loads))
 
 
 def watermark_state(audit: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from epiload.plans.specs import Col, FeedSpec
 WM = "__wm"
 RAW_PREFIX = "__raw__"
 UNREADABLE = "unreadable_watermark"
+BROKEN = "__broken"
 CONVERTED_KINDS = ("int", "bigint", "double", "date", "timestamp")
 
 
@@ -195,21 +196,17 @@ def breaks_a_limit(spec: FeedSpec) -> Column:
     return broken
 
 
-def violating_rows(spec: FeedSpec, staged: DataFrame) -> DataFrame:
-    """The staged rows that break a limit, one row per (row, rule), for quarantine.
+def with_broken_limits(spec: FeedSpec, staged: DataFrame) -> DataFrame:
+    """``staged`` with the column and rule of each limit that a row breaks, null if it breaks none."""
+    hits = [F.when(p, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"))) for col, rule, p in violation_rules(spec)]
+    found = F.when(breaks_a_limit(spec), F.filter(F.array(*hits), lambda hit: hit.isNotNull())) if hits else F.lit(None)
+    return staged.withColumn(BROKEN, found.cast("array<struct<column_name:string,rule:string>>"))
 
-    Rows are filtered on "any rule broken" first, so only violating rows are
-    serialized and expanded.
-    """
-    rules = violation_rules(spec)
-    if not rules:
-        return staged.sparkSession.createDataFrame([], "feed string, column_name string, rule string, row string")
-    tagged = staged.where(breaks_a_limit(spec)).select(
-        F.to_json(F.struct(*[F.col(c) for c in spec.target_columns()])).alias("row"),
-        F.array(*[F.when(p, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
-                  for col, rule, p in rules]).alias("hits"),
-    )
-    return tagged.select("row", F.explode("hits").alias("h")).where(F.col("h").isNotNull()).select(
+
+def violating_rows(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    """The rows of ``with_broken_limits`` that break a limit, one row per (row, rule), for quarantine."""
+    row = F.to_json(F.struct(*[F.col(c) for c in spec.target_columns()])).alias("row")
+    return rows.where(F.col(BROKEN).isNotNull()).select(row, F.explode(BROKEN).alias("h")).select(
         F.lit(spec.table).alias("feed"), "h.column_name", "h.rule", "row"
     )
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +24,8 @@ from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import CALENDAR_START, calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
-from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Warehouse, exists, remove_own_folder
-from epiload.plans.feeds import UNREADABLE, WM, breaks_a_limit, published, stage_feed, violating_rows, violation_metrics
+from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Head, PublishConflict, Warehouse, exists, remove_own_folder
+from epiload.plans.feeds import BROKEN, UNREADABLE, WM, stage_feed, violating_rows, violation_metrics, with_broken_limits
 from epiload.plans.specs import FeedSpec
 from epiload.session import new_work_dir
 from epiload.sources.deliveries import delivered_rows
@@ -33,6 +34,12 @@ from epiload.sources.tables import read_raw
 # The fixed run clock used when a caller does not pass one.
 DEFAULT_CLOCK = dt.datetime(2024, 2, 1, 6, 0, 0)
 
+# Rows of one file of a slice and of a merged load.
+SLICE_FILE_ROWS = 1_000_000
+MERGED_FILE_ROWS = 5_000_000
+
+BROKEN_FIELD = T.StructField(BROKEN, T.ArrayType(T.StructType([T.StructField("column_name", T.StringType()), T.StructField("rule", T.StringType())])))
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -122,39 +129,55 @@ def record(run: Run, report: LoadReport) -> LoadReport:
     return report
 
 
-def run_feed_load(
-    run: Run,
-    spec: FeedSpec,
-    raw: DataFrame,
-    since: dt.date | None = None,
-    load_id: int | None = None,
-    publish: bool = True,
-) -> LoadReport:
+@dataclass(frozen=True)
+class StagedLoad:
+    """Checked rows in a folder that no reader sees yet, and the audit row they were chosen by."""
+
+    spec: FeedSpec
+    head: Head
+    path: str
+    rows: int
+    watermark: dt.date | None
+    dropped: dict
+    fingerprint: str | None = None
+
+
+def run_feed_load(run: Run, spec: FeedSpec, raw: DataFrame, since: dt.date | None = None, publish: bool = True) -> LoadReport:
     """Load one feed: stage, write, check, then publish with one audit row.
 
     ``since`` overrides the stored watermark (incremental feeds).  With
     ``publish=False`` the rows are written but no audit row is appended, which is
     what a load that stops before its last step leaves behind.
     """
+    staged = stage_load(run, spec, raw, since)
+    if isinstance(staged, LoadReport):
+        return staged
+    if not publish:
+        return LoadReport(spec.table, spec.mode, "written", staged.rows, staged.head.watermark or SEED_WATERMARK, staged.head.load_id + 1, staged.dropped)
+    return publish_load(run, staged)
+
+
+def stage_load(run: Run, spec: FeedSpec, raw: DataFrame, since: dt.date | None = None) -> StagedLoad | LoadReport:
+    """Write a load's rows where no reader looks; a report instead if they break a limit or bring nothing new."""
     wh = run.warehouse
     raw = spread_small_input(raw)
-    if spec.incremental:
-        stored = since if since is not None else wh.watermark(spec.table)
-        prior = stored or SEED_WATERMARK
-    else:
-        stored, prior = None, None
+    head = wh.head(spec.table)
+    prior = (since or head.watermark or SEED_WATERMARK) if spec.incremental else None
     lookups: dict = {}
     staged = stage_feed(spec, raw, run.dims, prior, run.now, lookups)
     metrics = [F.count(F.lit(1)).alias("rows")]
     if spec.incremental and spec.watermark_source:
         metrics.append(F.max(WM).alias("wm"))
+    if not spec.incremental:
+        metrics += fingerprint(spec)
     metrics += violation_metrics(spec)
     obs = Observation(f"load_{spec.table}_{id(staged)}")
     observed = staged.observe(obs, *metrics)
 
-    lid = load_id if load_id is not None else wh.next_load_id(spec.table)
+    lid = head.load_id + 1
     path = wh.new_load_path(spec.table, lid)
-    published(spec, observed).write.parquet(path)
+    # the watermark date stays in the files, beside the columns that readers ask for
+    observed.select(*spec.target_columns(), *[c for c in observed.columns if c == WM]).write.parquet(path)
     m = obs.get
     unreadable = int(lookups.pop(UNREADABLE).get["rows"]) if UNREADABLE in lookups else 0
     dropped = _lookup_drops(lookups)
@@ -162,20 +185,59 @@ def run_feed_load(
     if unreadable:
         violations[f"{spec.watermark_source}::date"] = unreadable
     if violations:
-        violating_rows(spec, staged).write.mode("overwrite").parquet(
-            f"{wh.root}/quarantine/{spec.table}/load-{lid:010d}"
-        )
+        violating_rows(spec, with_broken_limits(spec, staged)).write.parquet(f"{wh.root}/quarantine/{spec.table}/{path.rsplit('/', 1)[-1]}")
         remove_own_folder(run.spark, path)
         return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, lid, dropped, violations))
     rows = int(m["rows"])
-    if spec.incremental and rows == 0:
+    contents = None if spec.incremental else f"{rows}:{m['sum_1']}:{m['sum_2']}"
+    if spec.incremental and rows == 0 or contents and contents == head.fingerprint:
         remove_own_folder(run.spark, path)
         return record(run, LoadReport(spec.table, spec.mode, "unchanged", 0, prior, None, dropped))
-    new_wm = m.get("wm") if spec.incremental else None
-    if not publish:
-        return LoadReport(spec.table, spec.mode, "written", rows, prior, lid, dropped)
-    wh.append_audit(AuditRow(lid, spec.table, new_wm, run.run_date, spec.mode, rows, path))
-    return record(run, LoadReport(spec.table, spec.mode, "loaded", rows, new_wm, lid, dropped))
+    return StagedLoad(spec, head, path, rows, m.get("wm"), dropped, contents)
+
+
+def fingerprint(spec: FeedSpec) -> list[Column]:
+    """Two sums of row hashes: equal for the same rows in any order, each as often, whenever they were loaded."""
+    cells = [x for c in spec.columns for x in (F.col(c.target), F.col(c.target).isNull())]  # a hash passes over nulls
+    return [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+
+
+def publish_load(run: Run, load: StagedLoad) -> LoadReport:
+    """Append the load's audit row; if another writer was first, keep the rows after its watermark and try again."""
+    spec, wh = load.spec, run.warehouse
+    while True:
+        lid = load.head.load_id + 1
+        try:
+            wh.append_audit(AuditRow(lid, spec.table, load.watermark, run.run_date, spec.mode, load.rows, load.path, fingerprint=load.fingerprint))
+            return record(run, LoadReport(spec.table, spec.mode, "loaded", load.rows, load.watermark, lid, load.dropped))
+        except PublishConflict:
+            load = _after_newest(run, load)
+            if load.rows == 0 and spec.incremental:
+                remove_own_folder(run.spark, load.path)
+                return record(run, LoadReport(spec.table, spec.mode, "unchanged", 0, load.head.watermark, None, load.dropped))
+
+
+def _after_newest(run: Run, load: StagedLoad) -> StagedLoad:
+    """The load as it would be had it started from the table's present newest audit row."""
+    head = run.warehouse.head(load.spec.table)
+    if not load.spec.incremental or head.watermark == load.head.watermark:
+        return replace(load, head=head)
+    obs = Observation(f"newer_{load.spec.table}_{head.load_id}")
+    newer = run.spark.read.parquet(load.path).where(F.col(WM) > F.lit(head.watermark))
+    path = run.warehouse.new_load_path(load.spec.table, head.load_id + 1)
+    newer.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(WM).alias("wm")).write.parquet(path)
+    remove_own_folder(run.spark, load.path)
+    return replace(load, head=head, path=path, rows=int(obs.get["rows"]), watermark=obs.get["wm"])
+
+
+def load_together(runs: list[Run], spec: FeedSpec, deliveries: list[DataFrame]) -> list[LoadReport]:
+    """Load one table from several writers at once, each with its own run and delivery.
+
+    All writers have staged their rows before the first one publishes.
+    """
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        staged = list(pool.map(lambda run, raw: stage_load(run, spec, raw), runs, deliveries))
+        return list(pool.map(lambda run, load: load if isinstance(load, LoadReport) else publish_load(run, load), runs, staged))
 
 
 def spread_small_input(raw: DataFrame) -> DataFrame:
@@ -225,57 +287,105 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
     """Load an incremental feed one publication slice at a time, oldest first, each its own audited load.
 
     Every slice is one value of the feed's watermark date.  Instead of one full
-    job per slice, the rows are staged once: a single job writes the typed rows
-    partitioned by slice, a single aggregation counts rows and limit violations
-    per slice.  Publishing a slice then only appends the audit row that names its
-    staged folder.  The incremental rule still holds per slice: a slice loads
-    only if its date is after the watermark stored by the slices before it.  A
-    slice that breaks a declared limit publishes nothing, its bad rows go to
-    quarantine, and the later slices wait: they load, in order, by a call that
-    brings the corrected slice.
+    job per slice, a single job writes the typed rows partitioned by slice, and
+    the written files tell how many rows and limit violations each has.
+    Publishing a slice then only appends the audit row that names its folder.  The
+    incremental rule still holds per slice: a slice loads only if its date is
+    after the watermark stored by then, whoever stored it.  A slice that breaks a
+    declared limit publishes nothing, its bad rows go to quarantine, and the later
+    slices wait: they load, in order, by a call that brings the corrected slice.
+    Rows whose date can't be read belong to no slice, so they reject the whole
+    delivery.
     """
     wh = run.warehouse
     start = wh.watermark(spec.table) or SEED_WATERMARK
-    staged = stage_feed(spec, raw, run.dims, start, run.now)
+    text = na_to_null(spec.watermark_source)
+    days = (raw.groupBy(parse_date_strict(text, spec.watermark_fmt).alias("slice"))
+            .agg(F.count("*").alias("rows"), F.count_if(text.isNotNull()).alias("dated")).collect())  # one row for each publication
+    unreadable = sum(r["dated"] for r in days if r["slice"] is None)
+    if unreadable:
+        return [(None, record(run, LoadReport(spec.table, spec.mode, "failed", 0, start, violations={f"{spec.watermark_source}::date": unreadable})))]
+    by_slice: dict[dt.date, dict] = {r["slice"]: {"rows": 0, "broken": 0} for r in days if r["slice"] and r["slice"] > start}
+    if not by_slice:
+        return []
     stage_dir = f"{wh.root}/tables/{spec.table}/{new_work_dir(run.spark, 'slices').rsplit('/', 1)[-1]}"
-    stats = staged.groupBy(F.col(WM).alias("slice")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(breaks_a_limit(spec)).alias("broken"), *violation_metrics(spec))
-    by_slice = {r["slice"]: r.asDict() for r in stats.collect()}
-    rows = staged.select(*spec.target_columns(), F.col(WM).alias("__slice"))
-    # Range-partitioned by slice, each task writes files for few slices; a row hash as second key
-    # spreads a large slice over several tasks.
-    spread = F.xxhash64(*[F.col(c) for c in spec.target_columns()])
-    rows = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, F.col("__slice"), spread)
-    rows.write.partitionBy("__slice").parquet(stage_dir)
-    day_of = parse_date_strict(na_to_null(spec.watermark_source), spec.watermark_fmt)
-    for r in raw.select(day_of.alias("slice")).where(F.col("slice") > F.lit(start)).distinct().collect():
-        by_slice.setdefault(r["slice"], {"rows": 0})
+    staged = with_broken_limits(spec, stage_feed(spec, raw, run.dims, start, run.now)).select(*spec.target_columns(), BROKEN, F.col(WM).alias("__slice"))
+    # a task holds whole slices, but several tasks share one that is large
+    large = [F.lit(x) for r in days if r["slice"] and r["rows"] > SLICE_FILE_ROWS for x in (r["slice"], -(-r["rows"] // SLICE_FILE_ROWS))]
+    files = F.coalesce(F.create_map(*large)[F.col("__slice")], F.lit(1)) if large else F.lit(1)
+    staged.repartition("__slice", F.pmod(F.xxhash64(*spec.target_columns()), files)).write.partitionBy("__slice").parquet(stage_dir)
+
+    written = run.spark.read.schema(T.StructType([*spec.target_schema(), BROKEN_FIELD, T.StructField("__slice", T.DateType())])).parquet(stage_dir)
+    for r in written.groupBy("__slice").agg(F.count("*").alias("rows"), F.count(BROKEN).alias("broken")).collect():
+        by_slice[r["__slice"]] = r.asDict()
     results: list[tuple[dt.date, LoadReport]] = []
     stopped = False
     for day in sorted(by_slice):
-        r = by_slice[day]
-        violations = {k[3:]: int(v) for k, v in r.items() if k.startswith("v::") and v}
-        stored = wh.watermark(spec.table) or SEED_WATERMARK
+        rows, broken = by_slice[day]["rows"], by_slice[day]["broken"]
         if stopped:
-            results.append((day, LoadReport(spec.table, spec.mode, "waiting", 0, stored)))
-            continue
-        if violations and day > stored:
+            results.append((day, LoadReport(spec.table, spec.mode, "waiting", 0, wh.watermark(spec.table) or SEED_WATERMARK)))
+        elif broken:
             stopped = True
-            violating_rows(spec, staged.where(F.col(WM) == F.lit(day))).write.parquet(
-                f"{wh.root}/quarantine/{spec.table}/{stage_dir.rsplit('/', 1)[-1]}")
-            results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, stored, None, {}, violations,
-                                                        quarantined=int(r["broken"])))))
-            continue
-        if day is None or day <= stored or not r["rows"]:
-            results.append((day, LoadReport(spec.table, spec.mode, "unchanged", 0, stored)))
-            continue
-        lid = wh.next_load_id(spec.table)
-        wh.append_audit(AuditRow(lid, spec.table, day, run.run_date, spec.mode, int(r["rows"]), f"{stage_dir}/__slice={day.isoformat()}"))
-        results.append((day, LoadReport(spec.table, spec.mode, "loaded", int(r["rows"]), day, lid)))
+            bad = violating_rows(spec, written.where(F.col("__slice") == F.lit(day)))
+            path = f"{wh.root}/quarantine/{spec.table}/{stage_dir.rsplit('/', 1)[-1]}"
+            bad.write.parquet(path)
+            rules = run.spark.read.parquet(path).groupBy("column_name", "rule").count().collect()
+            results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, wh.watermark(spec.table) or SEED_WATERMARK,
+                                                        violations={f"{r[0]}::{r[1]}": r[2] for r in rules}, quarantined=broken))))
+        else:
+            results.append((day, _publish_slice(run, spec, day, rows, f"{stage_dir}/__slice={day.isoformat()}")))
     if not any(rep.status == "loaded" for _, rep in results):
         remove_own_folder(run.spark, stage_dir)
     return results
 
 
+def _publish_slice(run: Run, spec: FeedSpec, day: dt.date, rows: int, path: str) -> LoadReport:
+    while True:
+        head = run.warehouse.head(spec.table)
+        stored = head.watermark or SEED_WATERMARK
+        if day <= stored or not rows:
+            return LoadReport(spec.table, spec.mode, "unchanged", 0, stored)
+        with suppress(PublishConflict):
+            run.warehouse.append_audit(AuditRow(head.load_id + 1, spec.table, day, run.run_date, spec.mode, rows, path))
+            return LoadReport(spec.table, spec.mode, "loaded", rows, day, head.load_id + 1)
+
+
+def merge_loads(run: Run, spec: FeedSpec, period: Callable[[dt.date], object]) -> list[AuditRow]:
+    """Merge an incremental table's loads whose newest date has the same ``period`` into one load each.
+
+    Readers switch to a merged load when its audit row appears, which names the
+    loads it replaces; their files stay, for readers that have begun.  Rows,
+    load times and the watermark stay as they are.  A merge that stops before
+    its audit row leaves the table as it was, and a period of one load is left alone.
+    """
+    wh = run.warehouse
+    by_id = {r.load_id: r for r in wh.rows_of(spec.table)}
+
+    def newest(row: AuditRow) -> dt.date | None:
+        return row.pickup_criteria or max((newest(by_id[i]) for i in row.merged or []), default=None)
+
+    groups: dict[object, list[AuditRow]] = {}
+    for row in wh.published_loads(spec.table):
+        if newest(row):
+            groups.setdefault(period(newest(row)), []).append(row)
+    done = []
+    for rows in groups.values():
+        if len(rows) < 2:
+            continue
+        count = sum(r.row_count for r in rows)
+        path = wh.new_load_path(spec.table, max(by_id) + 1)
+        wh.read_loads(rows, spec.target_schema()).coalesce(-(-count // MERGED_FILE_ROWS)).write.parquet(path)
+        ids = [r.load_id for r in rows]
+        while set(ids) <= {r.load_id for r in wh.published_loads(spec.table)}:  # else another merge was first
+            merged = AuditRow(wh.next_load_id(spec.table), spec.table, None, run.run_date, "merge", count, path, ids)
+            with suppress(PublishConflict):
+                wh.append_audit(merged)
+                done.append(merged)
+                break
+        else:
+            remove_own_folder(run.spark, path)
+    return done
+
+
 def reports_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_SCHEMA)

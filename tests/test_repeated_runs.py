@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from epiload.operators.warehouse import AuditRow, Warehouse
+from epiload.operators.warehouse import AuditRow, PublishConflict, Warehouse
 from epiload.plans.feed_specs import COUNTY_DEATHS
 from epiload.plans.loads import load_in_slices, open_run, run_feed_load
 from epiload.plans.state_cases import upsert_state_daily_cases
@@ -44,11 +44,11 @@ def test_states_keep_their_keys(spark, work_dir):
 
 def test_two_writers_keep_both_loads(spark, work_dir):
     one, two = (Warehouse(spark, f"{work_dir}/wh") for _ in range(2))
-    one.audit_rows(), two.audit_rows()
+    started = two.next_load_id("a")
     for warehouse, name in ((one, "a"), (two, "b")):
         warehouse.append_audit(AuditRow(warehouse.next_load_id(name), name, None, None, "append", 1, "x"))
-    with pytest.raises(Exception):
-        two.append_audit(AuditRow(two.next_load_id("a"), "a", None, None, "append", 2, "y"))
+    with pytest.raises(PublishConflict):
+        two.append_audit(AuditRow(started, "a", None, None, "append", 2, "y"))
     assert {(r.table_name, r.row_count) for r in Warehouse(spark, f"{work_dir}/wh").audit_rows()} == {("a", 1), ("b", 1)}
 
 
