@@ -270,11 +270,16 @@ def refresh_all(run: Run, specs: list[FeedSpec], raw_root: str, parallelism: int
     Feeds run as concurrent Spark jobs from a small thread pool so that small
     feeds do not wait behind large ones.
     """
+    return load_each(run, specs, lambda spec: run_feed_load(run, spec, delivered_rows(run.spark, raw_root, spec, deliveries)), parallelism)
+
+
+def load_each(run: Run, specs: list[FeedSpec], load: Callable[[FeedSpec], LoadReport], parallelism: int = 8) -> list[LoadReport]:
+    """``load`` every feed; an error is reported as its failure and stops no other feed."""
     run.warehouse.seed_watermarks([s.table for s in specs if s.incremental])
 
     def one(spec: FeedSpec) -> LoadReport:
         try:
-            return run_feed_load(run, spec, delivered_rows(run.spark, raw_root, spec, deliveries))
+            return load(spec)
         except Exception as exc:
             prior = (run.warehouse.watermark(spec.table) or SEED_WATERMARK) if spec.incremental else None
             return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, error=str(exc)))
