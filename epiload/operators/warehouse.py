@@ -128,6 +128,12 @@ def list_files(spark: SparkSession, path: str, prefix: str) -> list[str]:
             if st.isFile() and st.getPath().getName().startswith(prefix)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(hpath) or [])
+
+
 @dataclass(frozen=True)
 class AuditRow:
     load_id: int
