@@ -25,7 +25,7 @@ from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import CALENDAR_START, calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
 from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Head, PublishConflict, Warehouse, exists, remove_own_folder
-from epiload.plans.feeds import BROKEN, UNREADABLE, WM, stage_feed, violating_rows, violation_metrics, with_broken_limits
+from epiload.plans.feeds import BROKEN, UNREADABLE, WM, breaks_a_limit, stage_feed, violating_rows, violation_metrics, with_broken_limits
 from epiload.plans.specs import FeedSpec
 from epiload.session import new_work_dir
 from epiload.sources.deliveries import delivered_rows
@@ -185,7 +185,7 @@ def stage_load(run: Run, spec: FeedSpec, raw: DataFrame, since: dt.date | None =
     if unreadable:
         violations[f"{spec.watermark_source}::date"] = unreadable
     if violations:
-        violating_rows(spec, with_broken_limits(spec, staged)).write.parquet(f"{wh.root}/quarantine/{spec.table}/{path.rsplit('/', 1)[-1]}")
+        violating_rows(spec, with_broken_limits(spec, staged.where(breaks_a_limit(spec)))).write.parquet(f"{wh.root}/quarantine/{spec.table}/{path.rsplit('/', 1)[-1]}")
         remove_own_folder(run.spark, path)
         return record(run, LoadReport(spec.table, spec.mode, "failed", 0, prior, lid, dropped, violations))
     rows = int(m["rows"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
 from epiload.plans.feed_specs import TABLE_FEEDS
-from epiload.plans.feeds import published, stage_feed, violating_rows, with_broken_limits
+from epiload.plans.feeds import breaks_a_limit, published, stage_feed, violating_rows, with_broken_limits
 from epiload.plans.inputs import dimensions
 from epiload.plans.loads import DEFAULT_CLOCK, open_run, refresh_all, spread_small_input
 from epiload.operators.warehouse import SEED_WATERMARK
@@ -66,7 +66,7 @@ def check_column_limits(spark: SparkSession, raw_root: str, quarantine_dir: str
     for spec in TABLE_FEEDS.values():
         raw = spread_small_input(read_raw(spark, raw_root, spec.raw_table))
         staged = stage_feed(spec, raw, dims, SEED_WATERMARK, DEFAULT_CLOCK)
-        bad.append(violating_rows(spec, with_broken_limits(spec, staged)))
+        bad.append(violating_rows(spec, with_broken_limits(spec, staged.where(breaks_a_limit(spec)))))
     out = quarantine_dir or new_work_dir(spark, "quarantine")
     _union_all(bad).write.mode("overwrite").parquet(out)
     quarantined = spark.read.parquet(out)
