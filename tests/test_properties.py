@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epiload.functions import title_slug, to_int_rounded
+from epiload.functions.dates import parse_date_lenient
 from epiload.functions.text import SLUG_REMOVED_CHARS
 from epiload.operators.dimensions import state_dimension
 
@@ -46,3 +48,19 @@ def test_existing_state_keys_are_kept_and_new_codes_numbered_above(spark):
     got = {r.state_code: r.state_key for r in grown.collect()}
     assert got == {"BB": 1, "MM": 2, "AA": 3, "ZZ": 4}
     assert grown.select(F.countDistinct("state_key")).first()[0] == 4
+
+
+def test_lenient_dates_equal_a_trial_of_every_layout(spark):
+    layouts = ("yyyy/M/d", "M/d/yyyy", "yyyy-M-d", "M/d/yyyy h:mm:ss a", "yyyy-M-d'T'H:m:s", "yyyy-M-d H:m:s")
+    rnd = random.Random(6)
+    number = lambda: rnd.choice(["2020", "20", "1", "12", "07", "31", "02", "99", "02021", "", "x"])
+    texts = [number() + rnd.choice("/-/-/- ") + number() + rnd.choice("/-/-/-:") + number()
+             + rnd.choice(["", "", "", " 12:00:00 AM", " 1:2:3", "T04:05:06", " ", "T", " 13:00:00 PM"]) for _ in range(20_000)]
+    days = [dt.date(2020, 1, 1) + dt.timedelta(rnd.randrange(800)) for _ in range(900)]
+    texts += [layout.format(d.year, d.month, d.day) for d, layout in zip(days, 150 * [
+        "{}/{}/{}", "{1}/{2}/{0}", "{}-{:02}-{:02}", "{1:02}/{2:02}/{0} 12:00:00 AM", "{}-{}-{}T1:02:03", "{}-{}-{} 23:59:59"])]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None, "", "NA", "soon"]], "t string")
+    trial = F.coalesce(*[F.try_to_timestamp("t", F.lit(layout)) for layout in layouts]).cast("date")
+    compared = rows.select("t", parse_date_lenient("t").alias("day"), trial.alias("want"))
+    assert compared.where("day is distinct from want").collect() == []
+    assert compared.where("want is not null").count() > 900
