@@ -18,6 +18,7 @@ from epiload.llm.tables import stored
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
+    """The documents as pieces of training sequences (see ``epiload.llm.packing``); no documents give no pieces."""
     return pack(documents)
 
 
