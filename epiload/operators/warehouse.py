@@ -151,6 +151,18 @@ class PublishConflict(Exception):
     """Another writer has published the load id first."""
 
 
+def publish_as(spark: SparkSession, own: str, path: str) -> None:
+    """Rename a file or folder of this process to ``path``; if another writer has it, remove the own one and raise ``PublishConflict``."""
+    try:
+        with _RENAMES:
+            rename_new(spark, own, path)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        remove_own_folder(spark, own)
+        raise PublishConflict(f"{path} was published by another writer") from None
+
+
 @dataclass(frozen=True)
 class Head:
     """What a load starts from: the table's newest load id (0 without any), its watermark and the contents' fingerprint."""
@@ -229,14 +241,7 @@ class Warehouse:
         record = asdict(row) | {"pickup_criteria": day(row.pickup_criteria), "run_date": day(row.run_date)}
         temp = f"{self.root}/audit/_tmp-{uuid.uuid4().hex}.json"
         write_text(self.spark, temp, json.dumps(record) + "\n")
-        try:
-            with _RENAMES:
-                rename_new(self.spark, temp, self.audit_path(row.table_name, row.load_id))
-        except Py4JJavaError as error:
-            if "FileAlreadyExistsException" not in str(error.java_exception):
-                raise
-            remove_own_folder(self.spark, temp)
-            raise PublishConflict(f"{row.table_name}: load {row.load_id} was published by another writer") from None
+        publish_as(self.spark, temp, self.audit_path(row.table_name, row.load_id))
 
     def current_watermarks(self) -> DataFrame:
         """Per table: newest non-null watermark by load id, last run date and load count."""

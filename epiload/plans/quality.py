@@ -12,8 +12,9 @@ from epiload.functions.missing import na_to_null
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import breaks_a_limit, published, stage_feed, violating_rows, with_broken_limits
 from epiload.plans.inputs import dimensions
-from epiload.plans.loads import DEFAULT_CLOCK, open_run, refresh_all, spread_small_input
+from epiload.plans.loads import DEFAULT_CLOCK, Run, open_run, refresh_all, spread_small_input
 from epiload.operators.warehouse import SEED_WATERMARK
+from epiload.plans.specs import FeedSpec
 from epiload.plans.sql_text import nz, strict_date
 from epiload.session import new_work_dir
 from epiload.sources.catalog import catalog_scan
@@ -80,12 +81,15 @@ def check_foreign_keys(spark: SparkSession, raw_root: str, warehouse_root: str |
     run = open_run(spark, raw_root, warehouse_root)
     reports = refresh_all(run, list(TABLE_FEEDS.values()), raw_root)
     loaded = {r.table_name for r in reports if r.status in ("loaded", "unchanged")}
+    return missing_keys(run, [s for s in TABLE_FEEDS.values() if s.table in loaded])
+
+
+def missing_keys(run: Run, specs: list[FeedSpec]) -> DataFrame:
+    """(``table_name``, ``column_name``, ``key_value``, ``rows``) for the keys that published tables use and no dimension has."""
     states = run.dims.states_for_join().select(F.col("state_key").alias("__k"))
     days = run.dims.calendar_for_join().select(F.col("calendar_key").alias("__k"))
     frames = []
-    for spec in TABLE_FEEDS.values():
-        if spec.table not in loaded:
-            continue
+    for spec in specs:
         table = run.warehouse.read_table(spec.table, spec.target_schema())
         for c in spec.columns:
             if c.kind not in ("state_key", "calendar_key"):
@@ -100,7 +104,7 @@ def check_foreign_keys(spark: SparkSession, raw_root: str, warehouse_root: str |
                 F.col("key_value").cast("int"), "rows",
             ))
     if not frames:
-        return spark.createDataFrame([], "table_name string, column_name string, key_value int, rows bigint")
+        return run.spark.createDataFrame([], "table_name string, column_name string, key_value int, rows bigint")
     return _union_all(frames)
 
 

@@ -39,7 +39,7 @@ def _state_rows(spark: SparkSession, raw_root: str) -> DataFrame:
         na_to_null("time_period").try_cast("int").alias("time_period"),
         na_to_null("value").try_cast("decimal(20,6)").cast("double").alias("value"),
         "time_period_label",
-    )
+    ).distinct()  # a repeated row is one estimate
 
 
 def survey_latest_by_state(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def survey_national_trend(spark: SparkSession, raw_root: str) -> DataFrame:
         "indicator",
         na_to_null("time_period").try_cast("int").alias("time_period"),
         na_to_null("value").try_cast("decimal(20,6)").cast("double").alias("value"),
-    )
+    ).distinct()
     w = Window.partitionBy("indicator").orderBy("time_period")
     return rows.select("indicator", "time_period", "value", (F.col("value") - F.lag("value").over(w)).alias("change"))
 

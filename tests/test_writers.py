@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from epiload.operators.lookups import Dimensions
 from epiload.operators.warehouse import PublishConflict, Warehouse
+from epiload.plans import state_cases
 from epiload.plans.feed_specs import COUNTY_DEATHS, PROVIDER_CLAIMS
 from epiload.plans.loads import Run, load_in_slices, load_together, merge_loads, publish_load, run_feed_load, stage_load
+from epiload.plans.quality import missing_keys
 from tests.test_loads import _county_rows, _row, _table, run
 
 A, B, C = (_row(f"4/{d}/2020", covid=str(d)) for d in (1, 8, 15))
@@ -112,3 +116,28 @@ def test_an_audit_row_is_never_replaced(spark, run):
     row = run.warehouse.rows_of(COUNTY_DEATHS.table)[-1]
     with pytest.raises(PublishConflict):
         run.warehouse.append_audit(row)
+
+
+def test_a_key_without_its_dimension_row_is_found(spark, run):
+    run_feed_load(run, COUNTY_DEATHS, _county_rows(spark, [A, A, _row("4/2/2020", state="BB")]))
+    assert missing_keys(run, [COUNTY_DEATHS]).isEmpty()
+    fewer = Dimensions(run.dims.states.where("state_code <> 'AA'"), run.dims.calendar)
+    found = missing_keys(Run(spark, run.warehouse, fewer, run.now), [COUNTY_DEATHS]).collect()
+    assert [tuple(r) for r in found] == [(COUNTY_DEATHS.table, "state_key", 1, 2)]
+
+
+def test_two_upserts_at_once_keep_both(spark, data_root, work_dir, monkeypatch):
+    cases = spark.read.parquet(f"{data_root}/sf0.001/state_daily_cases.parquet")
+    for part in (0, 1):
+        cases.where(F.crc32("submission_date") % 2 == part).write.parquet(f"{work_dir}/{part}/state_daily_cases.parquet")
+    publish = state_cases.publish_as
+
+    def after_another(*args):
+        monkeypatch.setattr(state_cases, "publish_as", publish)
+        state_cases.upsert_state_daily_cases(spark, f"{work_dir}/1", f"{work_dir}/current")
+        publish(*args)
+
+    monkeypatch.setattr(state_cases, "publish_as", after_another)
+    merged = state_cases.upsert_state_daily_cases(spark, f"{work_dir}/0", f"{work_dir}/current")
+    whole = state_cases.upsert_state_daily_cases(spark, f"{data_root}/sf0.001")
+    assert merged.count() == whole.count() and merged.exceptAll(whole).isEmpty()
