@@ -30,9 +30,11 @@ class Dimensions:
     """The state and calendar dimensions of one run, with their checked sizes.
 
     The two small tables are cached once per run and reused by every feed.
+    ``names`` (optional) are the periods in which each state name is valid.
     """
 
-    def __init__(self, states: DataFrame, calendar: DataFrame):
+    def __init__(self, states: DataFrame, calendar: DataFrame, names: DataFrame | None = None):
+        self.names = names.cache() if names is not None else None
         self.states = states.cache()
         self.calendar = calendar.cache()
         self.state_rows = self.states.count()
@@ -45,8 +47,16 @@ class Dimensions:
         return bounded_broadcast(self.calendar, known_rows=self.calendar_rows)
 
 
-def state_lookup(df: DataFrame, dims: Dimensions, value: Column, by: str, key_name: str = "state_key") -> DataFrame:
-    """Add ``state_key`` where ``value`` equals a state code (``by='code'``) or name (``by='name'``)."""
+def state_lookup(df: DataFrame, dims: Dimensions, value: Column, by: str, key_name: str = "state_key", day: Column | None = None) -> DataFrame:
+    """Add ``state_key`` where ``value`` equals a state code (``by='code'``) or name (``by='name'``).
+
+    With name periods, a name matches only if it is valid on the row's ``day``.
+    """
+    if by == "name" and dims.names is not None and day is not None:
+        periods = bounded_broadcast(dims.names).select(
+            F.col("state_name").alias("__state_match"), F.col("state_key").alias(key_name), F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to"))
+        valid = (value == F.col("__state_match")) & (day >= F.col("__from")) & (F.col("__to").isNull() | (day <= F.col("__to")))
+        return df.join(periods, valid, "inner").drop("__state_match", "__from", "__to")
     match_col = "state_code" if by == "code" else "state_name"
     right = dims.states_for_join().select(
         F.col(match_col).alias("__state_match"), F.col("state_key").alias(key_name)

@@ -16,6 +16,9 @@ replaced, so of two loads that started from the same row the later one gets a
 union of all their audited loads; a full-refresh table is its newest audited load,
 so a failed refresh leaves the previous contents in place.
 
+An audit row may also name the folder of its load's column statistics (see
+``operators.statistics``), which are thus published with the rows.
+
 Small loads can be merged: the audit row of a merge names the loads whose rows it
 holds, and from then on readers take it in their place.
 
@@ -56,6 +59,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), True),
         T.StructField("merged", T.ArrayType(T.LongType()), True),
         T.StructField("fingerprint", T.StringType(), True),
+        T.StructField("statistics", T.StringType(), True),
     ]
 )
 
@@ -145,6 +149,7 @@ class AuditRow:
     path: str | None = None
     merged: list[int] | None = None
     fingerprint: str | None = None
+    statistics: str | None = None
 
 
 class PublishConflict(Exception):
@@ -186,6 +191,10 @@ class Warehouse:
         """A folder for one attempt of a load, different each time."""
         return f"{self.root}/tables/{table}/load-{load_id:010d}-{uuid.uuid4().hex[:12]}"
 
+    def new_statistics_path(self, table: str) -> str:
+        """A folder for the column statistics of one attempt of a load."""
+        return f"{self.root}/statistics/{table}/{uuid.uuid4().hex[:12]}"
+
     def audit_path(self, table: str, load_id: int) -> str:
         return f"{self.root}/audit/load-{table.lower()}-{load_id:010d}.json"
 

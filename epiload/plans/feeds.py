@@ -91,9 +91,10 @@ def stage_feed(
         df = df.where(F.col(WM) > F.lit(since or SEED_WATERMARK))
     df = _observe(df, observe_lookups, "after_watermark")
 
+    delivered_on = F.col(WM) if WM in df.columns else F.lit(now.date())
     for c in spec.columns:
         if c.kind == "state_key":
-            df = state_lookup(df, dims, _src(c.source), c.by, c.target)
+            df = state_lookup(df, dims, _src(c.source), c.by, c.target, delivered_on)
             df = _observe(df, observe_lookups, f"after_{c.target}")
     for c in spec.columns:
         if c.kind == "calendar_key":

@@ -24,6 +24,8 @@ from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
 from epiload.operators.dimensions import CALENDAR_START, calendar_dimension, state_dimension
 from epiload.operators.lookups import Dimensions
+from epiload.operators.state_names import STATE_NAMES, name_periods, names_held_twice, new_names
+from epiload.operators.statistics import column_statistics
 from epiload.operators.warehouse import SEED_WATERMARK, AuditRow, Head, PublishConflict, Warehouse, exists, remove_own_folder
 from epiload.plans.feeds import BROKEN, UNREADABLE, WM, breaks_a_limit, stage_feed, violating_rows, violation_metrics, with_broken_limits
 from epiload.plans.specs import FeedSpec
@@ -71,12 +73,13 @@ class LoadReport:
 
 @dataclass
 class Run:
-    """One warehouse run: the store, the dimensions and the run clock."""
+    """One warehouse run: the store, the dimensions, the run clock, and whether loads keep column statistics."""
 
     spark: SparkSession
     warehouse: Warehouse
     dims: Dimensions
     now: dt.datetime
+    statistics: bool = False
 
     @property
     def run_date(self) -> dt.date:
@@ -91,6 +94,7 @@ def open_run(
     write_dimensions: bool = True,
     calendar_start: dt.date = CALENDAR_START,
     calendar_end: dt.date | None = None,
+    statistics: bool = False,
 ) -> Run:
     """Open a warehouse (a fresh one under the shared folder by default) and bring its dimensions up to date.
 
@@ -106,7 +110,33 @@ def open_run(
         calendar = grow_dimension(spark, wh.dimension_path("calendar"), "calendar_key", lambda _: calendar)
     else:
         states = state_dimension(jurisdictions, now)
-    return Run(spark, wh, Dimensions(states, calendar), now)
+    return Run(spark, wh, Dimensions(states, calendar, stored_names(wh)), now, statistics)
+
+
+def stored_names(warehouse: Warehouse) -> DataFrame | None:
+    """The periods of all state names, or None if no state of the warehouse was ever renamed."""
+    path = warehouse.dimension_path("state_names")
+    return name_periods(warehouse.spark.read.schema(STATE_NAMES).parquet(path)) if exists(warehouse.spark, path) else None
+
+
+def adopt_names(run: Run, jurisdictions: DataFrame, day: dt.date) -> Run:
+    """The run with the names of ``jurisdictions`` valid from ``day`` on; every state keeps its key.
+
+    States that are new get their keys first.  Rejects names that two states
+    would hold on one day.  Names that the warehouse already has change nothing.
+    """
+    wh = run.warehouse
+    path = wh.dimension_path("state_names")
+    states = grow_dimension(run.spark, wh.dimension_path("states"), "state_key", lambda old: state_dimension(jurisdictions, run.now, old))
+    known = run.spark.read.schema(STATE_NAMES).parquet(path) if exists(run.spark, path) else run.spark.createDataFrame([], STATE_NAMES)
+    new = new_names(known, states, jurisdictions, day).cache()
+    clash = names_held_twice(name_periods(known.unionByName(new))).first()
+    if clash:
+        raise ValueError(f"state name {clash['state_name']!r} is in conflict with another one on {clash['day']}")
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(path)
+    new.unpersist()
+    return replace(run, dims=Dimensions(states, run.dims.calendar, stored_names(wh)))
 
 
 def grow_dimension(spark: SparkSession, path: str, key: str, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
@@ -140,6 +170,7 @@ class StagedLoad:
     watermark: dt.date | None
     dropped: dict
     fingerprint: str | None = None
+    statistics: str | None = None
 
 
 def run_feed_load(run: Run, spec: FeedSpec, raw: DataFrame, since: dt.date | None = None, publish: bool = True) -> LoadReport:
@@ -207,8 +238,13 @@ def publish_load(run: Run, load: StagedLoad) -> LoadReport:
     spec, wh = load.spec, run.warehouse
     while True:
         lid = load.head.load_id + 1
+        if run.statistics and not load.statistics:
+            load = replace(load, statistics=wh.new_statistics_path(spec.table))
+            rows = run.spark.read.schema(spec.target_schema()).parquet(load.path)
+            column_statistics(rows, rows.columns).coalesce(1).write.parquet(load.statistics)
         try:
-            wh.append_audit(AuditRow(lid, spec.table, load.watermark, run.run_date, spec.mode, load.rows, load.path, fingerprint=load.fingerprint))
+            wh.append_audit(AuditRow(lid, spec.table, load.watermark, run.run_date, spec.mode, load.rows, load.path,
+                                     fingerprint=load.fingerprint, statistics=load.statistics))
             return record(run, LoadReport(spec.table, spec.mode, "loaded", load.rows, load.watermark, lid, load.dropped))
         except PublishConflict:
             load = _after_newest(run, load)
@@ -227,7 +263,7 @@ def _after_newest(run: Run, load: StagedLoad) -> StagedLoad:
     path = run.warehouse.new_load_path(load.spec.table, head.load_id + 1)
     newer.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(WM).alias("wm")).write.parquet(path)
     remove_own_folder(run.spark, load.path)
-    return replace(load, head=head, path=path, rows=int(obs.get["rows"]), watermark=obs.get["wm"])
+    return replace(load, head=head, path=path, rows=int(obs.get["rows"]), watermark=obs.get["wm"], statistics=None)
 
 
 def load_together(runs: list[Run], spec: FeedSpec, deliveries: list[DataFrame]) -> list[LoadReport]:
@@ -323,6 +359,9 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
     written = run.spark.read.schema(T.StructType([*spec.target_schema(), BROKEN_FIELD, T.StructField("__slice", T.DateType())])).parquet(stage_dir)
     for r in written.groupBy("__slice").agg(F.count("*").alias("rows"), F.count(BROKEN).alias("broken")).collect():
         by_slice[r["__slice"]] = r.asDict()
+    statistics = wh.new_statistics_path(spec.table) if run.statistics else None
+    if statistics:
+        column_statistics(written, spec.target_columns(), ["__slice"]).repartition("__slice").write.partitionBy("__slice").parquet(statistics)
     results: list[tuple[dt.date, LoadReport]] = []
     stopped = False
     for day in sorted(by_slice):
@@ -338,20 +377,21 @@ def load_in_slices(run: Run, spec: FeedSpec, raw: DataFrame) -> list[tuple[dt.da
             results.append((day, record(run, LoadReport(spec.table, spec.mode, "failed", 0, wh.watermark(spec.table) or SEED_WATERMARK,
                                                         violations={f"{r[0]}::{r[1]}": r[2] for r in rules}, quarantined=broken))))
         else:
-            results.append((day, _publish_slice(run, spec, day, rows, f"{stage_dir}/__slice={day.isoformat()}")))
+            folder = f"__slice={day.isoformat()}"
+            results.append((day, _publish_slice(run, spec, day, rows, f"{stage_dir}/{folder}", statistics and f"{statistics}/{folder}")))
     if not any(rep.status == "loaded" for _, rep in results):
         remove_own_folder(run.spark, stage_dir)
     return results
 
 
-def _publish_slice(run: Run, spec: FeedSpec, day: dt.date, rows: int, path: str) -> LoadReport:
+def _publish_slice(run: Run, spec: FeedSpec, day: dt.date, rows: int, path: str, statistics: str | None) -> LoadReport:
     while True:
         head = run.warehouse.head(spec.table)
         stored = head.watermark or SEED_WATERMARK
         if day <= stored or not rows:
             return LoadReport(spec.table, spec.mode, "unchanged", 0, stored)
         with suppress(PublishConflict):
-            run.warehouse.append_audit(AuditRow(head.load_id + 1, spec.table, day, run.run_date, spec.mode, rows, path))
+            run.warehouse.append_audit(AuditRow(head.load_id + 1, spec.table, day, run.run_date, spec.mode, rows, path, statistics=statistics))
             return LoadReport(spec.table, spec.mode, "loaded", rows, day, head.load_id + 1)
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from epiload.functions.dates import parse_date_strict
 from epiload.functions.missing import na_to_null
+from epiload.operators.statistics import key_counts
+from epiload.operators.warehouse import SEED_WATERMARK
 from epiload.plans.feed_specs import TABLE_FEEDS
 from epiload.plans.feeds import breaks_a_limit, published, stage_feed, violating_rows, with_broken_limits
 from epiload.plans.inputs import dimensions
 from epiload.plans.loads import DEFAULT_CLOCK, Run, open_run, refresh_all, spread_small_input
-from epiload.operators.warehouse import SEED_WATERMARK
 from epiload.plans.specs import FeedSpec
 from epiload.plans.sql_text import nz, strict_date
 from epiload.session import new_work_dir
@@ -85,24 +86,21 @@ def check_foreign_keys(spark: SparkSession, raw_root: str, warehouse_root: str |
 
 
 def missing_keys(run: Run, specs: list[FeedSpec]) -> DataFrame:
-    """(``table_name``, ``column_name``, ``key_value``, ``rows``) for the keys that published tables use and no dimension has."""
+    """(``table_name``, ``column_name``, ``key_value``, ``rows``) for the keys that published tables use and no dimension has.
+
+    Each load's keys are counted once, so a later check reads new loads only.
+    """
     states = run.dims.states_for_join().select(F.col("state_key").alias("__k"))
     days = run.dims.calendar_for_join().select(F.col("calendar_key").alias("__k"))
     frames = []
     for spec in specs:
-        table = run.warehouse.read_table(spec.table, spec.target_schema())
-        for c in spec.columns:
-            if c.kind not in ("state_key", "calendar_key"):
-                continue
-            dim = states if c.kind == "state_key" else days
-            keys = table.where(F.col(c.target).isNotNull()).groupBy(F.col(c.target).alias("key_value")).agg(
-                F.count(F.lit(1)).alias("rows")
-            )
-            missing = keys.join(dim, F.col("key_value") == F.col("__k"), "left_anti")
-            frames.append(missing.select(
-                F.lit(spec.table).alias("table_name"), F.lit(c.target).alias("column_name"),
-                F.col("key_value").cast("int"), "rows",
-            ))
+        of_kind = {kind: [c.target for c in spec.columns if c.kind == kind] for kind in ("state_key", "calendar_key")}
+        if not any(of_kind.values()):
+            continue
+        used = key_counts(run.warehouse, spec.table, spec.target_schema(), sum(of_kind.values(), []))
+        for (_, columns), dim in zip(of_kind.items(), (states, days)):
+            missing = used.where(F.col("column_name").isin(*columns)).join(dim, F.col("key_value") == F.col("__k"), "left_anti")
+            frames.append(missing.select(F.lit(spec.table).alias("table_name"), "column_name", "key_value", "rows"))
     if not frames:
         return run.spark.createDataFrame([], "table_name string, column_name string, key_value int, rows bigint")
     return _union_all(frames)
