@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiload.operators.lookups import Dimensions
+from epiload.operators.lookups import Dimensions, bounded_broadcast
 from epiload.plans.inputs import dimensions, feed_rows, with_calendar_date, with_state_code
 from epiload.plans.sql_text import CALENDAR_CTE, CALENDAR_SQL, CLOCK_SQL, STATES_CTE, STATES_SQL, lenient_date, nz, strict_date, to_int
 
@@ -121,6 +121,32 @@ def revision_completeness_by_lag(spark: SparkSession, raw_root: str) -> DataFram
     )
 
 
+# A county-week's count is taken as final once it was published this many days after the week's end.
+SETTLED_DAYS = 28
+
+
+def nowcast_state_deaths(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What recent weekly deaths will come to once late records have arrived, per state.
+
+    Settled county-weeks tell which share of the final count was known at each
+    lag; the counts of the others are divided by the share of their latest lag.
+    Suppressed counts are not estimated.
+    """
+    lag = F.datediff("data_as_of", "week_end_date")
+    versions = county_versions(spark, raw_root).groupBy(*COUNTY_WEEK, "data_as_of").agg(
+        F.max("covid_deaths").alias("covid_deaths"), F.max("state_code").alias("state_code"))
+    early = F.collect_list(F.when((lag < SETTLED_DAYS) & F.col("covid_deaths").isNotNull(), F.struct(lag.alias("lag"), F.col("covid_deaths").alias("known"))))
+    weeks = versions.groupBy(*COUNTY_WEEK).agg(
+        _newest("state_code").alias("state_code"), _newest("covid_deaths").alias("deaths"), F.max(lag).alias("lag"), early.alias("early"))
+    settled = weeks.where((F.col("lag") >= SETTLED_DAYS) & F.col("deaths").isNotNull()).select("deaths", F.inline("early"))
+    shares = settled.groupBy("lag").agg(F.try_divide(F.sum("known"), F.sum("deaths")).alias("share"))
+    is_open = F.col("lag") < SETTLED_DAYS
+    final = F.when(is_open & (F.col("share") != 0), F.col("deaths") / F.col("share")).otherwise(F.col("deaths"))
+    return weeks.join(bounded_broadcast(shares), "lag", "left").groupBy("state_code", "week_end_date").agg(
+        F.coalesce(F.sum("deaths"), F.lit(0)).cast("long").alias("reported_deaths"),
+        F.coalesce(F.sum(final), F.lit(0.0)).alias("estimated_deaths"), F.count_if(is_open).alias("open_counties"))
+
+
 def weekly_state_deaths(spark: SparkSession, raw_root: str) -> DataFrame:
     """Latest county counts summed to state and week, with the number of suppressed counties."""
     return state_totals(latest_county_deaths(spark, raw_root))
@@ -282,6 +308,21 @@ FROM per p JOIN latest l USING (fips_county, week_end_date)
 WHERE p.value IS NOT NULL AND l.covid_deaths IS NOT NULL
 GROUP BY 1"""
 
+NOWCAST_STATE_DEATHS_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL}), {_VERSIONS_SQL},
+per AS (
+    SELECT fips_county, week_end_date, data_as_of - week_end_date AS lag, max(covid_deaths) AS known
+    FROM versions GROUP BY fips_county, week_end_date, data_as_of
+),
+weeks AS (SELECT *, data_as_of - week_end_date AS lag FROM latest),
+shares AS (
+    SELECT per.lag, sum(known) / nullif(sum(covid_deaths), 0) AS share FROM per JOIN weeks USING (fips_county, week_end_date)
+    WHERE weeks.lag >= 28 AND per.lag < 28 AND known IS NOT NULL AND covid_deaths IS NOT NULL GROUP BY per.lag
+)
+SELECT state_code, week_end_date, CAST(COALESCE(sum(covid_deaths), 0) AS BIGINT) AS reported_deaths,
+       COALESCE(sum(CASE WHEN weeks.lag < 28 AND share <> 0 THEN covid_deaths / share ELSE covid_deaths END), 0) AS estimated_deaths,
+       count(*) FILTER (WHERE weeks.lag < 28) AS open_counties
+FROM weeks LEFT JOIN shares ON weeks.lag = shares.lag GROUP BY state_code, week_end_date"""
+
 WEEKLY_STATE_DEATHS_SQL = f"""WITH latest AS ({LATEST_COUNTY_DEATHS_SQL})
 SELECT state_code, week_end_date, count(*) AS counties,
        COALESCE(sum(covid_deaths), 0) AS covid_deaths, COALESCE(sum(all_deaths), 0) AS all_deaths,

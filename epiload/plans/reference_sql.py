@@ -9,6 +9,7 @@ from epiload.plans import (
     combined,
     county_deaths,
     jobs,
+    laboratory,
     policies,
     providers,
     quality,
@@ -37,6 +38,8 @@ REFERENCE_SQL: dict[str, str] = {
     "county_death_revisions": county_deaths.COUNTY_DEATH_REVISIONS_SQL,
     "revision_completeness_by_lag": county_deaths.REVISION_COMPLETENESS_BY_LAG_SQL,
     "weekly_state_deaths": county_deaths.WEEKLY_STATE_DEATHS_SQL,
+    "nowcast_state_deaths": county_deaths.NOWCAST_STATE_DEATHS_SQL,
+    "weekly_test_positivity": laboratory.WEEKLY_TEST_POSITIVITY_SQL,
     "covid_share_of_deaths": county_deaths.COVID_SHARE_OF_DEATHS_SQL,
     "county_deaths_rolling_4w": county_deaths.COUNTY_DEATHS_ROLLING_4W_SQL,
     "top_counties_by_deaths": county_deaths.TOP_COUNTIES_BY_DEATHS_SQL,

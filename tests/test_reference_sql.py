@@ -19,6 +19,7 @@ from epiload.plans import (
     combined,
     county_deaths,
     jobs,
+    laboratory,
     policies,
     providers,
     quality,
@@ -50,6 +51,8 @@ QUERIES = {
     "county_death_revisions": county_deaths.county_death_revisions,
     "revision_completeness_by_lag": county_deaths.revision_completeness_by_lag,
     "weekly_state_deaths": county_deaths.weekly_state_deaths,
+    "nowcast_state_deaths": county_deaths.nowcast_state_deaths,
+    "weekly_test_positivity": laboratory.weekly_test_positivity,
     "covid_share_of_deaths": county_deaths.covid_share_of_deaths,
     "county_deaths_rolling_4w": county_deaths.county_deaths_rolling_4w,
     "top_counties_by_deaths": county_deaths.top_counties_by_deaths,
