@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -42,7 +43,13 @@ class BlockParser(HTMLParser):
         self.blocks: list[tuple[str, float, tuple[str, ...]]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.text: list[str] = []
-        self.linked = self.links = self.hidden = 0
+        self.linked = 0
+        # what is open now, kept up to date so that no tag has to look through all of it
+        self.positions: dict[str, list[int]] = {}
+        self.names: Counter[str] = Counter()
+        self.solid: list[str] = []
+        self.sections: list[str] = []
+        self.borders: list[int] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -51,47 +58,58 @@ class BlockParser(HTMLParser):
         self.text, self.linked = [], 0
 
     def place(self) -> tuple[str, ...]:
-        tags = [tag for tag, _ in self.open if tag not in INLINE]
-        sections = [t for t in tags if t in SECTIONS]
-        names = {n for _, names in self.open for n in names}
-        return (*{f"in {t}" for t in tags}, *{f"name {n}" for n in names}, f"tag {tags[-1] if tags else ''}",
-                f"section {' '.join(sections[-1:])}", f"sections {' '.join(sections[-2:])}", *{f"near {n}" for _, own in self.open[-2:] for n in own})
+        return (*[f"in {t}" for t in self.positions if t not in INLINE], *[f"name {n}" for n in self.names], f"tag {''.join(self.solid[-1:])}",
+                f"section {' '.join(self.sections[-1:])}", f"sections {' '.join(self.sections[-2:])}", *{f"near {n}" for _, own in self.open[-2:] for n in own})
+
+    def open_element(self, tag: str, names: tuple[str, ...]) -> None:
+        self.positions.setdefault(tag, []).append(len(self.open))
+        if tag in SECTIONS or tag == "div":
+            self.borders.append(len(self.open))
+        if tag in SECTIONS:
+            self.sections.append(tag)
+        if tag not in INLINE:
+            self.solid.append(tag)
+        self.names.update(names)
+        self.open.append((tag, names))
 
     def close_to(self, position: int) -> None:
-        for tag, _ in self.open[position:]:
-            self.links -= tag == "a"
-            self.hidden -= tag in HIDDEN
-        del self.open[position:]
+        while len(self.open) > position:
+            tag, names = self.open.pop()
+            self.positions[tag].pop()
+            if not self.positions[tag]:
+                del self.positions[tag]
+            if tag in SECTIONS or tag == "div":
+                self.borders.pop()
+            if tag in SECTIONS:
+                self.sections.pop()
+            if tag not in INLINE:
+                self.solid.pop()
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in CLOSES.get(tag, ()):
-                self.close_to(i)
-                break
-            if self.open[i][0] in SECTIONS or self.open[i][0] == "div":
-                break
+        ended = max((self.positions[t][-1] for t in CLOSES.get(tag, ()) if t in self.positions), default=-1)
+        if ended > (self.borders[-1] if self.borders else -1):
+            self.close_to(ended)
         if tag not in VOID:
-            names = tuple(n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower()))
-            self.open.append((tag, names))
-            self.links += tag == "a"
-            self.hidden += tag in HIDDEN
+            self.open_element(tag, tuple(n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.close_to(i)
-                break
+        if tag in self.positions:
+            self.close_to(self.positions[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.positions.keys().isdisjoint(HIDDEN):
             self.text.append(data)
-            if self.links:
+            if "a" in self.positions:
                 self.linked += len(data)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import time
 
 import numpy as np
 
@@ -43,6 +44,15 @@ def test_markup():
                                                 "Two <x> is the next line, and it also has many words.")
 
 
+def test_deeply_nested_and_stray_tags_take_little_time():
+    n = 50_000
+    deep = "<table><p>" + "".join(f"<div class=box{i % 7}><b>word {i}</i></span>" for i in range(n))
+    strays = "<p>" + "<section><b>" + "<i><p>word</p></em>" * n
+    start = time.perf_counter()
+    assert (len(leaf_blocks(deep)), len(leaf_blocks(strays))) == (n, n)
+    assert time.perf_counter() - start < 5
+
+
 def test_given_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     html = {r.page_id: r.html for r in pages.collect()}
