@@ -39,33 +39,57 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Phrases:
-    """The distinct windows of some benchmark items as rows of word numbers, padded with -1."""
+    """The distinct windows of some benchmark items, as places in the stream of all their word numbers.
+
+    ``starts`` and ``lengths`` say where each window stands; it takes 16 bytes
+    and those of its items, however many words it has.
+    """
 
     def __init__(self, items: list[tuple[object, str | None]], window: int = WINDOW):
         self.vocabulary: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words(text))
-            for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                found.setdefault(ids[start:start + window], set()).update([] if item is None else [str(item)])
-        self.items = list(found.values())
-        self.lengths = np.array([len(p) for p in found], np.int64)
-        self.terms = np.full((len(found), window), -1, np.int64)
-        for row, phrase in zip(self.terms, found):
-            row[:len(phrase)] = phrase
+        number = lambda w: self.vocabulary.setdefault(w, len(self.vocabulary))
+        texts = [np.fromiter(map(number, words(text)), np.int32) for _, text in items]
+        self.ids = [None if item is None else str(item) for item, _ in items]
+        sizes = np.array([len(t) for t in texts], np.int64)
+        self.stream = np.concatenate([*texts, np.zeros(window, np.int32)])  # a short item's window may reach past the end
+        own = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        owner = np.repeat(np.arange(len(items), dtype=np.int32), own)
+        starts = (np.repeat(np.cumsum(sizes) - sizes - np.cumsum(own) + own, own) + np.arange(own.sum())).astype(np.int32)
+        lengths = np.minimum(sizes, window).astype(np.int8)[owner]
+
+        key = lengths.astype(np.uint64)
+        for k in range(window):
+            key ^= np.where(k < lengths, self.stream[starts + k] + 1, 0).astype(np.uint64)
+            key *= np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        order = np.argsort(key, kind="stable")
+        key, starts, lengths = key[order], starts[order], lengths[order]
+        new = np.append(True, key[1:] != key[:-1])[:len(key)]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(key), dtype=np.int32), 0))
+        differs = lengths != lengths[first]
+        for k in range(window):
+            differs |= (k < lengths) & (self.stream[starts + k] != self.stream[starts[first] + k])
+        new |= np.isin(first, first[differs])  # windows that only share a hash stand alone
+        self.starts, self.lengths = starts[new], lengths[new]
+        self.owners, self.owner_ends = owner[order], np.append(np.flatnonzero(new), len(key))
+
+    def items_of(self, phrase: int) -> set[str]:
+        """The ids of the items that have the window."""
+        owners = self.owners[self.owner_ends[phrase]:self.owner_ends[phrase + 1]]
+        return {self.ids[i] for i in owners.tolist()} - {None}
 
     def search(self, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, slop: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each phrase found in a segment with the positions where it starts."""
-        count = np.zeros(len(self.vocabulary) + 1, np.int64)
+        count = np.zeros(len(self.vocabulary) + 1, np.int32)
         count[terms] = counts
-        count[-1] = np.iinfo(np.int64).max  # padding
-        end = np.zeros_like(count)
+        end = np.zeros(len(count), np.int64)
         end[terms] = np.cumsum(counts)
-        own = count[self.terms]
-        for p in np.flatnonzero(own.min(axis=1) > 0):
+        there = np.append(0, np.cumsum(count[self.stream] > 0, dtype=np.int32))
+        for p in np.flatnonzero(there[self.starts + self.lengths] - there[self.starts] == self.lengths):
+            phrase = self.stream[self.starts[p]:self.starts[p] + self.lengths[p]]
             starts = None
-            for k in np.argsort(own[p], kind="stable")[:self.lengths[p]]:
-                term = self.terms[p, k]
+            for k in np.argsort(count[phrase], kind="stable"):
+                term = phrase[k]
                 listed = positions[end[term] - count[term]:end[term]]
                 if starts is None:
                     starts = listed - k
@@ -140,7 +164,7 @@ def search_index(index: DataFrame, phrases: Phrases, gap: int, slop: int = 0) ->
                     docs = np.searchsorted(bases, starts + slop, side="right") - 1
                     for doc, start in zip(docs.tolist(), (starts - bases[docs]).tolist()):
                         end = min(start + int(phrases.lengths[p]), int(sizes[doc]))
-                        items.setdefault(doc, set()).update(phrases.items[p])
+                        items.setdefault(doc, set()).update(phrases.items_of(p))
                         spans.setdefault(doc, set()).add((max(start, 0), end))
                 hit = pa.array(sorted(items), pa.int64())
                 yield pa.RecordBatch.from_arrays(
