@@ -73,11 +73,13 @@ def seven_day_average(daily: DataFrame) -> DataFrame:
     The input is one row per report date, so the day series is bounded by the
     calendar span, not by the number of records.
     """
-    span = daily.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("report_date"))
-    filled = days.join(daily.select("report_date", "cases"), "report_date", "left").select(
-        "report_date", F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases")
-    )
+    next_date = F.lead("report_date").over(Window.orderBy("report_date"))
+    last_empty = F.coalesce(F.date_sub(next_date, 1), "report_date")
+    filled = daily.where(F.col("report_date").isNotNull()).select(
+        F.col("report_date").alias("reported"), "cases", last_empty.alias("last_empty")
+    ).select(
+        F.explode(F.sequence("reported", "last_empty", F.expr("interval 1 day"))).alias("report_date"), "reported", "cases"
+    ).withColumn("cases", F.when(F.col("report_date") == F.col("reported"), F.col("cases")).otherwise(F.lit(0)).cast("bigint"))
     w = Window.orderBy("report_date").rowsBetween(-6, 0)
     return filled.select("report_date", "cases", (F.sum("cases").over(w) / F.lit(7.0)).alias("avg_7d"))
 

@@ -105,12 +105,9 @@ def county_death_revisions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def revision_completeness_by_lag(spark: SparkSession, raw_root: str) -> DataFrame:
     """How complete early counts are, by days from week end to publication, against the latest counts."""
-    v = county_versions(spark, raw_root)
-    per_version = v.groupBy(*COUNTY_WEEK, "data_as_of").agg(F.max("covid_deaths").alias("value"))
-    final = latest_versions(v).select(*COUNTY_WEEK, F.col("covid_deaths").alias("final"))
-    joined = per_version.join(final, COUNTY_WEEK, "inner").where(
-        F.col("value").isNotNull() & F.col("final").isNotNull()
-    )
+    per_version = county_versions(spark, raw_root).groupBy(*COUNTY_WEEK, "data_as_of").agg(F.max("covid_deaths").alias("value"))
+    newest = F.max(F.struct("data_as_of", "value")).over(Window.partitionBy(*COUNTY_WEEK))  # a few publications each
+    joined = per_version.withColumn("final", newest["value"]).where(F.col("value").isNotNull() & F.col("final").isNotNull())
     agg = joined.groupBy(F.datediff("data_as_of", "week_end_date").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("value").cast("bigint").alias("reported"),

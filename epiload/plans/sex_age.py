@@ -109,8 +109,8 @@ def sex_age_total_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
 def _whole_period(latest: DataFrame) -> DataFrame:
     """Rows of each state's longest period that starts on 2020-01-01 (the whole-period totals)."""
     starts = latest.where(F.col("period_start") == F.lit(WHOLE_PERIOD_START))
-    longest = starts.groupBy("state_name").agg(F.max("period_end").alias("__end"))
-    return starts.join(longest, "state_name").where(F.col("period_end") == F.col("__end")).drop("__end")
+    longest = F.max("period_end").over(Window.partitionBy("state_name"))  # one version of each sex, age and period
+    return starts.withColumn("__end", longest).where(F.col("period_end") == F.col("__end")).drop("__end")
 
 
 def age_distribution_of_covid_deaths(spark: SparkSession, raw_root: str) -> DataFrame:
