@@ -60,6 +60,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("merged", T.ArrayType(T.LongType()), True),
         T.StructField("fingerprint", T.StringType(), True),
         T.StructField("statistics", T.StringType(), True),
+        T.StructField("recovered_to", T.StringType(), True),
     ]
 )
 
@@ -150,6 +151,7 @@ class AuditRow:
     merged: list[int] | None = None
     fingerprint: str | None = None
     statistics: str | None = None
+    recovered_to: str | None = None
 
 
 class PublishConflict(Exception):
