@@ -1,10 +1,12 @@
 """Analytics over case-level surveillance records.
 
 One report date (a bulk back-fill day) carries about a tenth of all records, so
-every aggregation here relies on partial (map-side) aggregation: each task
-reduces its rows to one partial row per key before the shuffle, which keeps the
-hot date from landing in a single task.  Quantiles are computed from per-month
-lag histograms (one row per month and distinct lag), never by sorting a month.
+the aggregations by date or group rely on partial (map-side) aggregation: each
+task reduces its rows to one partial row per key before the shuffle, which keeps
+the hot date from landing in a single task.  Whole records hardly repeat, so they
+are dealt out first and counted in parts of bounded size.  Quantiles are computed
+from per-month lag histograms (one row per month and distinct lag), never by
+sorting a month.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ CASE_COLUMNS = [
     "medcond_yn",
 ]
 
+# Records that one task counts when whole records are compared.
+RECORDS_PER_TASK = 1_000_000
+
 # Age bands of the case feed and the output column each is counted in.
 AGE_BANDS = [
     ("0 - 9 Years", "age_0_9"),
@@ -172,7 +177,8 @@ def cases_by_week_and_age(spark: SparkSession, raw_root: str) -> DataFrame:
 def case_row_multiplicity(spark: SparkSession, raw_root: str) -> DataFrame:
     """For each multiplicity k, how many distinct case records occur exactly k times."""
     cases = read_raw(spark, raw_root, "case_reports")
-    per_record = cases.groupBy(*CASE_COLUMNS).agg(F.count(F.lit(1)).alias("multiplicity"))
+    parts = -(-cases.count() // RECORDS_PER_TASK) or 1
+    per_record = cases.select(CASE_COLUMNS).repartition(parts, *CASE_COLUMNS).groupBy(*CASE_COLUMNS).agg(F.count(F.lit(1)).alias("multiplicity"))
     return per_record.groupBy("multiplicity").agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 

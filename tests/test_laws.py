@@ -26,6 +26,17 @@ def test_case_counts_sum_to_input_and_multiplicities_too(spark, data_root):
     assert mult.agg(F.sum(F.col("multiplicity") * F.col("distinct_rows"))).first()[0] == total
 
 
+def test_records_are_counted_in_parts_that_grow_in_number_not_in_size(spark, data_root, monkeypatch, capsys):
+    root = f"{data_root}/odd"
+    whole = sorted(map(tuple, cases.case_row_multiplicity(spark, root).collect()))
+    rows = spark.read.parquet(f"{root}/case_reports.parquet").count()
+    monkeypatch.setattr(cases, "RECORDS_PER_TASK", -(-rows // 13))
+    parted = cases.case_row_multiplicity(spark, root)
+    parted.explain()
+    assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, parted.collect())) == whole
+
+
 def test_week_pivot_columns_sum_to_total(spark, data_root):
     df = cases.cases_by_week_and_age(spark, f"{data_root}/odd")
     bands = [c for c in df.columns if c.startswith("age_")]
