@@ -33,7 +33,8 @@ def running_case_counts(records: DataFrame, out_dir: str, checkpoint: str) -> No
     counts = counts_by_report_date(nulls_for_missing(records))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_dir)
+        # a shuffle of the few counts: coalesce would run every partition of the state in one task
+        batch.repartition(1).write.mode("overwrite").parquet(out_dir)
 
     q = (
         counts.writeStream.outputMode("complete")

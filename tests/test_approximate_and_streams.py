@@ -82,3 +82,32 @@ def test_stream_counts_over_many_micro_batches(spark, data_root, work_dir):
     got = sorted(map(tuple, spark.read.parquet(f"{work_dir}/counts").collect()))
     batch = sorted(map(tuple, cases.case_counts_by_report_date(spark, root).collect()))
     assert got == batch
+
+
+def test_stream_counts_merge_each_part_of_the_state_in_its_own_task(spark, data_root, work_dir):
+    from pyspark.sql.streaming import StreamingQueryListener
+
+    runs = []
+
+    class Started(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            runs.append(str(event.runId))
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    listener = Started()
+    spark.streams.addListener(listener)
+    try:
+        stream_case_counts(spark, f"{data_root}/sf0.001", work_dir)
+    finally:
+        spark.streams.removeListener(listener)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(runs[0]) for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
