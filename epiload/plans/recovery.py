@@ -8,6 +8,7 @@ once outer spaces and case are ignored, and appends them as a load of its own.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,11 +91,15 @@ def recover_unmatched_rows(spark: SparkSession, raw_root: str, warehouse_root: s
     return recovery_report(run, specs, partial(delivered_rows, spark, raw_root, deliveries=shared))
 
 
-def recovery_report(run: Run, specs: list[FeedSpec], delivered) -> DataFrame:
-    """Recover each feed's rows among ``delivered(spec)``; one row per feed."""
-    rows = []
-    for spec in specs:
+def recovery_report(run: Run, specs: list[FeedSpec], delivered, parallelism: int = 8) -> DataFrame:
+    """Recover each feed's rows among ``delivered(spec)``; one row per feed.
+
+    Feeds run as concurrent Spark jobs, so that no core waits for the last task of a single feed.
+    """
+    def one(spec: FeedSpec) -> tuple:
         unmatched, recovered = recover_unmatched(run, spec, delivered(spec))
         stored = sum(load.row_count for load in run.warehouse.published_loads(spec.table))
-        rows.append((spec.table, unmatched, recovered, unmatched - recovered, stored, run.warehouse.watermark(spec.table)))
-    return run.spark.createDataFrame(rows, REPORT)
+        return spec.table, unmatched, recovered, unmatched - recovered, stored, run.warehouse.watermark(spec.table)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return run.spark.createDataFrame(list(pool.map(one, specs)), REPORT)
